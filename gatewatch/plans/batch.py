@@ -12,7 +12,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gatewatch.operators import (alerts, credentials, export, gauges, geo, lateness, logs,
+from gatewatch.operators import (alerts, approx, breakdowns, credentials, export, gauges, geo,
+                                 investigation, lateness, lines, logs,
                                  segments, traffic)
 from gatewatch.sources.tables import (ACCESS_LOGS, GEO_FEED, GEO_PROVIDER, SEGMENT_RULES,
                                       read_table)
@@ -239,3 +240,61 @@ OUTPUT_COUNTER_SQL = _over_board(gauges.OUTPUT_COUNTER_SQL_BODY)
 LATEST_LEADERBOARD_SQL = _over_board(gauges.LATEST_LEADERBOARD_SQL_BODY)
 RUNNING_TOTALS_SQL = _over_board(gauges.RUNNING_TOTALS_SQL_BODY)
 INGEST_COUNTER_SQL = f"WITH {logs.VALID_CTE}\n{gauges.INGEST_COUNTER_SQL_BODY}"
+
+
+# Raw gateway lines -------------------------------------------------------------------
+
+def _lines(spark: SparkSession, folder: str) -> DataFrame:
+    from gatewatch.sources.tables import GATEWAY_LINES
+    return read_table(spark, folder, GATEWAY_LINES)
+
+
+def parse_log_lines(spark: SparkSession, folder: str) -> DataFrame:
+    return lines.parse_log_lines(_lines(spark, folder))
+
+
+def rejected_log_lines(spark: SparkSession, folder: str) -> DataFrame:
+    return lines.rejected_log_lines(_lines(spark, folder))
+
+
+def ingest_quality_report(spark: SparkSession, folder: str) -> DataFrame:
+    return lines.ingest_quality_report(_lines(spark, folder))
+
+
+# Investigation, estimates and breakdowns -----------------------------------------------
+
+def ip_activity_profiles(spark: SparkSession, folder: str) -> DataFrame:
+    return investigation.ip_activity_profiles(load_valid_logs(spark, folder))
+
+
+def credential_ip_history(spark: SparkSession, folder: str) -> DataFrame:
+    return investigation.credential_ip_history(load_valid_logs(spark, folder))
+
+
+def linked_credential_groups(spark: SparkSession, folder: str) -> DataFrame:
+    return investigation.linked_credential_groups(load_valid_logs(spark, folder))
+
+
+def approx_distinct_ips_per_window(spark: SparkSession, folder: str) -> DataFrame:
+    return approx.approx_distinct_ips_per_window(load_valid_logs(spark, folder))
+
+
+def approx_credential_spread(spark: SparkSession, folder: str) -> DataFrame:
+    return approx.approx_credential_spread(load_valid_logs(spark, folder))
+
+
+def approx_top_talkers(spark: SparkSession, folder: str) -> DataFrame:
+    return approx.approx_top_talkers(load_valid_logs(spark, folder))
+
+
+def arrival_delay_quantiles(spark: SparkSession, folder: str) -> DataFrame:
+    return approx.arrival_delay_quantiles(load_valid_logs(spark, folder))
+
+
+def traffic_by_country(spark: SparkSession, folder: str) -> DataFrame:
+    return breakdowns.traffic_by_country(load_valid_logs(spark, folder),
+                                         load_geo_dimension(spark, folder))
+
+
+def traffic_by_phase(spark: SparkSession, folder: str) -> DataFrame:
+    return breakdowns.traffic_by_phase(load_valid_logs(spark, folder), load_rules(spark, folder))
