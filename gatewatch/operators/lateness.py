@@ -47,13 +47,19 @@ def arrival_blocks(valid: DataFrame, blocks: int | None = None,
     probs = [i / blocks for i in range(1, blocks)]
     cuts = with_ms.approxQuantile("_arrival_ms", probs, relative_error) if probs else []
     splits = [float("-inf"), *sorted(set(cuts)), float("inf")]
+    if len(splits) < 3:
+        return with_ms.withColumn("_block", F.lit(0.0)).drop("_arrival_ms")
     bucketizer = Bucketizer(splits=splits, inputCol="_arrival_ms", outputCol="_block",
                             handleInvalid="keep")
     return bucketizer.transform(with_ms).drop("_arrival_ms")
 
 
-def with_high_water(valid: DataFrame, blocks: int | None = None) -> DataFrame:
-    """Add ``high_water_ms``: greatest event_ms of the messages that arrived earlier."""
+def with_high_water(valid: DataFrame, blocks: int | None = None,
+                    seed: int | None = None) -> DataFrame:
+    """Add ``high_water_ms``: greatest event_ms of the messages that arrived earlier.
+
+    ``seed`` is the mark left by earlier input (a previous micro-batch).
+    """
     blocked = arrival_blocks(valid, blocks)
     in_block = (Window.partitionBy("_block").orderBy(*ARRIVAL_ORDER)
                 .rowsBetween(Window.unboundedPreceding, -1))
@@ -63,14 +69,16 @@ def with_high_water(valid: DataFrame, blocks: int | None = None) -> DataFrame:
                       .select("_block", "_before"))
     return (blocked.withColumn("_in_block", F.max("event_ms").over(in_block))
             .join(F.broadcast(earlier_blocks), "_block")
-            .withColumn("high_water_ms", F.greatest("_in_block", "_before"))
+            .withColumn("high_water_ms", F.greatest(
+                "_in_block", "_before", F.lit(seed).cast("bigint")))
             .drop("_block", "_in_block", "_before"))
 
 
 def with_lateness(valid: DataFrame, delay_ms: int = WATERMARK_DELAY_MS,
-                  size_ms: int = TUMBLE_MS, blocks: int | None = None) -> DataFrame:
+                  size_ms: int = TUMBLE_MS, blocks: int | None = None,
+                  seed: int | None = None) -> DataFrame:
     """Add ``window_ts``, ``high_water_ms`` and ``is_late`` to validated rows."""
-    marked = with_high_water(valid, blocks).withColumn(
+    marked = with_high_water(valid, blocks, seed).withColumn(
         "window_ts", window_last_ms("event_ms", size_ms))
     late = F.coalesce(F.col("window_ts") <= F.col("high_water_ms") - F.lit(delay_ms), F.lit(False))
     return marked.withColumn("is_late", late)

@@ -228,4 +228,3 @@ SELECT {_WINDOW_EVENT} AS window_ts, namespace, CAST(count(*) AS BIGINT) AS requ
 FROM valid GROUP BY ALL
 """
 
-MERGE_COUNTS_SQL = TRAFFIC_COUNTS_SQL
