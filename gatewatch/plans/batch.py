@@ -298,3 +298,20 @@ def traffic_by_country(spark: SparkSession, folder: str) -> DataFrame:
 
 def traffic_by_phase(spark: SparkSession, folder: str) -> DataFrame:
     return breakdowns.traffic_by_phase(load_valid_logs(spark, folder), load_rules(spark, folder))
+
+
+# Whole ingest and geo jobs, as the rows they land -------------------------------------
+
+LOG_TOPIC_PATTERN = "gw-logs-.*"
+
+
+def ingest_gateway_lines(spark: SparkSession, folder: str, topics: str | None = None,
+                         pattern: str | None = LOG_TOPIC_PATTERN) -> DataFrame:
+    """Typed rows landed from the log topics (a topic list, else a topic pattern)."""
+    from gatewatch.streaming.sources import select_topics
+    return lines.parse_log_lines(select_topics(_lines(spark, folder), topics, pattern))
+
+
+def geo_dimension_refresh(spark: SparkSession, folder: str) -> DataFrame:
+    """The dimension after reading the whole changelog: the latest answer per address."""
+    return geo.geo_latest(read_table(spark, folder, GEO_FEED))
