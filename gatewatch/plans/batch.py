@@ -315,3 +315,14 @@ def ingest_gateway_lines(spark: SparkSession, folder: str, topics: str | None =
 def geo_dimension_refresh(spark: SparkSession, folder: str) -> DataFrame:
     """The dimension after reading the whole changelog: the latest answer per address."""
     return geo.geo_latest(read_table(spark, folder, GEO_FEED))
+
+
+def gauge_samples(spark: SparkSession, folder: str) -> DataFrame:
+    """Gauge values of the event-time job as (metric, window_ts, labels, value) rows:
+    keys and requests per window before ranking, and the newest leaderboard."""
+    on_time = lateness.on_time(load_valid_logs(spark, folder))
+    board = geo.add_geo(traffic.top_traffic(on_time, EVENT_TOP_N),
+                        load_geo_dimension(spark, folder),
+                        no_address=traffic.is_other_row(top_n=EVENT_TOP_N))
+    rows = gauges.gauge_rows(traffic.window_totals(on_time), board)
+    return rows.withColumn("labels", F.to_json("labels"))

@@ -164,3 +164,16 @@ def test_json_messages_leave_out_nulls(spark):
     msg = export.leaderboard_messages(board).first().message
     assert json.loads(msg) == {"window_ts": 29999, "rank": 1, "request_uri_host": "hé",
                                "client_ip": "1.2.3.4", "success": "OK", "request_count": 5}
+
+
+def test_gauge_samples_follow_the_leaderboard(spark, sf001):
+    from gatewatch.plans import batch
+    samples = batch.gauge_samples(spark, sf001).collect()
+    board = batch.top_traffic_event_time(spark, sf001).collect()
+    newest = max(r.window_ts for r in board)
+    size = [s for s in samples if s.metric == "gateway_leaderboard_size"]
+    assert [(s.window_ts, s.value) for s in size] == [
+        (newest, float(sum(r.window_ts == newest for r in board)))]
+    per_row = [s for s in samples if s.metric == "gateway_leaderboard_count"]
+    assert sorted(s.value for s in per_row) == sorted(
+        float(r.request_count) for r in board if r.window_ts == newest)
