@@ -157,12 +157,16 @@ def geo_backfill(valid: DataFrame, dimension: DataFrame, provider: DataFrame) ->
 
 
 def stored_answers(backfill: DataFrame) -> DataFrame:
-    """Backfilled answers worth appending to the changelog, as changelog payloads."""
+    """Backfilled answers worth appending to the changelog, keyed by address.
+
+    ``value`` is the answer as a changelog JSON object (null fields left
+    out), so reading it back gives the stored answer again.
+    """
     stored = backfill.where(F.col("outcome") == "stored")
     payload = F.to_json(F.struct(
         "ip", "success", "country", "region", "city",
         F.struct("org", "isp").alias("connection")))
-    return stored.select(F.col("ip").alias("msg_key"), payload.alias("value"))
+    return stored.select("ip", F.col("ip").alias("msg_key"), payload.alias("value"))
 
 
 def geo_owner_changes(answers: DataFrame) -> DataFrame:

@@ -326,3 +326,8 @@ def gauge_samples(spark: SparkSession, folder: str) -> DataFrame:
                         no_address=traffic.is_other_row(top_n=EVENT_TOP_N))
     rows = gauges.gauge_rows(traffic.window_totals(on_time), board)
     return rows.withColumn("labels", F.to_json("labels"))
+
+
+def geo_backfill_changelog(spark: SparkSession, folder: str) -> DataFrame:
+    """Changelog messages the backfill appends: one JSON answer per stored address."""
+    return geo.stored_answers(geo_backfill(spark, folder))

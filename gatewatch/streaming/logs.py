@@ -26,7 +26,9 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from gatewatch.functions.time import SLIDE_WINDOW_MS, TUMBLE_MS, epoch_ms, window_last_ms
-from gatewatch.operators import alerts, credentials, geo, lateness, logs, segments, traffic
+from gatewatch.operators import (alerts, credentials, export, gauges, geo, lateness, logs,
+                                 segments, traffic)
+from gatewatch.sources.sinks import kafka_sink_options
 from gatewatch.streaming.state import BATCH, BatchTables
 
 BIG = 2 ** 62
@@ -56,8 +58,28 @@ def _arrival_closed(arrival_hw: int | None, size_ms: int = TUMBLE_MS) -> int:
     return arrival_hw - (arrival_hw % size_ms) - 1
 
 
+@dataclass
+class Publisher:
+    """Publishes result rows as JSON messages (null fields left out).
+
+    Messages of a micro-batch always land in ``<name>_messages`` under the
+    state root; with brokers they are also sent to ``topic``.
+    """
+    brokers: str | None = None
+    topic: str | None = None
+
+    def publish(self, rows: DataFrame, keys: list[str], tables: BatchTables, name: str,
+                batch_id: int) -> None:
+        messages = export.json_messages(rows, keys)
+        tables.write(f"{name}_messages", messages, batch_id)
+        if self.brokers and self.topic:
+            (messages.select(F.col("message").alias("value")).write.format("kafka")
+             .options(**kafka_sink_options(self.brokers, self.topic)).save())
+
+
 class Handler:
     name = "handler"
+    publisher: Publisher | None = None
 
     def process(self, ctx: BatchContext) -> None:
         raise NotImplementedError
@@ -70,9 +92,15 @@ class LateRecords(Handler):
     """Writes the whole validated record of every late message."""
     name = "late"
 
+    def __init__(self, publisher: Publisher | None = None):
+        self.publisher = publisher
+
     def process(self, ctx):
-        ctx.tables.write(self.name, ctx.marked.where("is_late").select(*lateness.LATE_COLUMNS),
-                         ctx.batch_id)
+        late = ctx.marked.where("is_late").select(*lateness.LATE_COLUMNS)
+        ctx.tables.write(self.name, late, ctx.batch_id)
+        if self.publisher:
+            self.publisher.publish(late, ["kafka_partition", "kafka_offset"], ctx.tables,
+                                   self.name, ctx.batch_id)
 
     def output(self, tables):
         schema = T.StructType([f for f in LATE_SCHEMA.fields])
@@ -83,18 +111,29 @@ class EventLeaderboard(Handler):
     """Top N traffic keys per event-time window over on-time messages, geolocated."""
     name = "event_board"
 
-    def __init__(self, top_n: int = 10):
-        self.top_n = top_n
+    def __init__(self, top_n: int = 10, publisher: Publisher | None = None):
+        self.top_n, self.publisher = top_n, publisher
 
     def process(self, ctx):
         counts = traffic.traffic_counts(ctx.marked.where(~F.col("is_late")))
         ctx.tables.write(f"{self.name}_counts", counts, ctx.batch_id)
-        closing = (ctx.tables.read(f"{self.name}_counts", COUNTS_SCHEMA, ctx.batch_id + 1)
-                   .where(_between("window_ts", ctx.event_closed_before, ctx.event_closed)))
-        board = traffic.rank_with_other(traffic.merge_counts(closing), self.top_n)
+        closing = traffic.merge_counts(
+            ctx.tables.read(f"{self.name}_counts", COUNTS_SCHEMA, ctx.batch_id + 1)
+            .where(_between("window_ts", ctx.event_closed_before, ctx.event_closed)))
+        board = traffic.rank_with_other(closing, self.top_n)
         if ctx.geo is not None:
             board = geo.add_geo(board, ctx.geo, no_address=traffic.is_other_row(top_n=self.top_n))
         ctx.tables.write(self.name, board, ctx.batch_id)
+        board = ctx.tables.read(self.name, EVENT_BOARD_SCHEMA, ctx.batch_id + 1) \
+            .where(F.col(BATCH) == ctx.batch_id).drop(BATCH)
+        totals = closing.groupBy("window_ts").agg(
+            F.count(F.lit(1)).alias("key_count"),
+            F.sum("request_count").cast("bigint").alias("request_count"),
+            F.countDistinct("client_ip").alias("distinct_ips"))
+        ctx.tables.write(f"{self.name}_gauges", gauges.gauge_rows(totals, board), ctx.batch_id)
+        if self.publisher:
+            self.publisher.publish(board, ["window_ts", "rank"], ctx.tables, self.name,
+                                   ctx.batch_id)
 
     def output(self, tables):
         return tables.read(self.name, EVENT_BOARD_SCHEMA).drop(BATCH)
@@ -104,8 +143,9 @@ class ArrivalLeaderboard(Handler):
     """Top N traffic keys per arrival window; optionally errors only and rule labels."""
 
     def __init__(self, name: str, top_n: int, errors_only: bool = False,
-                 rules: list[segments.Rule] | None = None):
+                 rules: list[segments.Rule] | None = None, publisher: Publisher | None = None):
         self.name, self.top_n, self.errors_only, self.rules = name, top_n, errors_only, rules
+        self.publisher = publisher
 
     def process(self, ctx):
         rows = ctx.marked.where(F.col("http_status") >= 400) if self.errors_only else ctx.marked
@@ -119,10 +159,17 @@ class ArrivalLeaderboard(Handler):
         if ctx.geo is not None:
             board = geo.add_geo(board, ctx.geo, no_address=traffic.is_other_row(top_n=self.top_n))
         ctx.tables.write(self.name, board, ctx.batch_id)
+        if self.publisher:
+            written = ctx.tables.read(self.name, self._schema(), ctx.batch_id + 1) \
+                .where(F.col(BATCH) == ctx.batch_id).drop(BATCH)
+            self.publisher.publish(written, ["window_ts", "rank"], ctx.tables, self.name,
+                                   ctx.batch_id)
+
+    def _schema(self):
+        return SEGMENTED_BOARD_SCHEMA if self.rules is not None else EVENT_BOARD_SCHEMA
 
     def output(self, tables):
-        schema = SEGMENTED_BOARD_SCHEMA if self.rules is not None else EVENT_BOARD_SCHEMA
-        return tables.read(self.name, schema).drop(BATCH)
+        return tables.read(self.name, self._schema()).drop(BATCH)
 
 
 class IngestCounter(Handler):
@@ -203,8 +250,10 @@ class SharedCredentials(Handler):
     """
     name = "shared_credentials"
 
-    def __init__(self, top_n: int = 50, size_ms: int = SLIDE_WINDOW_MS, slide_ms: int = TUMBLE_MS):
+    def __init__(self, top_n: int = 50, size_ms: int = SLIDE_WINDOW_MS,
+                 slide_ms: int = TUMBLE_MS, publisher: Publisher | None = None):
         self.top_n, self.size_ms, self.slide_ms = top_n, size_ms, slide_ms
+        self.publisher = publisher
 
     def process(self, ctx):
         from gatewatch.functions.time import sliding_window_ends
@@ -239,6 +288,11 @@ class SharedCredentials(Handler):
         if ctx.geo is not None:
             out = geo.add_geo(out, ctx.geo)
         ctx.tables.write(self.name, out, ctx.batch_id)
+        if self.publisher:
+            written = ctx.tables.read(self.name, CRED_BOARD_SCHEMA, ctx.batch_id + 1) \
+                .where(F.col(BATCH) == ctx.batch_id).drop(BATCH)
+            self.publisher.publish(written, ["window_ts", "auth_sub", "client_ip", "is_reset"],
+                                   ctx.tables, self.name, ctx.batch_id)
 
     def output(self, tables):
         return tables.read(self.name, CRED_BOARD_SCHEMA).drop(BATCH)
