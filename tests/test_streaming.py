@@ -62,3 +62,39 @@ def test_stream_equals_batch_across_restart(spark, sf001):
     from gatewatch.operators import alerts
     want_spikes = alerts.failure_spike_alerts(lateness.on_time(valid))
     assert rows_of(pipeline.output(spikes)) == rows_of(want_spikes)
+
+
+def test_replayed_batches_write_once(spark, sf001):
+    """Calling the batch function twice with the same batch id, as after a
+    failure, changes no result; resets and running totals stay exact."""
+    from pyspark.sql import functions as F
+
+    from gatewatch.functions.time import sliding_window_ends
+    from gatewatch.operators import credentials, gauges
+
+    raw = spark.read.parquet(os.path.join(sf001, "access_logs.parquet"))
+    arrival = F.unix_millis("kafka_ts")
+    cuts = raw.select(F.percentile_approx(arrival, [0.3, 0.6]).alias("q")).first().q
+    parts = [raw.where(arrival <= cuts[0]), raw.where((arrival > cuts[0]) & (arrival <= cuts[1])),
+             raw.where(arrival > cuts[1])]
+    creds, counter = live.SharedCredentials(50), live.IngestCounter()
+    errors = live.ArrivalLeaderboard("error_board", 15, errors_only=True)
+    root = tempfile.mkdtemp(prefix="gatewatch-replay-test-")
+    pipeline = live.GatewayLogStream(spark, root, [creds, counter, errors])
+    for batch_id, part in [(0, parts[0]), (1, parts[1]), (1, parts[1]), (2, parts[2])]:
+        pipeline.process(part, batch_id)
+    pipeline.drain()
+
+    valid = logs.valid_access_logs(raw)
+    assert rows_of(pipeline.output(counter)) == rows_of(gauges.ingest_counter(valid))
+    want_errors = traffic.top_errors(valid, 15)
+    assert rows_of(pipeline.output(errors).select(*want_errors.columns)) == rows_of(want_errors)
+    marked = lateness.with_lateness(valid)
+    kept_rows = (marked.where(F.col("auth_sub").isNotNull())
+                 .select("*", F.explode(sliding_window_ends("event_ms")).alias("_end"))
+                 .where(~F.coalesce(F.col("_end") - 1 <= F.col("high_water_ms") - 1000,
+                                    F.lit(False)))
+                 .drop("window_ts").withColumnRenamed("_end", "window_ts"))
+    usage = credentials.merge_usage(credentials.usage_parts(kept_rows, "window_ts"))
+    want = credentials.shared_credentials(usage)
+    assert rows_of(pipeline.output(creds).select(*want.columns)) == rows_of(want)
