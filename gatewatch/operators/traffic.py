@@ -80,47 +80,53 @@ def leaderboard_order() -> list[Column]:
     return [F.desc("request_count"), *[F.asc_nulls_first(c) for c in TRAFFIC_KEY]]
 
 
-def rank_with_other(counts: DataFrame, top_n: int) -> DataFrame:
+def rank_with_other(table: DataFrame, top_n: int, counted: bool = True) -> DataFrame:
     """Top ``top_n`` keys per window plus one 'other' row summing the rest.
 
-    The rank filter lets Spark keep only the top N per window on the map side
-    (a window group limit), so a window with millions of keys never reaches
-    one task whole. The 'other' count is the window total, from a separate
-    partial aggregate, minus the sum of the kept rows. The row is added only
-    to windows holding more than N keys.
+    ``table`` holds either windowed rows (``counted=False``) or counts with
+    the columns of ``traffic_counts``. One aggregate with two grouping sets
+    yields both the per-key counts and the window total; the total row is
+    ordered first in its window, so the rank filter keeps it alongside the
+    top N keys. Spark applies that filter as a window group limit on both
+    sides of the shuffle, so a window with millions of keys never reaches
+    one task whole, and the input is read once. The 'other' count is the
+    total minus the kept keys, present only when some key was left out.
     """
-    ranked = (counts
-              .withColumn("rank", F.row_number().over(
-                  Window.partitionBy("window_ts").orderBy(*leaderboard_order())))
-              .where(F.col("rank") <= top_n))
-    totals = counts.groupBy("window_ts").agg(
-        F.sum("request_count").alias("_total"), F.count(F.lit(1)).alias("_keys"))
-    top = (ranked.join(totals, "window_ts")
-           .withColumn("_kept", F.sum("request_count").over(Window.partitionBy("window_ts"))))
-    this_row = F.struct(*[F.col(c) for c in LEADERBOARD_COLUMNS])
-    other_row = F.struct(
-        F.col("window_ts"),
-        F.lit(top_n + 1).cast("int").alias("rank"),
-        F.lit(OTHER_TEXT).alias("namespace"),
-        F.lit(OTHER_TEXT).alias("request_uri_host"),
-        F.lit(OTHER_IP).alias("client_ip"),
-        F.lit(OTHER_SUCCESS).alias("success"),
-        (F.col("_total") - F.col("_kept")).cast("bigint").alias("request_count"))
-    rows = (F.when((F.col("rank") == 1) & (F.col("_keys") > top_n), F.array(this_row, other_row))
-            .otherwise(F.array(this_row)))
-    return top.select(F.explode(rows).alias("r")).select(
-        "r.window_ts", F.col("r.rank").cast("int").alias("rank"), "r.namespace",
-        "r.request_uri_host", "r.client_ip", "r.success", "r.request_count")
+    measure = (F.sum("request_count") if counted else F.count(F.lit(1))).cast("bigint")
+    grouped = (table.groupingSets([["window_ts", *TRAFFIC_KEY], ["window_ts"]],
+                                  "window_ts", *TRAFFIC_KEY)
+               .agg(measure.alias("request_count"), F.grouping_id().alias("_gid")))
+    order = [F.desc("_gid"), *leaderboard_order()]
+    ranked = (grouped.withColumn("_pos", F.row_number().over(
+                  Window.partitionBy("window_ts").orderBy(*order)))
+              .where(F.col("_pos") <= top_n + 1))
+    whole = Window.partitionBy("window_ts")
+    is_total = F.col("_gid") > 0
+    marked = (ranked
+              .withColumn("_total", F.max(F.when(is_total, F.col("request_count"))).over(whole))
+              .withColumn("_kept", F.sum(F.when(~is_total, F.col("request_count"))).over(whole)))
+    other = F.col("_total") - F.coalesce(F.col("_kept"), F.lit(0))
+    return marked.where(~is_total | (other > 0)).select(
+        "window_ts",
+        F.when(is_total, F.lit(top_n + 1)).otherwise(F.col("_pos") - 1).cast("int").alias("rank"),
+        F.when(is_total, F.lit(OTHER_TEXT)).otherwise(F.col("namespace")).alias("namespace"),
+        F.when(is_total, F.lit(OTHER_TEXT)).otherwise(F.col("request_uri_host"))
+        .alias("request_uri_host"),
+        F.when(is_total, F.lit(OTHER_IP)).otherwise(F.col("client_ip")).alias("client_ip"),
+        F.when(is_total, F.lit(OTHER_SUCCESS)).otherwise(F.col("success")).alias("success"),
+        F.when(is_total, other).otherwise(F.col("request_count")).cast("bigint")
+        .alias("request_count"))
 
 
 def top_traffic(valid: DataFrame, top_n: int = 10, clock: str = EVENT_CLOCK) -> DataFrame:
     """Busiest traffic keys per 15-second window: top N plus 'other' at rank N + 1."""
-    return rank_with_other(traffic_counts(valid, clock), top_n)
+    return rank_with_other(traffic_rows(valid, clock), top_n, counted=False)
 
 
 def top_errors(valid: DataFrame, top_n: int = 15) -> DataFrame:
     """Keys causing the most error responses (status >= 400) per arrival window."""
-    return rank_with_other(traffic_counts(valid.where(is_failure()), ARRIVAL_CLOCK), top_n)
+    return rank_with_other(traffic_rows(valid.where(is_failure()), ARRIVAL_CLOCK), top_n,
+                           counted=False)
 
 
 def is_other_row(rank: str = "rank", top_n: int = 10) -> Column:
