@@ -50,14 +50,14 @@ def _parsed(geo_feed: DataFrame) -> DataFrame:
     return geo_feed.withColumn("_answer", parse_object(F.col("value"), ANSWER))
 
 
-def _usable(geo_feed_parsed: DataFrame) -> Column:
+def _usable() -> Column:
     return ~is_malformed(F.col("value"), F.col("_answer")) & F.col("_answer.ip").isNotNull()
 
 
 def parse_geo_answers(geo_feed: DataFrame) -> DataFrame:
     """Every changelog message that is a JSON object with an ip, as a typed row."""
     parsed = _parsed(geo_feed)
-    return parsed.where(_usable(parsed)).select(
+    return parsed.where(_usable()).select(
         "feed_offset", "kafka_ts", "msg_key",
         *[F.col(f"_answer.{c}").alias(c) for c in ["ip", "success", "message", "country",
                                                  "region", "city"]],
@@ -69,7 +69,7 @@ def rejected_geo_answers(geo_feed: DataFrame) -> DataFrame:
     parsed = _parsed(geo_feed)
     reason = (F.when(is_malformed(F.col("value"), F.col("_answer")), F.lit(REASON_MALFORMED))
               .otherwise(F.lit(REASON_MISSING_IP)))
-    return parsed.where(~_usable(parsed)).select("feed_offset", reason.alias("reason"), "value")
+    return parsed.where(~_usable()).select("feed_offset", reason.alias("reason"), "value")
 
 
 def latest_answers(answers: DataFrame) -> DataFrame:

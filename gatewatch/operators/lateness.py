@@ -40,9 +40,14 @@ def default_blocks(valid: DataFrame) -> int:
 
 
 def arrival_blocks(valid: DataFrame, blocks: int | None = None,
-                   relative_error: float = 0.001) -> DataFrame:
-    """Add ``_block``, an arrival-time block with about equal row counts."""
+                   relative_error: float | None = None) -> DataFrame:
+    """Add ``_block``, an arrival-time block with about equal row counts.
+
+    The quantile error defaults to a quarter of a block's share of the rows,
+    so blocks stay balanced however many there are.
+    """
     blocks = blocks or default_blocks(valid)
+    relative_error = relative_error or 0.25 / blocks
     with_ms = valid.withColumn("_arrival_ms", epoch_ms("kafka_ts").cast("double"))
     probs = [i / blocks for i in range(1, blocks)]
     cuts = with_ms.approxQuantile("_arrival_ms", probs, relative_error) if probs else []

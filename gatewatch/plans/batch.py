@@ -15,8 +15,9 @@ from pyspark.sql import functions as F
 from gatewatch.operators import (alerts, approx, breakdowns, credentials, export, gauges, geo,
                                  investigation, lateness, lines, logs,
                                  segments, traffic)
-from gatewatch.sources.tables import (ACCESS_LOGS, GEO_FEED, GEO_PROVIDER, SEGMENT_RULES,
-                                      read_table)
+from gatewatch.sources.tables import (ACCESS_LOGS, GATEWAY_LINES, GEO_FEED, GEO_PROVIDER,
+                                      SEGMENT_RULES, read_table)
+from gatewatch.streaming.sources import select_topics
 
 EVENT_TOP_N = 10
 ARRIVAL_TOP_N = 10
@@ -245,7 +246,6 @@ INGEST_COUNTER_SQL = f"WITH {logs.VALID_CTE}\n{gauges.INGEST_COUNTER_SQL_BODY}"
 # Raw gateway lines -------------------------------------------------------------------
 
 def _lines(spark: SparkSession, folder: str) -> DataFrame:
-    from gatewatch.sources.tables import GATEWAY_LINES
     return read_table(spark, folder, GATEWAY_LINES)
 
 
@@ -308,7 +308,6 @@ LOG_TOPIC_PATTERN = "gw-logs-.*"
 def ingest_gateway_lines(spark: SparkSession, folder: str, topics: str | None = None,
                          pattern: str | None = LOG_TOPIC_PATTERN) -> DataFrame:
     """Typed rows landed from the log topics (a topic list, else a topic pattern)."""
-    from gatewatch.streaming.sources import select_topics
     return lines.parse_log_lines(select_topics(_lines(spark, folder), topics, pattern))
 
 

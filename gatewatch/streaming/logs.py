@@ -21,11 +21,11 @@ from __future__ import annotations
 from collections.abc import Callable
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from gatewatch.functions.time import SLIDE_WINDOW_MS, TUMBLE_MS, epoch_ms, window_last_ms
+from gatewatch.functions.time import SLIDE_WINDOW_MS, TUMBLE_MS, epoch_ms, sliding_window_ends
 from gatewatch.operators import (alerts, credentials, export, gauges, geo, lateness, logs,
                                  segments, traffic)
 from gatewatch.sources.sinks import kafka_sink_options
@@ -187,7 +187,6 @@ class IngestCounter(Handler):
                    .groupBy("window_ts").agg(F.sum("ingested").cast("bigint").alias("ingested")))
         before = ctx.tables.read(self.name, INGEST_SCHEMA, ctx.batch_id) \
             .agg(F.sum("ingested")).collect()[0][0] or 0
-        from pyspark.sql import Window
         running = Window.orderBy("window_ts").rowsBetween(Window.unboundedPreceding, 0)
         out = closing.withColumn("ingested_total",
                                  (F.lit(before) + F.sum("ingested").over(running)).cast("bigint"))
@@ -256,7 +255,6 @@ class SharedCredentials(Handler):
         self.publisher = publisher
 
     def process(self, ctx):
-        from gatewatch.functions.time import sliding_window_ends
         rows = (ctx.marked.where(F.col("auth_sub").isNotNull())
                 .select("*", F.explode(sliding_window_ends("event_ms", self.size_ms, self.slide_ms))
                         .alias("_end"))
