@@ -261,6 +261,10 @@ def ingest_quality_report(spark: SparkSession, folder: str) -> DataFrame:
     return lines.ingest_quality_report(_lines(spark, folder))
 
 
+def rejects_by_window(spark: SparkSession, folder: str) -> DataFrame:
+    return lines.rejects_by_window(_lines(spark, folder))
+
+
 # Investigation, estimates and breakdowns -----------------------------------------------
 
 def ip_activity_profiles(spark: SparkSession, folder: str) -> DataFrame:

@@ -133,3 +133,13 @@ def test_linked_groups_match_union_find(spark, sf001):
     got = {r.auth_sub: (r.group_id, r.group_subjects, r.group_ips)
            for r in batch.linked_credential_groups(spark, sf001).collect()}
     assert got == want
+
+
+def test_rejects_by_window(spark, folder):
+    rejected = batch.rejected_log_lines(spark, folder).collect()
+    want = collections.Counter(
+        (r.topic, r.reason, (lambda ms: ms - ms % 15000 + 14999)(int(r.kafka_ts.timestamp() * 1000)))
+        for r in rejected)
+    got = {(r.topic, r.reason, r.window_ts): r.rejected
+           for r in batch.rejects_by_window(spark, folder).collect()}
+    assert got == dict(want)
