@@ -40,17 +40,25 @@ def default_blocks(valid: DataFrame) -> int:
 
 
 def arrival_blocks(valid: DataFrame, blocks: int | None = None,
-                   relative_error: float | None = None) -> DataFrame:
+                   relative_error: float | None = None,
+                   boundary_source: DataFrame | None = None) -> DataFrame:
     """Add ``_block``, an arrival-time block with about equal row counts.
 
-    The quantile error defaults to a quarter of a block's share of the rows,
-    so blocks stay balanced however many there are.
+    Boundaries are approximate quantiles of ``kafka_ts`` in
+    ``boundary_source`` (default: the rows themselves). Boundaries only
+    decide how evenly work is spread, never a result, so a cheaper source
+    with the same arrival pattern, such as the landed table before
+    de-duplication, serves as well. The quantile error defaults to a quarter
+    of a block's share of the rows, so blocks stay balanced however many
+    there are.
     """
     blocks = blocks or default_blocks(valid)
     relative_error = relative_error or 0.25 / blocks
     with_ms = valid.withColumn("_arrival_ms", epoch_ms("kafka_ts").cast("double"))
+    source = (boundary_source if boundary_source is not None else valid).select(
+        epoch_ms("kafka_ts").cast("double").alias("_arrival_ms"))
     probs = [i / blocks for i in range(1, blocks)]
-    cuts = with_ms.approxQuantile("_arrival_ms", probs, relative_error) if probs else []
+    cuts = source.approxQuantile("_arrival_ms", probs, relative_error) if probs else []
     splits = [float("-inf"), *sorted(set(cuts)), float("inf")]
     if len(splits) < 3:
         return with_ms.withColumn("_block", F.lit(0.0)).drop("_arrival_ms")
@@ -60,12 +68,13 @@ def arrival_blocks(valid: DataFrame, blocks: int | None = None,
 
 
 def with_high_water(valid: DataFrame, blocks: int | None = None,
-                    seed: int | None = None) -> DataFrame:
+                    seed: int | None = None,
+                    boundary_source: DataFrame | None = None) -> DataFrame:
     """Add ``high_water_ms``: greatest event_ms of the messages that arrived earlier.
 
     ``seed`` is the mark left by earlier input (a previous micro-batch).
     """
-    blocked = arrival_blocks(valid, blocks)
+    blocked = arrival_blocks(valid, blocks, boundary_source=boundary_source)
     in_block = (Window.partitionBy("_block").orderBy(*ARRIVAL_ORDER)
                 .rowsBetween(Window.unboundedPreceding, -1))
     earlier_blocks = (blocked.groupBy("_block").agg(F.max("event_ms").alias("_block_max"))
@@ -81,29 +90,35 @@ def with_high_water(valid: DataFrame, blocks: int | None = None,
 
 def with_lateness(valid: DataFrame, delay_ms: int = WATERMARK_DELAY_MS,
                   size_ms: int = TUMBLE_MS, blocks: int | None = None,
-                  seed: int | None = None) -> DataFrame:
+                  seed: int | None = None,
+                  boundary_source: DataFrame | None = None) -> DataFrame:
     """Add ``window_ts``, ``high_water_ms`` and ``is_late`` to validated rows."""
-    marked = with_high_water(valid, blocks, seed).withColumn(
+    marked = with_high_water(valid, blocks, seed, boundary_source).withColumn(
         "window_ts", window_last_ms("event_ms", size_ms))
     late = F.coalesce(F.col("window_ts") <= F.col("high_water_ms") - F.lit(delay_ms), F.lit(False))
     return marked.withColumn("is_late", late)
 
 
 def late_records(valid: DataFrame, delay_ms: int = WATERMARK_DELAY_MS,
-                 blocks: int | None = None) -> DataFrame:
+                 blocks: int | None = None,
+                 boundary_source: DataFrame | None = None) -> DataFrame:
     """Whole validated records of the late messages, with their window and mark."""
-    return with_lateness(valid, delay_ms, blocks=blocks).where("is_late").select(*LATE_COLUMNS)
+    return (with_lateness(valid, delay_ms, blocks=blocks, boundary_source=boundary_source)
+            .where("is_late").select(*LATE_COLUMNS))
 
 
 def on_time(valid: DataFrame, delay_ms: int = WATERMARK_DELAY_MS,
-            blocks: int | None = None) -> DataFrame:
-    return with_lateness(valid, delay_ms, blocks=blocks).where(~F.col("is_late"))
+            blocks: int | None = None,
+            boundary_source: DataFrame | None = None) -> DataFrame:
+    return (with_lateness(valid, delay_ms, blocks=blocks, boundary_source=boundary_source)
+            .where(~F.col("is_late")))
 
 
 def late_share_by_datacenter(valid: DataFrame, delay_ms: int = WATERMARK_DELAY_MS,
-                             blocks: int | None = None) -> DataFrame:
+                             blocks: int | None = None,
+                             boundary_source: DataFrame | None = None) -> DataFrame:
     """Messages and late messages per datacenter (null is its own group)."""
-    return (with_lateness(valid, delay_ms, blocks=blocks)
+    return (with_lateness(valid, delay_ms, blocks=blocks, boundary_source=boundary_source)
             .groupBy("datacenter")
             .agg(F.count(F.lit(1)).alias("messages"), F.count_if("is_late").alias("late_messages"))
             .withColumn("late_share", F.col("late_messages") / F.col("messages")))

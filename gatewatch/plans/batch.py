@@ -29,6 +29,12 @@ def load_valid_logs(spark: SparkSession, folder: str) -> DataFrame:
     return logs.valid_access_logs(read_table(spark, folder, ACCESS_LOGS))
 
 
+def landed_arrivals(spark: SparkSession, folder: str) -> DataFrame:
+    """Arrival times of the landed table as stored, a cheap source of
+    lateness block boundaries (no de-duplication needed for that)."""
+    return read_table(spark, folder, ACCESS_LOGS).select("kafka_ts")
+
+
 def load_geo_dimension(spark: SparkSession, folder: str) -> DataFrame:
     return geo.geo_latest(read_table(spark, folder, GEO_FEED))
 
@@ -127,11 +133,13 @@ def segment_labels(spark: SparkSession, folder: str) -> DataFrame:
 # Lateness -----------------------------------------------------------------------
 
 def late_records(spark: SparkSession, folder: str) -> DataFrame:
-    return lateness.late_records(load_valid_logs(spark, folder))
+    return lateness.late_records(load_valid_logs(spark, folder),
+                                 boundary_source=landed_arrivals(spark, folder))
 
 
 def late_share_by_datacenter(spark: SparkSession, folder: str) -> DataFrame:
-    return lateness.late_share_by_datacenter(load_valid_logs(spark, folder))
+    return lateness.late_share_by_datacenter(load_valid_logs(spark, folder),
+                                             boundary_source=landed_arrivals(spark, folder))
 
 
 # Alerts ---------------------------------------------------------------------------
@@ -148,7 +156,9 @@ def failure_spike_alerts(spark: SparkSession, folder: str) -> DataFrame:
 
 def top_traffic_event_time(spark: SparkSession, folder: str) -> DataFrame:
     """Event-time leaderboard over on-time messages, geolocated."""
-    board = traffic.top_traffic(lateness.on_time(load_valid_logs(spark, folder)), EVENT_TOP_N)
+    on_time = lateness.on_time(load_valid_logs(spark, folder),
+                               boundary_source=landed_arrivals(spark, folder))
+    board = traffic.top_traffic(on_time, EVENT_TOP_N)
     return geo.add_geo(board, load_geo_dimension(spark, folder),
                        no_address=traffic.is_other_row(top_n=EVENT_TOP_N))
 
@@ -323,7 +333,8 @@ def geo_dimension_refresh(spark: SparkSession, folder: str) -> DataFrame:
 def gauge_samples(spark: SparkSession, folder: str) -> DataFrame:
     """Gauge values of the event-time job as (metric, window_ts, labels, value) rows:
     keys and requests per window before ranking, and the newest leaderboard."""
-    on_time = lateness.on_time(load_valid_logs(spark, folder))
+    on_time = lateness.on_time(load_valid_logs(spark, folder),
+                               boundary_source=landed_arrivals(spark, folder))
     board = geo.add_geo(traffic.top_traffic(on_time, EVENT_TOP_N),
                         load_geo_dimension(spark, folder),
                         no_address=traffic.is_other_row(top_n=EVENT_TOP_N))
