@@ -39,27 +39,28 @@ def default_blocks(valid: DataFrame) -> int:
     return max(8, 4 * partitions)
 
 
-def arrival_blocks(valid: DataFrame, blocks: int | None = None,
-                   relative_error: float | None = None,
-                   boundary_source: DataFrame | None = None) -> DataFrame:
-    """Add ``_block``, an arrival-time block with about equal row counts.
+def block_splits(rows: DataFrame, blocks: int, relative_error: float | None = None,
+                 boundary_source: DataFrame | None = None) -> list[float]:
+    """Arrival-time boundaries cutting the rows into about equal blocks.
 
     Boundaries are approximate quantiles of ``kafka_ts`` in
-    ``boundary_source`` (default: the rows themselves). Boundaries only
-    decide how evenly work is spread, never a result, so a cheaper source
-    with the same arrival pattern, such as the landed table before
-    de-duplication, serves as well. The quantile error defaults to a quarter
-    of a block's share of the rows, so blocks stay balanced however many
-    there are.
+    ``boundary_source`` (default: the rows themselves). They only decide how
+    evenly work is spread, never a result, so a cheaper source with the same
+    arrival pattern, such as the landed table before de-duplication, serves
+    as well. The quantile error defaults to a quarter of a block's share of
+    the rows, so blocks stay balanced however many there are.
     """
-    blocks = blocks or default_blocks(valid)
     relative_error = relative_error or 0.25 / blocks
-    with_ms = valid.withColumn("_arrival_ms", epoch_ms("kafka_ts").cast("double"))
-    source = (boundary_source if boundary_source is not None else valid).select(
+    source = (boundary_source if boundary_source is not None else rows).select(
         epoch_ms("kafka_ts").cast("double").alias("_arrival_ms"))
     probs = [i / blocks for i in range(1, blocks)]
     cuts = source.approxQuantile("_arrival_ms", probs, relative_error) if probs else []
-    splits = [float("-inf"), *sorted(set(cuts)), float("inf")]
+    return [float("-inf"), *sorted(set(cuts)), float("inf")]
+
+
+def with_block(rows: DataFrame, splits: list[float]) -> DataFrame:
+    """Add ``_block``, the index of the arrival-time block holding each row."""
+    with_ms = rows.withColumn("_arrival_ms", epoch_ms("kafka_ts").cast("double"))
     if len(splits) < 3:
         return with_ms.withColumn("_block", F.lit(0.0)).drop("_arrival_ms")
     bucketizer = Bucketizer(splits=splits, inputCol="_arrival_ms", outputCol="_block",
@@ -67,17 +68,32 @@ def arrival_blocks(valid: DataFrame, blocks: int | None = None,
     return bucketizer.transform(with_ms).drop("_arrival_ms")
 
 
+def arrival_blocks(valid: DataFrame, blocks: int | None = None,
+                   relative_error: float | None = None,
+                   boundary_source: DataFrame | None = None) -> DataFrame:
+    """Add ``_block``, an arrival-time block with about equal row counts."""
+    blocks = blocks or default_blocks(valid)
+    return with_block(valid, block_splits(valid, blocks, relative_error, boundary_source))
+
+
 def with_high_water(valid: DataFrame, blocks: int | None = None,
                     seed: int | None = None,
-                    boundary_source: DataFrame | None = None) -> DataFrame:
+                    boundary_source: DataFrame | None = None,
+                    copies: DataFrame | None = None) -> DataFrame:
     """Add ``high_water_ms``: greatest event_ms of the messages that arrived earlier.
 
     ``seed`` is the mark left by earlier input (a previous micro-batch).
+    ``copies`` may give the same messages before de-duplication (see
+    ``logs.valid_copies``): block maxima are then taken from them, since a
+    replayed copy cannot change a maximum, and the de-duplication runs once.
     """
-    blocked = arrival_blocks(valid, blocks, boundary_source=boundary_source)
+    blocks = blocks or default_blocks(valid)
+    splits = block_splits(valid, blocks, boundary_source=boundary_source)
+    blocked = with_block(valid, splits)
+    maxima_rows = with_block(copies, splits) if copies is not None else blocked
     in_block = (Window.partitionBy("_block").orderBy(*ARRIVAL_ORDER)
                 .rowsBetween(Window.unboundedPreceding, -1))
-    earlier_blocks = (blocked.groupBy("_block").agg(F.max("event_ms").alias("_block_max"))
+    earlier_blocks = (maxima_rows.groupBy("_block").agg(F.max("event_ms").alias("_block_max"))
                       .withColumn("_before", F.max("_block_max").over(
                           Window.orderBy("_block").rowsBetween(Window.unboundedPreceding, -1)))
                       .select("_block", "_before"))
@@ -91,9 +107,10 @@ def with_high_water(valid: DataFrame, blocks: int | None = None,
 def with_lateness(valid: DataFrame, delay_ms: int = WATERMARK_DELAY_MS,
                   size_ms: int = TUMBLE_MS, blocks: int | None = None,
                   seed: int | None = None,
-                  boundary_source: DataFrame | None = None) -> DataFrame:
+                  boundary_source: DataFrame | None = None,
+                  copies: DataFrame | None = None) -> DataFrame:
     """Add ``window_ts``, ``high_water_ms`` and ``is_late`` to validated rows."""
-    marked = with_high_water(valid, blocks, seed, boundary_source).withColumn(
+    marked = with_high_water(valid, blocks, seed, boundary_source, copies).withColumn(
         "window_ts", window_last_ms("event_ms", size_ms))
     late = F.coalesce(F.col("window_ts") <= F.col("high_water_ms") - F.lit(delay_ms), F.lit(False))
     return marked.withColumn("is_late", late)
@@ -101,24 +118,30 @@ def with_lateness(valid: DataFrame, delay_ms: int = WATERMARK_DELAY_MS,
 
 def late_records(valid: DataFrame, delay_ms: int = WATERMARK_DELAY_MS,
                  blocks: int | None = None,
-                 boundary_source: DataFrame | None = None) -> DataFrame:
+                 boundary_source: DataFrame | None = None,
+                 copies: DataFrame | None = None) -> DataFrame:
     """Whole validated records of the late messages, with their window and mark."""
-    return (with_lateness(valid, delay_ms, blocks=blocks, boundary_source=boundary_source)
+    return (with_lateness(valid, delay_ms, blocks=blocks, boundary_source=boundary_source,
+                          copies=copies)
             .where("is_late").select(*LATE_COLUMNS))
 
 
 def on_time(valid: DataFrame, delay_ms: int = WATERMARK_DELAY_MS,
             blocks: int | None = None,
-            boundary_source: DataFrame | None = None) -> DataFrame:
-    return (with_lateness(valid, delay_ms, blocks=blocks, boundary_source=boundary_source)
+            boundary_source: DataFrame | None = None,
+            copies: DataFrame | None = None) -> DataFrame:
+    return (with_lateness(valid, delay_ms, blocks=blocks, boundary_source=boundary_source,
+                          copies=copies)
             .where(~F.col("is_late")))
 
 
 def late_share_by_datacenter(valid: DataFrame, delay_ms: int = WATERMARK_DELAY_MS,
                              blocks: int | None = None,
-                             boundary_source: DataFrame | None = None) -> DataFrame:
+                             boundary_source: DataFrame | None = None,
+                             copies: DataFrame | None = None) -> DataFrame:
     """Messages and late messages per datacenter (null is its own group)."""
-    return (with_lateness(valid, delay_ms, blocks=blocks, boundary_source=boundary_source)
+    return (with_lateness(valid, delay_ms, blocks=blocks, boundary_source=boundary_source,
+                          copies=copies)
             .groupBy("datacenter")
             .agg(F.count(F.lit(1)).alias("messages"), F.count_if("is_late").alias("late_messages"))
             .withColumn("late_share", F.col("late_messages") / F.col("messages")))

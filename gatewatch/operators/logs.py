@@ -70,6 +70,15 @@ def valid_access_logs(access_logs: DataFrame) -> DataFrame:
     return flatten_payload(access_logs.where(required_present())).dropDuplicates(MESSAGE_KEY)
 
 
+def valid_copies(access_logs: DataFrame) -> DataFrame:
+    """Validated rows before de-duplication: replayed copies included.
+
+    Enough for aggregates that copies cannot change (a maximum, a set), and
+    it needs no shuffle.
+    """
+    return flatten_payload(access_logs.where(required_present()))
+
+
 def rejected_access_logs(access_logs: DataFrame) -> DataFrame:
     """Distinct messages lacking started_at, latencies or response, with the first reason."""
     reason = (F.when(F.col("started_at").isNull(), F.lit(REASON_STARTED_AT))

@@ -35,6 +35,13 @@ def landed_arrivals(spark: SparkSession, folder: str) -> DataFrame:
     return read_table(spark, folder, ACCESS_LOGS).select("kafka_ts")
 
 
+def lateness_inputs(spark: SparkSession, folder: str) -> dict[str, DataFrame]:
+    """Shuffle-free helpers for the lateness replay: raw arrival times for the
+    block boundaries and validated copies for the block maxima."""
+    return {"boundary_source": landed_arrivals(spark, folder),
+            "copies": logs.valid_copies(read_table(spark, folder, ACCESS_LOGS))}
+
+
 def load_geo_dimension(spark: SparkSession, folder: str) -> DataFrame:
     return geo.geo_latest(read_table(spark, folder, GEO_FEED))
 
@@ -134,12 +141,12 @@ def segment_labels(spark: SparkSession, folder: str) -> DataFrame:
 
 def late_records(spark: SparkSession, folder: str) -> DataFrame:
     return lateness.late_records(load_valid_logs(spark, folder),
-                                 boundary_source=landed_arrivals(spark, folder))
+                                 **lateness_inputs(spark, folder))
 
 
 def late_share_by_datacenter(spark: SparkSession, folder: str) -> DataFrame:
     return lateness.late_share_by_datacenter(load_valid_logs(spark, folder),
-                                             boundary_source=landed_arrivals(spark, folder))
+                                             **lateness_inputs(spark, folder))
 
 
 # Alerts ---------------------------------------------------------------------------
@@ -157,7 +164,7 @@ def failure_spike_alerts(spark: SparkSession, folder: str) -> DataFrame:
 def top_traffic_event_time(spark: SparkSession, folder: str) -> DataFrame:
     """Event-time leaderboard over on-time messages, geolocated."""
     on_time = lateness.on_time(load_valid_logs(spark, folder),
-                               boundary_source=landed_arrivals(spark, folder))
+                               **lateness_inputs(spark, folder))
     board = traffic.top_traffic(on_time, EVENT_TOP_N)
     return geo.add_geo(board, load_geo_dimension(spark, folder),
                        no_address=traffic.is_other_row(top_n=EVENT_TOP_N))
@@ -334,7 +341,7 @@ def gauge_samples(spark: SparkSession, folder: str) -> DataFrame:
     """Gauge values of the event-time job as (metric, window_ts, labels, value) rows:
     keys and requests per window before ranking, and the newest leaderboard."""
     on_time = lateness.on_time(load_valid_logs(spark, folder),
-                               boundary_source=landed_arrivals(spark, folder))
+                               **lateness_inputs(spark, folder))
     board = geo.add_geo(traffic.top_traffic(on_time, EVENT_TOP_N),
                         load_geo_dimension(spark, folder),
                         no_address=traffic.is_other_row(top_n=EVENT_TOP_N))

@@ -338,16 +338,19 @@ class GatewayLogStream:
     def process(self, batch: DataFrame, batch_id: int) -> None:
         """``foreachBatch`` function for landed log rows (the ``access_logs`` columns)."""
         self.process_valid(logs.valid_access_logs(batch), batch_id,
-                           boundary_source=batch.select("kafka_ts"))
+                           boundary_source=batch.select("kafka_ts"),
+                           copies=logs.valid_copies(batch))
 
     def process_valid(self, valid: DataFrame, batch_id: int,
-                      boundary_source: DataFrame | None = None) -> None:
+                      boundary_source: DataFrame | None = None,
+                      copies: DataFrame | None = None) -> None:
         """Run every handler on a micro-batch of validated log rows."""
         valid = valid.persist()
         try:
             prior_event, prior_arrival = self._marks(batch_id)
             marked = lateness.with_lateness(valid, self.delay_ms, seed=prior_event,
-                                            boundary_source=boundary_source).persist()
+                                            boundary_source=boundary_source,
+                                            copies=copies).persist()
             top = valid.agg(F.max("event_ms"), F.max(epoch_ms("kafka_ts"))).collect()[0]
             event_hw = max([v for v in (prior_event, top[0]) if v is not None], default=None)
             arrival_hw = max([v for v in (prior_arrival, top[1]) if v is not None], default=None)
