@@ -42,10 +42,12 @@ def credential_ip_history(valid: DataFrame) -> DataFrame:
 def _components(edges: DataFrame, max_rounds: int) -> DataFrame:
     """Connected components of a bipartite (subject, address) graph.
 
-    Min-label propagation: each round, every address takes the smallest label
-    among its subjects and every subject the smallest label among its
-    addresses. Both steps are grouped aggregates with a map-side partial
-    step, so an address or subject with millions of edges never meets one
+    Min-label propagation with pointer jumping. Each round every address
+    takes the smallest label among its subjects, every subject the smallest
+    label among its addresses, and then the label of its own label (a label
+    is a subject of the same group, so this stays exact and halves long
+    chains). All steps are grouped aggregates or joins with map-side partial
+    steps, so an address or subject with millions of edges never meets one
     task whole. Lineage is cut with a reliable checkpoint every few rounds.
     Rounds stop when no label changes.
     """
@@ -53,13 +55,16 @@ def _components(edges: DataFrame, max_rounds: int) -> DataFrame:
     for round_no in range(max_rounds):
         ip_label = (edges.join(labels, "auth_sub")
                     .groupBy("client_ip").agg(F.min("label").alias("ip_label")))
-        new = (edges.join(ip_label, "client_ip")
-               .groupBy("auth_sub").agg(F.min("ip_label").alias("label")))
+        spread = (edges.join(ip_label, "client_ip")
+                  .groupBy("auth_sub").agg(F.min("ip_label").alias("label")))
+        jumped = (spread.join(spread.select(F.col("auth_sub").alias("label"),
+                                            F.col("label").alias("_next")), "label", "left")
+                  .select("auth_sub", F.least("label", "_next").alias("label")))
         if round_no % 3 == 2:
-            new = new.checkpoint()
-        changed = (new.join(labels.withColumnRenamed("label", "old"), "auth_sub")
+            jumped = jumped.checkpoint()
+        changed = (jumped.join(labels.withColumnRenamed("label", "old"), "auth_sub")
                    .where(F.col("label") != F.col("old")).limit(1).count())
-        labels = new
+        labels = jumped
         if not changed:
             return labels
     raise RuntimeError(f"labels still changing after {max_rounds} rounds")

@@ -192,3 +192,16 @@ def test_backfill_changelog_round_trip(spark, sf001):
         assert (got.success, got.country, got.region, got.city, got.org, got.isp) == (
             answer.success, answer.country, answer.region, answer.city, answer.org, answer.isp)
         assert got.feed_offset > 1000 and got.msg_key == ip
+
+
+def test_linked_groups_follow_a_long_chain(spark):
+    from gatewatch.operators import investigation
+    # Made-up chain: subject i shares address i with subject i + 1.
+    rows = [log(2 * i, f"ip{i}", 1000, sub=f"s{i:03d}") for i in range(40)]
+    rows += [log(2 * i + 1, f"ip{i}", 1000, sub=f"s{i + 1:03d}") for i in range(40)]
+    rows += [log(500, "lonely-ip", 1000, sub="z-alone")]
+    valid = logs.valid_access_logs(logs_frame(spark, rows))
+    got = {r.auth_sub: (r.group_id, r.group_subjects, r.group_ips)
+           for r in investigation.linked_credential_groups(valid, max_rounds=12).collect()}
+    assert got["z-alone"] == ("z-alone", 1, 1)
+    assert {v for k, v in got.items() if k != "z-alone"} == {("s000", 41, 40)}
