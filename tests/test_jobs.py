@@ -65,3 +65,20 @@ def test_source_options_and_topic_selection(spark):
     assert {r.topic for r in select_topics(df, "gw-logs-a").collect()} == {"gw-logs-a"}
     assert {r.topic for r in select_topics(df, "", "gw-logs-.*").collect()} == {"gw-logs-a",
                                                                                   "gw-logs-b"}
+
+
+def test_json_lines_source(spark):
+    from gatewatch.streaming.sources import json_lines
+    folder = tempfile.mkdtemp(prefix="gatewatch-jsonl-")
+    # Made-up gateway messages, one of them truncated.
+    with open(os.path.join(folder, "logs.jsonl"), "w") as out:
+        out.write('{"client_ip": "1.2.3.4", "started_at": 1000, "latencies": {"request": 3}, '
+                  '"response": {"status": 500}}\n')
+        out.write('{"client_ip": "5.6.7.8", "started_at": 2000, "latencies": {}, '
+                  '"response": {"status": 200}}\n')
+        out.write('{"client_ip": "9.9.9.9", "start\n')
+    messages = json_lines(spark, folder)
+    landed = lines.parse_log_lines(messages).collect()
+    assert sorted((r.client_ip, r.event_ms, r.http_status) for r in landed) == [
+        ("1.2.3.4", 1003, 500), ("5.6.7.8", 2000, 200)]
+    assert [r.reason for r in lines.rejected_log_lines(messages).collect()] == ["malformed"]
