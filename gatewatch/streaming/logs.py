@@ -250,12 +250,13 @@ class SharedCredentials(Handler):
     name = "shared_credentials"
 
     def __init__(self, top_n: int = 50, size_ms: int = SLIDE_WINDOW_MS,
-                 slide_ms: int = TUMBLE_MS, publisher: Publisher | None = None):
+                 slide_ms: int = TUMBLE_MS, publisher: Publisher | None = None,
+                 include_oidc: bool = False):
         self.top_n, self.size_ms, self.slide_ms = top_n, size_ms, slide_ms
-        self.publisher = publisher
+        self.publisher, self.include_oidc = publisher, include_oidc
 
     def process(self, ctx):
-        rows = (ctx.marked.where(F.col("auth_sub").isNotNull())
+        rows = (credentials.credential_rows(ctx.marked, self.include_oidc)
                 .select("*", F.explode(sliding_window_ends("event_ms", self.size_ms, self.slide_ms))
                         .alias("_end"))
                 .where(~F.coalesce(F.col("_end") - 1 <= F.col("high_water_ms") - ctx.delay_ms,
@@ -419,7 +420,8 @@ _ARRIVAL = T.StructType([T.StructField("kafka_ts", T.TimestampType()),
                          T.StructField("kafka_partition", _I),
                          T.StructField("kafka_offset", _L)])
 CRED_PARTS_SCHEMA = T.StructType([
-    T.StructField("window_ts", _L), T.StructField("auth_sub", _S), T.StructField("n", _L),
+    T.StructField("window_ts", _L), T.StructField("auth_sub", _S),
+    T.StructField("auth_type", _S), T.StructField("n", _L),
     T.StructField("pane_ips", T.ArrayType(_S)), T.StructField("arrival", _ARRIVAL),
     T.StructField("first", _FIRST)])
 KEPT_SCHEMA = T.StructType([

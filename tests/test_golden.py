@@ -205,3 +205,15 @@ def test_linked_groups_follow_a_long_chain(spark):
            for r in investigation.linked_credential_groups(valid, max_rounds=12).collect()}
     assert got["z-alone"] == ("z-alone", 1, 1)
     assert {v for k, v in got.items() if k != "z-alone"} == {("s000", 41, 40)}
+
+
+def test_oidc_identities_are_optional(spark):
+    base = 1_000_000_000
+    rows = [log(0, "a", base, sub="s"), log(1, "b", base + 1, sub=None, entity="e"),
+            log(2, "c", base + 2, sub=None, entity="e")]
+    valid = logs.valid_access_logs(logs_frame(spark, rows))
+    jwt_only = {(r.auth_sub, r.auth_type) for r in credentials.credential_usage(valid).collect()}
+    assert jwt_only == {("s", "jwt")}
+    both = {(r.auth_sub, r.auth_type, tuple(r.ips)) for r in
+            credentials.credential_usage(valid, include_oidc=True).collect()}
+    assert both == {("s", "jwt", ("a",)), ("e", "oidc", ("b", "c"))}

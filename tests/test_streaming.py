@@ -90,7 +90,7 @@ def test_replayed_batches_write_once(spark, sf001):
     want_errors = traffic.top_errors(valid, 15)
     assert rows_of(pipeline.output(errors).select(*want_errors.columns)) == rows_of(want_errors)
     marked = lateness.with_lateness(valid)
-    kept_rows = (marked.where(F.col("auth_sub").isNotNull())
+    kept_rows = (credentials.credential_rows(marked)
                  .select("*", F.explode(sliding_window_ends("event_ms")).alias("_end"))
                  .where(~F.coalesce(F.col("_end") - 1 <= F.col("high_water_ms") - 1000,
                                     F.lit(False)))
