@@ -41,6 +41,29 @@ class BatchTables:
         df = self.spark.read.schema(full).option("basePath", path).parquet(path)
         return df if before is None else df.where(F.col(BATCH) < before)
 
+    def committed_batches(self, name: str) -> list[int]:
+        """Batch ids of ``name`` whose write has committed (``_SUCCESS`` present).
+
+        Another query may be writing a newer batch right now; its folder is
+        skipped until the commit marker appears.
+        """
+        path = self.path(name)
+        if not self._exists(path):
+            return []
+        jvm = self.spark.sparkContext._jvm
+        jpath = jvm.org.apache.hadoop.fs.Path(path)
+        fs = jpath.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration())
+        ids = []
+        for status in fs.listStatus(jpath):
+            folder = status.getPath().getName()
+            if status.isDirectory() and folder.startswith(f"{BATCH}="):
+                if fs.exists(jvm.org.apache.hadoop.fs.Path(status.getPath(), "_SUCCESS")):
+                    ids.append(int(folder.split("=", 1)[1]))
+        return sorted(ids)
+
+    def read_batch(self, name: str, schema: T.StructType, batch_id: int) -> DataFrame:
+        return self.spark.read.schema(schema).parquet(f"{self.path(name)}/{BATCH}={batch_id}")
+
     def last_value(self, name: str, column: str, kind: T.DataType,
                    before: int | None = None):
         """Greatest ``column`` over earlier batches; None when there is none."""
