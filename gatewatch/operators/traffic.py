@@ -136,18 +136,20 @@ def is_other_row(rank: str = "rank", top_n: int = 10) -> Column:
 def window_totals(valid: DataFrame) -> DataFrame:
     """Per event-time window: distinct traffic keys, requests and distinct addresses.
 
-    Keys are counted by hashing the four key columns into one grouping; two
-    aggregation levels keep the distinct counts exact and shuffle-friendly.
+    One aggregate with two grouping sets, (window, key) and (window,
+    address), counts both kinds of group in a single pass; a second,
+    much smaller aggregate per window counts the groups. Both distinct
+    counts are exact.
     """
-    rows = traffic_rows(valid)
-    per_key = rows.groupBy("window_ts", *TRAFFIC_KEY).agg(F.count(F.lit(1)).alias("n"))
-    keys = per_key.groupBy("window_ts").agg(
-        F.count(F.lit(1)).alias("key_count"), F.sum("n").cast("bigint").alias("request_count"))
-    ips = (rows.where(F.col("client_ip").isNotNull()).select("window_ts", "client_ip").distinct()
-           .groupBy("window_ts").agg(F.count(F.lit(1)).alias("distinct_ips")))
-    return (keys.join(ips, "window_ts", "left")
-            .select("window_ts", "key_count", "request_count",
-                    F.coalesce("distinct_ips", F.lit(0)).cast("bigint").alias("distinct_ips")))
+    grouped = (traffic_rows(valid)
+               .groupingSets([["window_ts", *TRAFFIC_KEY], ["window_ts", "client_ip"]],
+                             "window_ts", *TRAFFIC_KEY)
+               .agg(F.count(F.lit(1)).alias("n"), F.grouping_id().alias("_gid")))
+    per_key = F.col("_gid") == 0
+    return grouped.groupBy("window_ts").agg(
+        F.count_if(per_key).alias("key_count"),
+        F.sum(F.when(per_key, F.col("n"))).cast("bigint").alias("request_count"),
+        F.count_if(~per_key & F.col("client_ip").isNotNull()).alias("distinct_ips"))
 
 
 def namespace_error_rates(valid: DataFrame) -> DataFrame:
