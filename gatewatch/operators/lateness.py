@@ -26,7 +26,7 @@ from pyspark.ml.feature import Bucketizer
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from gatewatch.functions.time import TUMBLE_MS, epoch_ms, window_last_ms
+from gatewatch.functions.time import TUMBLE_MS, window_last_ms
 from gatewatch.operators.logs import LOG_COLUMNS, VALID_CTE
 
 WATERMARK_DELAY_MS = 1000
@@ -52,20 +52,30 @@ def block_splits(rows: DataFrame, blocks: int, relative_error: float | None = No
     """
     relative_error = relative_error or 0.25 / blocks
     source = (boundary_source if boundary_source is not None else rows).select(
-        epoch_ms("kafka_ts").cast("double").alias("_arrival_ms"))
+        _arrival_us().alias("_arrival_us"))
     probs = [i / blocks for i in range(1, blocks)]
-    cuts = source.approxQuantile("_arrival_ms", probs, relative_error) if probs else []
+    cuts = source.approxQuantile("_arrival_us", probs, relative_error) if probs else []
     return [float("-inf"), *sorted(set(cuts)), float("inf")]
 
 
+def _arrival_us():
+    """Broker time in microseconds as a double (exact below 2^53, i.e. for
+    the next few centuries), the key blocks are cut on."""
+    return F.unix_micros("kafka_ts").cast("double")
+
+
 def with_block(rows: DataFrame, splits: list[float]) -> DataFrame:
-    """Add ``_block``, the index of the arrival-time block holding each row."""
-    with_ms = rows.withColumn("_arrival_ms", epoch_ms("kafka_ts").cast("double"))
+    """Add ``_block``, the index of the arrival-time block holding each row.
+
+    Blocks are cut on microseconds, so rows sharing a broker timestamp stay
+    in one block (their order inside it is partition, then offset).
+    """
+    with_us = rows.withColumn("_arrival_us", _arrival_us())
     if len(splits) < 3:
-        return with_ms.withColumn("_block", F.lit(0.0)).drop("_arrival_ms")
-    bucketizer = Bucketizer(splits=splits, inputCol="_arrival_ms", outputCol="_block",
+        return with_us.withColumn("_block", F.lit(0.0)).drop("_arrival_us")
+    bucketizer = Bucketizer(splits=splits, inputCol="_arrival_us", outputCol="_block",
                             handleInvalid="keep")
-    return bucketizer.transform(with_ms).drop("_arrival_ms")
+    return bucketizer.transform(with_us).drop("_arrival_us")
 
 
 def arrival_blocks(valid: DataFrame, blocks: int | None = None,
