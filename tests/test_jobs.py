@@ -82,3 +82,11 @@ def test_json_lines_source(spark):
     assert sorted((r.client_ip, r.event_ms, r.http_status) for r in landed) == [
         ("1.2.3.4", 1003, 500), ("5.6.7.8", 2000, 200)]
     assert [r.reason for r in lines.rejected_log_lines(messages).collect()] == ["malformed"]
+
+
+def test_command_line_runs_a_query(spark, sf001):
+    from gatewatch.__main__ import BATCH_QUERIES, main
+    assert all(hasattr(batch, name) for name in BATCH_QUERIES)
+    out = os.path.join(tempfile.mkdtemp(prefix="gatewatch-cli-"), "top")
+    assert main(["run", "top_traffic", "--tables", sf001, "--out", out]) == 0
+    assert rows_of(spark.read.parquet(out)) == rows_of(batch.top_traffic(spark, sf001))
