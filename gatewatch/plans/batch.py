@@ -26,6 +26,7 @@ CREDENTIAL_TOP_N = 50
 
 
 def load_valid_logs(spark: SparkSession, folder: str) -> DataFrame:
+    """Validated, de-duplicated log rows of the stored landed table."""
     return logs.valid_access_logs(read_table(spark, folder, ACCESS_LOGS))
 
 
@@ -43,108 +44,131 @@ def lateness_inputs(spark: SparkSession, folder: str) -> dict[str, DataFrame]:
 
 
 def load_geo_dimension(spark: SparkSession, folder: str) -> DataFrame:
+    """The geo dimension built from the stored changelog (latest answer per address)."""
     return geo.geo_latest(read_table(spark, folder, GEO_FEED))
 
 
 def load_rules(spark: SparkSession, folder: str) -> list[segments.Rule]:
+    """The stored segment rule set, read once."""
     return segments.load_rules(read_table(spark, folder, SEGMENT_RULES))
 
 
 # Validation -----------------------------------------------------------------
 
 def valid_access_logs(spark: SparkSession, folder: str) -> DataFrame:
+    """One typed row per distinct landed message carrying the required fields."""
     return load_valid_logs(spark, folder)
 
 
 def rejected_access_logs(spark: SparkSession, folder: str) -> DataFrame:
+    """Distinct landed messages without start time, latencies or response, with the reason."""
     return logs.rejected_access_logs(read_table(spark, folder, ACCESS_LOGS))
 
 
 # Traffic --------------------------------------------------------------------
 
 def traffic_counts(spark: SparkSession, folder: str) -> DataFrame:
+    """Messages per traffic key and 15-second event-time window."""
     return traffic.traffic_counts(load_valid_logs(spark, folder))
 
 
 def arrival_traffic_counts(spark: SparkSession, folder: str) -> DataFrame:
+    """Messages per traffic key and 15-second arrival window."""
     return traffic.traffic_counts(load_valid_logs(spark, folder), traffic.ARRIVAL_CLOCK)
 
 
 def top_traffic(spark: SparkSession, folder: str) -> DataFrame:
+    """Top 10 traffic keys plus 'other' per event-time window, every valid message counted."""
     return traffic.top_traffic(load_valid_logs(spark, folder), EVENT_TOP_N)
 
 
 def top_errors(spark: SparkSession, folder: str) -> DataFrame:
+    """Top 15 error-causing keys plus 'other' per arrival window."""
     return traffic.top_errors(load_valid_logs(spark, folder), ERROR_TOP_N)
 
 
 def window_totals(spark: SparkSession, folder: str) -> DataFrame:
+    """Distinct keys, requests and distinct addresses per event-time window."""
     return traffic.window_totals(load_valid_logs(spark, folder))
 
 
 def namespace_error_rates(spark: SparkSession, folder: str) -> DataFrame:
+    """Requests, errors and error share per namespace and event-time window."""
     return traffic.namespace_error_rates(load_valid_logs(spark, folder))
 
 
 # Credentials ------------------------------------------------------------------
 
 def credential_identity(spark: SparkSession, folder: str) -> DataFrame:
+    """Subject and type of every authenticated message (JWT first, then OIDC)."""
     return credentials.credential_identity(load_valid_logs(spark, folder), include_oidc=True)
 
 
 def credential_usage(spark: SparkSession, folder: str) -> DataFrame:
+    """Requests and exact address sets per subject and 5-minute sliding window."""
     return credentials.credential_usage(load_valid_logs(spark, folder))
 
 
 def top_shared_credentials(spark: SparkSession, folder: str) -> DataFrame:
+    """Top 50 credentials used from several addresses per sliding window."""
     return credentials.top_shared_credentials(credential_usage(spark, folder), CREDENTIAL_TOP_N)
 
 
 def shared_credentials(spark: SparkSession, folder: str) -> DataFrame:
+    """Top shared credentials as one row per address, with zero reset rows."""
     return credentials.shared_credentials(credential_usage(spark, folder), CREDENTIAL_TOP_N)
 
 
 # Geolocation -----------------------------------------------------------------
 
 def parse_geo_answers(spark: SparkSession, folder: str) -> DataFrame:
+    """Every usable geo changelog message as a typed answer."""
     return geo.parse_geo_answers(read_table(spark, folder, GEO_FEED))
 
 
 def rejected_geo_answers(spark: SparkSession, folder: str) -> DataFrame:
+    """Geo changelog messages that cannot be used, with the reason."""
     return geo.rejected_geo_answers(read_table(spark, folder, GEO_FEED))
 
 
 def geo_latest(spark: SparkSession, folder: str) -> DataFrame:
+    """The current geo answer per address."""
     return load_geo_dimension(spark, folder)
 
 
 def geo_enrich(spark: SparkSession, folder: str) -> DataFrame:
+    """Geo columns (or placeholders) for every client address in the logs."""
     return geo.geo_enrich(load_valid_logs(spark, folder), load_geo_dimension(spark, folder))
 
 
 def geo_backfill(spark: SparkSession, folder: str) -> DataFrame:
+    """Log addresses missing from the dimension, resolved against the provider table."""
     return geo.geo_backfill(load_valid_logs(spark, folder), load_geo_dimension(spark, folder),
                             read_table(spark, folder, GEO_PROVIDER))
 
 
 def geo_owner_changes(spark: SparkSession, folder: str) -> DataFrame:
+    """Consecutive answers of an address whose country or ISP changed."""
     return geo.geo_owner_changes(parse_geo_answers(spark, folder))
 
 
 # Rules -------------------------------------------------------------------------
 
 def segment_labels(spark: SparkSession, folder: str) -> DataFrame:
+    """Rule labels for every distinct (address, host) pair in the logs."""
     return segments.segment_labels(load_valid_logs(spark, folder), load_rules(spark, folder))
 
 
 # Lateness -----------------------------------------------------------------------
 
 def late_records(spark: SparkSession, folder: str) -> DataFrame:
+    """Messages that arrived after their event-time window closed (1-second watermark)."""
     return lateness.late_records(load_valid_logs(spark, folder),
                                  **lateness_inputs(spark, folder))
 
 
 def late_share_by_datacenter(spark: SparkSession, folder: str) -> DataFrame:
+    """Messages and late messages per datacenter."""
     return lateness.late_share_by_datacenter(load_valid_logs(spark, folder),
                                              **lateness_inputs(spark, folder))
 
@@ -152,10 +176,12 @@ def late_share_by_datacenter(spark: SparkSession, folder: str) -> DataFrame:
 # Alerts ---------------------------------------------------------------------------
 
 def error_rate_alerts(spark: SparkSession, folder: str) -> DataFrame:
+    """Address windows with at least 2 requests and at least half failing."""
     return alerts.error_rate_alerts(load_valid_logs(spark, folder))
 
 
 def failure_spike_alerts(spark: SparkSession, folder: str) -> DataFrame:
+    """Failing address windows after a healthy prior minute."""
     return alerts.failure_spike_alerts(load_valid_logs(spark, folder))
 
 
@@ -180,12 +206,14 @@ def top_traffic_arrival_segmented(spark: SparkSession, folder: str) -> DataFrame
 
 
 def top_error_sources(spark: SparkSession, folder: str) -> DataFrame:
+    """The error leaderboard with geo columns."""
     board = traffic.top_errors(load_valid_logs(spark, folder), ERROR_TOP_N)
     return geo.add_geo(board, load_geo_dimension(spark, folder),
                        no_address=traffic.is_other_row(top_n=ERROR_TOP_N))
 
 
 def shared_credential_alerts(spark: SparkSession, folder: str) -> DataFrame:
+    """Shared-credential rows (live and reset) with geo columns."""
     rows = credentials.shared_credentials(credential_usage(spark, folder), CREDENTIAL_TOP_N)
     return geo.add_geo(rows, load_geo_dimension(spark, folder))
 
@@ -193,22 +221,27 @@ def shared_credential_alerts(spark: SparkSession, folder: str) -> DataFrame:
 # Gauges and exports -------------------------------------------------------------------
 
 def ingest_counter(spark: SparkSession, folder: str) -> DataFrame:
+    """Messages per arrival window and the running total."""
     return gauges.ingest_counter(load_valid_logs(spark, folder))
 
 
 def output_counter(spark: SparkSession, folder: str) -> DataFrame:
+    """Event-time leaderboard rows per window and the running total."""
     return gauges.output_counter(top_traffic_event_time(spark, folder))
 
 
 def latest_leaderboard(spark: SparkSession, folder: str) -> DataFrame:
+    """The newest event-time leaderboard and its size."""
     return gauges.latest_leaderboard(top_traffic_event_time(spark, folder))
 
 
 def running_totals(spark: SparkSession, folder: str) -> DataFrame:
+    """Running request totals of the event-time leaderboard, per window and overall."""
     return gauges.running_totals(top_traffic_event_time(spark, folder))
 
 
 def publish_results_json(spark: SparkSession, folder: str) -> DataFrame:
+    """Leaderboard rows as JSON messages without null fields."""
     return export.leaderboard_messages(top_traffic(spark, folder))
 
 
@@ -251,6 +284,7 @@ FROM ({credentials.SHARED_CREDENTIALS_SQL}) r {_GEO_JOIN}
 
 
 def _over_board(body: str) -> str:
+    """Reference SQL over the event-time leaderboard view ``board``."""
     return f"WITH board AS ({TOP_TRAFFIC_EVENT_TIME_SQL})\n{body}"
 
 
@@ -263,61 +297,75 @@ INGEST_COUNTER_SQL = f"WITH {logs.VALID_CTE}\n{gauges.INGEST_COUNTER_SQL_BODY}"
 # Raw gateway lines -------------------------------------------------------------------
 
 def _lines(spark: SparkSession, folder: str) -> DataFrame:
+    """The stored raw message table."""
     return read_table(spark, folder, GATEWAY_LINES)
 
 
 def parse_log_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """Typed log rows of the raw messages that parse and carry the required fields."""
     return lines.parse_log_lines(_lines(spark, folder))
 
 
 def rejected_log_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """Raw messages that cannot become log rows, with the reason."""
     return lines.rejected_log_lines(_lines(spark, folder))
 
 
 def ingest_quality_report(spark: SparkSession, folder: str) -> DataFrame:
+    """Per topic: messages, landed rows, rejects per reason and redeliveries."""
     return lines.ingest_quality_report(_lines(spark, folder))
 
 
 def rejects_by_window(spark: SparkSession, folder: str) -> DataFrame:
+    """Rejected raw messages per topic, reason and arrival window."""
     return lines.rejects_by_window(_lines(spark, folder))
 
 
 # Investigation, estimates and breakdowns -----------------------------------------------
 
 def ip_activity_profiles(spark: SparkSession, folder: str) -> DataFrame:
+    """Per address over the whole input: volume, failures, hosts, subjects, period."""
     return investigation.ip_activity_profiles(load_valid_logs(spark, folder))
 
 
 def credential_ip_history(spark: SparkSession, folder: str) -> DataFrame:
+    """Per subject over the whole input: requests, addresses and widest spread."""
     return investigation.credential_ip_history(load_valid_logs(spark, folder))
 
 
 def linked_credential_groups(spark: SparkSession, folder: str) -> DataFrame:
+    """Subjects grouped through shared client addresses."""
     return investigation.linked_credential_groups(load_valid_logs(spark, folder))
 
 
 def approx_distinct_ips_per_window(spark: SparkSession, folder: str) -> DataFrame:
+    """Estimated distinct addresses per event-time window."""
     return approx.approx_distinct_ips_per_window(load_valid_logs(spark, folder))
 
 
 def approx_credential_spread(spark: SparkSession, folder: str) -> DataFrame:
+    """Estimated distinct addresses per subject and sliding window."""
     return approx.approx_credential_spread(load_valid_logs(spark, folder))
 
 
 def approx_top_talkers(spark: SparkSession, folder: str) -> DataFrame:
+    """Addresses sending at least 1% of all messages, with approximate counts."""
     return approx.approx_top_talkers(load_valid_logs(spark, folder))
 
 
 def arrival_delay_quantiles(spark: SparkSession, folder: str) -> DataFrame:
+    """Arrival-delay minimum, p50, p95, p99 and maximum per datacenter."""
     return approx.arrival_delay_quantiles(load_valid_logs(spark, folder))
 
 
 def traffic_by_country(spark: SparkSession, folder: str) -> DataFrame:
+    """Requests, errors and distinct addresses per country and event-time window."""
     return breakdowns.traffic_by_country(load_valid_logs(spark, folder),
                                          load_geo_dimension(spark, folder))
 
 
 def traffic_by_phase(spark: SparkSession, folder: str) -> DataFrame:
+    """Requests and errors per segment phase and address group per arrival window."""
     return breakdowns.traffic_by_phase(load_valid_logs(spark, folder), load_rules(spark, folder))
 
 
