@@ -108,3 +108,23 @@ SELECT t.auth_sub, t.requests, t.ips, CAST(len(t.ips) AS INTEGER) AS ip_count, t
 FROM totals t JOIN (SELECT auth_sub, max(ip_count) AS m FROM usage_flat GROUP BY auth_sub) w
   ON t.auth_sub = w.auth_sub
 """
+
+# Reachability over subjects that share an address, closed recursively. It
+# is quadratic in a group's size, so it suits checks on small tables only.
+LINKED_CREDENTIAL_GROUPS_SQL = f"""
+WITH RECURSIVE {VALID_CTE},
+edges AS (SELECT DISTINCT auth_sub, client_ip FROM valid
+          WHERE auth_sub IS NOT NULL AND client_ip IS NOT NULL),
+links AS (SELECT DISTINCT a.auth_sub AS s1, b.auth_sub AS s2
+          FROM edges a JOIN edges b ON a.client_ip = b.client_ip),
+reach(s, r) AS (
+  SELECT DISTINCT auth_sub, auth_sub FROM edges
+  UNION
+  SELECT reach.s, links.s2 FROM reach JOIN links ON reach.r = links.s1),
+groups AS (SELECT s AS auth_sub, min(r) AS group_id, count(DISTINCT r) AS group_subjects
+           FROM reach GROUP BY s)
+SELECT g.auth_sub, g.group_id, CAST(g.group_subjects AS BIGINT) AS group_subjects,
+       CAST(count(DISTINCT e.client_ip) AS BIGINT) AS group_ips
+FROM groups g JOIN reach r ON r.s = g.auth_sub JOIN edges e ON e.auth_sub = r.r
+GROUP BY g.auth_sub, g.group_id, g.group_subjects
+"""
