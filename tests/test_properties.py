@@ -87,3 +87,33 @@ def test_results_ignore_partitioning(spark, rows, parts):
     many = logs.valid_access_logs(raw.repartition(parts))
     assert rows_of(traffic.top_traffic(one, 2)) == rows_of(traffic.top_traffic(many, 2))
     assert rows_of(lateness.late_records(one)) == rows_of(lateness.late_records(many))
+
+
+@settings(max_examples=3, deadline=None,
+          suppress_health_check=[HealthCheck.function_scoped_fixture, HealthCheck.too_slow])
+@given(rows=landed(), cuts=st.lists(st.integers(1, 60), min_size=1, max_size=3, unique=True))
+def test_any_micro_batch_split_equals_batch(spark, rows, cuts):
+    import tempfile
+
+    from gatewatch.streaming import logs as live
+
+    ordered = sorted(rows, key=lambda r: (r[2], r[0], r[1]))
+    # Copies of one message stay in one batch: across batches the stream's
+    # de-duplication removes them before this function sees them.
+    inner = set()
+    for c in cuts:
+        while 0 < c < len(ordered) and ordered[c][:2] == ordered[c - 1][:2]:
+            c += 1
+        if 0 < c < len(ordered):
+            inner.add(c)
+    bounds = [0, *sorted(inner), len(ordered)]
+    board, late = live.EventLeaderboard(3), live.LateRecords()
+    pipeline = live.GatewayLogStream(spark, tempfile.mkdtemp(prefix="gatewatch-split-"),
+                                     [board, late])
+    for batch_id, (lo, hi) in enumerate(zip(bounds, bounds[1:])):
+        pipeline.process(spark.createDataFrame(ordered[lo:hi], ACCESS_LOGS_SCHEMA), batch_id)
+    pipeline.drain()
+    valid = logs.valid_access_logs(spark.createDataFrame(rows, ACCESS_LOGS_SCHEMA))
+    want = traffic.top_traffic(lateness.on_time(valid), 3)
+    assert rows_of(pipeline.output(board).select(*want.columns)) == rows_of(want)
+    assert rows_of(pipeline.output(late)) == rows_of(lateness.late_records(valid))
