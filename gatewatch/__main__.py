@@ -59,7 +59,10 @@ def _parser() -> argparse.ArgumentParser:
 def main(argv: list[str] | None = None) -> int:
     args = _parser().parse_args(argv)
     if args.command == "list":
-        print("\n".join(BATCH_QUERIES))
+        width = max(len(name) for name in BATCH_QUERIES)
+        for name in BATCH_QUERIES:
+            doc = (getattr(batch, name).__doc__ or "").strip().split("\n")[0]
+            print(f"{name:<{width}}  {doc}")
         return 0
     from gatewatch.session import build_session
     spark = build_session("gatewatch")
