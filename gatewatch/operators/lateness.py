@@ -51,10 +51,12 @@ def block_splits(rows: DataFrame, blocks: int, relative_error: float | None = No
     the rows, so blocks stay balanced however many there are.
     """
     relative_error = relative_error or 0.25 / blocks
-    source = (boundary_source if boundary_source is not None else rows).select(
-        _arrival_us().alias("_arrival_us"))
     probs = [i / blocks for i in range(1, blocks)]
-    cuts = source.approxQuantile("_arrival_us", probs, relative_error) if probs else []
+    if not probs:
+        return [float("-inf"), float("inf")]
+    source = boundary_source if boundary_source is not None else rows
+    cuts = source.agg(F.percentile_approx(_arrival_us(), probs, int(1 / relative_error))
+                      .alias("cuts")).first()["cuts"] or []
     return [float("-inf"), *sorted(set(cuts)), float("inf")]
 
 
