@@ -79,6 +79,9 @@ def top_k(vectors: DataFrame, queries: Column, k: int = 20, id: str = "vec_id",
     asked = rows.where("asks").select("number", "id", "weights", deal_queries, every[0].alias("block"))
     held = rows.select("id", "weights", deal, every[1].alias("queries"))
 
+    # One task per meeting: the work is in the scores, not in the bytes that Spark would merge tasks by.
+    asked, held = (side.repartition(blocks[0] * blocks[1], "queries", "block") for side in (asked, held))
+
     def meet(own: pd.DataFrame, others: pd.DataFrame) -> pd.DataFrame:
         return best_of_block(own, others, k) if len(own) and len(others) else pd.DataFrame(
             {c: pd.Series(dtype="int64") for c in ("number", "query_id", "vec_id", "score")})
