@@ -5,6 +5,12 @@ are joined to the table of pieces, and every match is an edge from the place
 where the piece starts to the place where it ends. A fold over the places of
 all words at once then finds the best path through each word, or the total
 over all its paths.
+
+In a vocabulary made by merging pairs, a text's pieces are those that merging
+the best pair first would give. That can be told from neighbours alone: two
+pieces may follow each other if no merge across their border would have come
+before the merges that made them. The fold keeps to such neighbours, and its
+paths are then the ones that the SentencePiece library gives.
 """
 
 from __future__ import annotations
@@ -25,6 +31,10 @@ class Pieces:
 
     ``keys`` has, for each length, the keys of all beginnings of pieces, and
     the id of the piece that each one is, or -1.
+
+    ``left`` and ``right`` are the two pieces last merged into each piece (-1
+    for a single character), ``made`` tells in which order, and ``pairs`` has
+    the sorted keys of all pairs that can be merged and when they would be.
     """
 
     texts: list[str]
@@ -32,6 +42,10 @@ class Pieces:
     keys: dict[int, tuple[np.ndarray, np.ndarray]]
     bytes: np.ndarray
     unknown: float
+    left: np.ndarray
+    right: np.ndarray
+    made: np.ndarray
+    pairs: tuple[np.ndarray, np.ndarray]
 
 
 @dataclass(frozen=True)
@@ -57,24 +71,65 @@ def load_pieces(path: str | None = None) -> Pieces:
     ids = range(model.get_piece_size())
     texts, scores = [model.id_to_piece(i) for i in ids], np.array([model.get_score(i) for i in ids])
     special = [model.is_byte(i) or model.is_control(i) or model.is_unknown(i) or model.is_unused(i) for i in ids]
-    begins: dict[str, int] = {}
-    for i in ids:
-        if not special[i]:
-            if SPACE in texts[i].lstrip(SPACE):
-                raise ValueError("a piece has a space after other characters")
-            begins |= {texts[i][:n]: begins.get(texts[i][:n], -1) for n in range(1, len(texts[i]))}
-            begins[texts[i]] = i
+    own = {texts[i]: i for i in ids if not special[i]}
+    if any(SPACE in t.lstrip(SPACE) for t in own):
+        raise ValueError("a piece has a space after other characters")
+    left, right, made = (np.full(len(texts) + 1, -1) for _ in range(3))
+    pairs = {own[t[:n]] * len(texts) + own[t[n:]]: -scores[i] for t, i in own.items()
+             for n in range(1, len(t)) if t[:n] in own and t[n:] in own}
+    for text, i in own.items():
+        if len(text) > 1:
+            left[i], right[i], made[i] = *_last_merge(text, own, scores), -scores[i]
+    usable = {t: i for t, i in own.items() if len(t) == 1 or left[i] >= 0}
+    begins = {t[:n]: -1 for t in usable for n in range(1, len(t))} | usable
     keys = {}
     for n in range(1, max(map(len, begins)) + 1):
-        own = [t for t in begins if len(t) == n]
-        codes = _codes("".join(own)).reshape(-1, n)
-        key = np.zeros(len(own), np.uint64)
+        group = [t for t in begins if len(t) == n]
+        codes = _codes("".join(group)).reshape(-1, n)
+        key = np.zeros(len(group), np.uint64)
         for k in range(n):
             key = _longer(key, codes[:, k])
         order = np.argsort(key)
-        keys[n] = key[order], np.array([begins[t] for t in own])[order]
+        keys[n] = key[order], np.array([begins[t] for t in group])[order]
     return Pieces(texts, scores, keys, np.array([model.piece_to_id(f"<0x{b:02X}>") for b in range(256)]),
-                  min(scores[~np.array(special)]) - 10)
+                  min(scores[~np.array(special)]) - 10, left, right, made,
+                  (np.array(sorted(pairs)), np.array([pairs[k] for k in sorted(pairs)])))
+
+
+def _last_merge(text: str, own: dict[str, int], scores: np.ndarray) -> tuple[int, int]:
+    """The two pieces that a piece is merged from in the end; -1 if merging ends elsewhere."""
+    parts = list(text)
+    while len(parts) > 2:
+        found = [(-scores[own[a + b]], i) for i, (a, b) in enumerate(zip(parts, parts[1:])) if a + b in own]
+        if not found:
+            return -1, -1
+        i = min(found)[1]
+        parts[i:i + 2] = [parts[i] + parts[i + 1]]
+    return own.get(parts[0], -1), own.get(parts[1], -1)
+
+
+def may_follow(first: np.ndarray, second: np.ndarray, pieces: Pieces) -> np.ndarray:
+    """Whether merging leaves a border between two pieces.
+
+    Compares the pieces that once ended and began at the border. A pair of
+    them is merged if it can be while both are there. Of equally good merges
+    the one further left comes first. Characters without a piece (ids below
+    0) are never merged.
+    """
+    fine, at, x, until = np.ones(len(first), bool), np.arange(len(first)), first, np.full(len(first), np.inf)
+    keys, when = pieces.pairs
+    while len(at := at[on := (x >= 0) & fine[at]]):
+        x, until = x[on], until[on]
+        rows, y, end = np.arange(len(at)), second[at], np.full(len(at), np.inf)
+        while len(rows := rows[on := y >= 0]):
+            y, end = y[on], end[on]
+            key = x[rows] * len(pieces.texts) + y
+            slot = np.minimum(np.searchsorted(keys, key), len(keys) - 1)
+            merged = np.where(keys[slot] == key, np.maximum(when[slot], np.maximum(pieces.made[x[rows]], pieces.made[y])), np.inf)
+            fine[at[rows[(merged < until[rows]) & (merged <= end) & (merged < np.inf)]]] = False
+            y, end = pieces.left[y], pieces.made[y]
+        x, until = pieces.right[x], pieces.made[x]
+    return fine
 
 
 def _codes(text: str) -> np.ndarray:
@@ -133,16 +188,19 @@ def _steps(depth: np.ndarray, end: np.ndarray):
 
 
 def best_paths(found: Edges, pieces: Pieces) -> tuple[np.ndarray, np.ndarray]:
-    """The pieces of the path with the highest sum of scores through each word.
+    """The pieces of the best path through each word.
 
     Returns all words' pieces one after the other and how many each word has.
-    Of equally good paths the one whose last piece is longer wins.
+    The best path has the highest sum of scores among those whose neighbours
+    may follow each other.
     """
     score = np.where(found.piece >= 0, pieces.scores[np.maximum(found.piece, 0)], pieces.unknown)
     places = found.last[-1] + 1 if len(found.last) else 0
     best, back = np.zeros(places), np.full(places, -1)
     for a, b, heads in _steps(found.depth, found.end):
-        total = best[found.start[a:b]] + score[a:b]
+        before = back[found.start[a:b]]
+        pair = np.stack([np.where(before >= 0, found.piece[before], -1), found.piece[a:b]])
+        total = np.where(may_follow(*pair, pieces), best[found.start[a:b]] + score[a:b], -np.inf)
         top = np.maximum.reduceat(total, heads)
         runs = np.diff(heads, append=b - a)
         rank = np.where(total == np.repeat(top, runs), found.start[a:b], np.iinfo(np.int64).max)

@@ -1,8 +1,8 @@
 """Texts as pieces of a SentencePiece vocabulary, and back.
 
-Each text is cut into the pieces whose scores have the highest sum. Spaces
-become part of the pieces, and characters that no piece covers become one
-piece per byte, so decoding gives back exactly the text that was encoded.
+Each text is cut into the pieces that the SentencePiece library would choose.
+Spaces become part of the pieces, and characters that no piece covers become
+one piece per byte, so decoding gives back exactly the text that was encoded.
 """
 
 from __future__ import annotations

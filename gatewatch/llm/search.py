@@ -35,8 +35,8 @@ def _matrix(rows: pd.Series) -> np.ndarray:
 
 def best_of_block(queries: pd.DataFrame, candidates: pd.DataFrame, k: int) -> pd.DataFrame:
     """Each query's ``k`` best candidates of one block, ties to the smaller id."""
-    candidates = candidates.sort_values("id", kind="stable")
-    ids, weights = candidates["id"].to_numpy(), _matrix(candidates["weights"])
+    candidates = candidates.sort_values("vec_id", kind="stable")
+    ids, weights = candidates["vec_id"].to_numpy(), _matrix(candidates["components"])
     postings = [(np.flatnonzero(column), column[column != 0]) for column in weights.T]
     found = []
     for number, query, row in zip(queries["number"], queries["id"], queries["weights"]):
@@ -77,7 +77,7 @@ def top_k(vectors: DataFrame, queries: Column, k: int = 20, id: str = "vec_id",
     deal_queries = F.pmod(F.xxhash64("number"), F.lit(blocks[1])).alias("queries")
     every = [F.explode(F.sequence(F.lit(0).cast("long"), F.lit(n - 1).cast("long"))) for n in blocks]
     asked = rows.where("asks").select("number", "id", "weights", deal_queries, every[0].alias("block"))
-    held = rows.select("id", "weights", deal, every[1].alias("queries"))
+    held = rows.select(F.col("id").alias("vec_id"), F.col("weights").alias("components"), deal, every[1].alias("queries"))
 
     # One task per meeting: the work is in the scores, not in the bytes that Spark would merge tasks by.
     asked, held = (side.repartition(blocks[0] * blocks[1], "queries", "block") for side in (asked, held))

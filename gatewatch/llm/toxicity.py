@@ -1,10 +1,9 @@
 """Toxic texts, by weak supervision.
 
-Many simple voters each look for one word, one way
-that words begin or one way of writing. A
-generative model of their votes estimates how reliable each one is and which
-ones repeat each other. Its verdicts on the training texts then train a linear
-classifier, which scores every text.
+Many simple voters each look for one word, one way that words begin or one way
+of writing. A generative model of their votes estimates how reliable each one
+is and which ones repeat each other. Its verdicts on the training texts then
+train a linear classifier, which scores every text.
 """
 
 from __future__ import annotations
@@ -21,8 +20,10 @@ from pyspark.sql import functions as F
 WORD = re.compile(r"\w+")
 MARKS = re.compile(r"[^\w\s]{2,}")
 STEMS = (4, 5)
-# Labelled texts of each kind to learn from, voters, and the fewest toxic texts behind a voter.
+# Labelled texts of each kind to learn from and the most code points they may have,
+# voters, and the fewest toxic texts behind a voter.
 SAMPLE = 4000
+LONGEST = 20_000
 VOTERS = 200
 SUPPORT = 3
 
@@ -58,26 +59,29 @@ def find_voters(toxic: pd.Series, clean: pd.Series) -> list[str]:
     return list(sure[lift > 2].sort_index().sort_values(ascending=False, kind="stable").index[:VOTERS])
 
 
-def label_model(votes: np.ndarray, prior: float, rounds: int = 50) -> np.ndarray:
-    """Probability that each text is toxic, given all voters' votes and no labels.
+def label_model(votes: np.ndarray, toxic: np.ndarray, rounds: int = 50) -> np.ndarray:
+    """Probability that each text is toxic, judging by its voters.
 
     ``votes`` has a row per text and a column per voter, 1 where it sees its
     trait. Expectation maximisation estimates how often each voter votes on
-    toxic and on clean texts. Voters that still agree once the verdict is known
-    share their weight, so that a word and its beginning don't count twice.
+    toxic and on clean texts; the labels (``toxic``) only give a first guess,
+    which keeps half the weight. Voters that still agree once the verdict is
+    known share their weight, so that a word and its beginning don't count
+    twice.
     """
-    posterior = np.where(votes.any(axis=1), 0.9, 0.1 * prior)
+    prior = toxic.mean()
+    first = [(x @ votes + 0.05) / (x.sum() + 0.1) for x in (toxic, 1 - toxic)]
+    hit, slip = first
     share = np.ones(votes.shape[1])
     for _ in range(rounds):
-        toxic, clean = posterior.sum(), (1 - posterior).sum()
-        hit = (posterior @ votes + 0.5) / (toxic + 1)
-        slip = np.minimum(((1 - posterior) @ votes + 0.01) / (clean + 1), hit / 2)
-        rest = votes - np.outer(posterior, hit) - np.outer(1 - posterior, slip)
-        spread = np.sqrt((rest ** 2).mean(axis=0)) + 1e-9
-        share = 1 / (np.abs(rest.T @ rest / len(votes) / np.outer(spread, spread)) > 0.5).sum(axis=0).clip(1)
         odds = (np.log(prior / (1 - prior)) + votes @ (share * np.log(hit / slip))
                 + (1 - votes) @ (share * np.log((1 - hit) / (1 - slip))))
         posterior = 1 / (1 + np.exp(-odds.clip(-30, 30)))
+        hit, slip = ((x @ votes + known * n) / (x.sum() + n) for x, known, n in zip(
+            (posterior, 1 - posterior), first, (toxic.sum(), (1 - toxic).sum())))
+        rest = votes - np.outer(posterior, hit) - np.outer(1 - posterior, slip)
+        spread = np.sqrt((rest ** 2).mean(axis=0)) + 1e-9
+        share = 1 / (np.abs(rest.T @ rest / len(votes) / np.outer(spread, spread)) > 0.5).sum(axis=0).clip(1)
     return posterior
 
 
@@ -95,14 +99,18 @@ def linear_classifier(votes: np.ndarray, target: np.ndarray, weight: np.ndarray,
 
 
 def learn_toxicity(labelled: DataFrame, text: str = "text", toxic: str = "toxic", id: str = "doc_id",
-                   sample: int = SAMPLE) -> ToxicityModel:
+                   sample: int = SAMPLE, longest: int = LONGEST) -> ToxicityModel:
     """Train on at most ``sample`` toxic and ``sample`` clean texts, picked by a hash of their id.
 
-    Labels choose the voters and give the share of toxic texts; the classifier
+    Texts of over ``longest`` code points are not used for training, which
+    bounds what the driver holds; they are scored whole like all others.
+
+    Labels choose the voters and start the label model; the classifier
     learns from the label model's verdicts. Rows with a null label are left
     out. Without labelled texts of both kinds every text scores 0.
     """
-    rows = labelled.select(F.col(id).alias("id"), F.col(text).alias("text"), F.col(toxic).alias("toxic"))
+    rows = labelled.select(F.col(id).alias("id"), F.col(text).alias("text"), F.col(toxic).alias("toxic")
+                           ).where(F.char_length("text") <= longest)
     sizes = {r["toxic"]: r["count"] for r in rows.groupBy("toxic").count().collect()}
     if not sizes.get(0) or not sizes.get(1):
         return ToxicityModel({}, -30.0)
@@ -114,7 +122,7 @@ def learn_toxicity(labelled: DataFrame, text: str = "text", toxic: str = "toxic"
     votes = np.zeros((len(texts), len(voters)))
     for i, body in enumerate(texts):
         votes[i, [column[t] for t in traits(body) if t in column]] = 1
-    verdicts = label_model(votes, len(picked[0]) / len(texts))
+    verdicts = label_model(votes, np.repeat([1.0, 0.0], [len(own) for own in picked]))
     base = np.repeat([sizes[k] / len(own) for k, own in zip((1, 0), picked)], [len(own) for own in picked])
     weights, bias = linear_classifier(votes, verdicts, base)
     return ToxicityModel(dict(zip(voters, weights.tolist())), bias)

@@ -81,7 +81,7 @@ def with_next(docs: DataFrame, id: str = "doc_id", text: str = "text", ranges: i
     ranges = ranges or 4 * int(spark.conf.get("spark.sql.shuffle.partitions"))
     cuts = rows.where("id IS NOT NULL").agg(F.percentile_approx(
         "at", [i / ranges for i in range(1, ranges)] or [0.5], 10 * ranges)).first()[0] or []
-    splits = [float("-inf"), *sorted(set(cuts)), float("inf")]
+    splits = [float("-inf"), *sorted(set(cuts) or {0.0}), float("inf")]
     dealt = Bucketizer(splits=splits, inputCol="at", outputCol="range").transform(rows).drop("at")
     firsts = dealt.groupBy("range").agg(F.max("id")).orderBy(F.desc("range")).collect()
     if not firsts:
