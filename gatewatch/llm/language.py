@@ -97,7 +97,7 @@ def learn_languages(docs: DataFrame, text: str = "text", language: str = "lang",
             counts = np.array([[words[lang][w] for lang in languages] for w in part], float)
             total += expected_pieces(part, counts, table.value)
         piece, lang = np.nonzero(total)
-        return pd.DataFrame({"lang": [languages[i] for i in lang], "piece": piece, "n": total[piece, lang]})
+        return pd.DataFrame({"lang": pd.Series([languages[i] for i in lang], dtype=object), "piece": piece, "n": total[piece, lang]})
 
     labelled = docs.select(F.col(language).alias("lang"), F.col(text).alias("text")).where("lang IS NOT NULL")
     sums = (labelled.mapInPandas(count, "lang string, piece int, n double")
@@ -153,7 +153,7 @@ def language_of(text: Column, model: LanguageModel) -> Column:
         scorer = Scorer(model)
         for texts in batches:
             parts = [scorer.score(texts[i:i + 500].tolist()) for i in range(0, len(texts), 500)]
-            yield pd.DataFrame({"lang_pred": [x for langs, _ in parts for x in langs],
+            yield pd.DataFrame({"lang_pred": pd.Series([x for langs, _ in parts for x in langs], dtype=object),
                                 "score": np.concatenate([s for _, s in parts]) if parts else []})
 
     return predict(text)

@@ -113,6 +113,6 @@ def decode_texts(docs: DataFrame, ids: str = "piece_ids", into: str = "decoded",
     @F.pandas_udf("string")
     def run(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
         for rows in batches:
-            yield rows.map(lambda x: decode(x, texts.value), na_action="ignore")
+            yield pd.Series([None if x is None else decode(x, texts.value) for x in rows], dtype=object)
 
     return docs.withColumn(into, run(F.col(ids)))
