@@ -46,7 +46,7 @@ def _parser() -> argparse.ArgumentParser:
     start.add_argument("--checkpoint-root", required=True)
     start.add_argument("--brokers")
     start.add_argument("--log-topics")
-    start.add_argument("--log-topic-pattern", default="gw-logs-.*")
+    start.add_argument("--log-topic-pattern", default=None)
     start.add_argument("--geo-topic", default="siem-ip")
     start.add_argument("--group", default="siem")
     start.add_argument("--lines-path", help="folder of stored raw messages when no brokers")

@@ -21,13 +21,32 @@ JSON_OPTIONS = {
 }
 
 
-def with_corrupt_field(schema: T.StructType) -> T.StructType:
-    return T.StructType([*schema.fields, T.StructField(CORRUPT, T.StringType())])
-
-
 def parse_object(text: Column, schema: T.StructType) -> Column:
-    """Parse ``text`` into ``schema`` plus a corrupt-record field."""
-    return F.from_json(text, with_corrupt_field(schema), JSON_OPTIONS)
+    """Parse ``text`` into ``schema`` plus a corrupt-record field.
+
+    Every field is first read as text and then turned into its own type, so a
+    field of another type is null and doesn't spoil the message.
+    """
+    read = F.from_json(text, _as_text(schema), JSON_OPTIONS)
+    return F.when(read.isNotNull(), F.struct(*_typed(read, schema), read.getField(CORRUPT).alias(CORRUPT)))
+
+
+def _as_text(schema: T.StructType) -> T.StructType:
+    return T.StructType([T.StructField(name, T.StringType()) for name in [*schema.names, CORRUPT]])
+
+
+def _typed(read: Column, schema: T.StructType) -> list[Column]:
+    """The fields of ``schema``, from an object whose fields were read as text."""
+    out = []
+    for field in schema.fields:
+        value = read.getField(field.name)
+        if isinstance(field.dataType, T.StructType):
+            inner = F.from_json(value, _as_text(field.dataType), JSON_OPTIONS)
+            value = F.when(value.startswith("{"), F.struct(*_typed(inner, field.dataType)))
+        elif not isinstance(field.dataType, T.StringType):
+            value = value.try_cast(field.dataType)
+        out.append(value.alias(field.name))
+    return out
 
 
 def is_malformed(text: Column, parsed: Column) -> Column:

@@ -37,3 +37,8 @@ def sliding_window_ends(ms: Column | str, size_ms: int = SLIDE_WINDOW_MS,
         raise ValueError("window size must be a multiple of the slide")
     start = window_start_ms(ms, slide_ms)
     return F.sequence(start + F.lit(slide_ms), start + F.lit(size_ms), F.lit(slide_ms))
+
+
+def to_timestamp(ms: Column) -> Column:
+    """Epoch milliseconds as a timestamp; null outside the years 1 to 9999."""
+    return F.when(ms.between(-62_135_596_800_000, 253_402_300_799_999), F.timestamp_millis(ms))

@@ -7,9 +7,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from gatewatch.functions.status import is_failure
+from gatewatch.operators.components import connected_components
 from gatewatch.operators.credentials import USAGE_CTE, credential_usage
 from gatewatch.operators.logs import VALID_CTE
-from gatewatch.session import checkpoint_dir
+from gatewatch.session import stored
 
 
 def ip_activity_profiles(valid: DataFrame) -> DataFrame:
@@ -39,49 +40,24 @@ def credential_ip_history(valid: DataFrame) -> DataFrame:
         "last_event_ms", F.col("max_window_ips").cast("int").alias("max_window_ips"))
 
 
-def _components(edges: DataFrame, max_rounds: int) -> DataFrame:
-    """Connected components of a bipartite (subject, address) graph.
+def linked_credential_groups(valid: DataFrame) -> DataFrame:
+    """Per subject: its group (smallest subject linked to it through shared
+    addresses) and the numbers of subjects and addresses in that group.
 
-    Min-label propagation with pointer jumping. Each round every address
-    takes the smallest label among its subjects, every subject the smallest
-    label among its addresses, and then the label of its own label (a label
-    is a subject of the same group, so this stays exact and halves long
-    chains). All steps are grouped aggregates or joins with map-side partial
-    steps, so an address or subject with millions of edges never meets one
-    task whole. Lineage is cut with a reliable checkpoint every few rounds.
-    Rounds stop when no label changes.
+    Each address links its subjects to the smallest one among them, which
+    joins them all without listing their pairs. The distinct (subject,
+    address) pairs are stored once, so the logs are read a single time.
     """
-    labels = edges.select("auth_sub").distinct().withColumn("label", F.col("auth_sub"))
-    for round_no in range(max_rounds):
-        ip_label = (edges.join(labels, "auth_sub")
-                    .groupBy("client_ip").agg(F.min("label").alias("ip_label")))
-        spread = (edges.join(ip_label, "client_ip")
-                  .groupBy("auth_sub").agg(F.min("ip_label").alias("label")))
-        jumped = (spread.join(spread.select(F.col("auth_sub").alias("label"),
-                                            F.col("label").alias("_next")), "label", "left")
-                  .select("auth_sub", F.least("label", "_next").alias("label")))
-        if round_no % 3 == 2:
-            jumped = jumped.checkpoint()
-        changed = (jumped.join(labels.withColumnRenamed("label", "old"), "auth_sub")
-                   .where(F.col("label") != F.col("old")).limit(1).count())
-        labels = jumped
-        if not changed:
-            return labels
-    raise RuntimeError(f"labels still changing after {max_rounds} rounds")
-
-
-def linked_credential_groups(valid: DataFrame, max_rounds: int = 200) -> DataFrame:
-    """Per subject: its group (smallest subject linked to it through shared
-    addresses) and the numbers of subjects and addresses in that group."""
-    checkpoint_dir(valid.sparkSession)
-    edges = (valid.where(F.col("auth_sub").isNotNull() & F.col("client_ip").isNotNull())
-             .select("auth_sub", "client_ip").distinct())
-    labels = _components(edges, max_rounds)
-    subjects = labels.groupBy("label").agg(F.count(F.lit(1)).alias("group_subjects"))
-    ips = (edges.join(labels, "auth_sub").select("label", "client_ip").distinct()
-           .groupBy("label").agg(F.count(F.lit(1)).alias("group_ips")))
-    return (labels.join(subjects, "label").join(ips, "label")
-            .select("auth_sub", F.col("label").alias("group_id"), "group_subjects", "group_ips"))
+    edges = stored(valid.where(F.col("auth_sub").isNotNull() & F.col("client_ip").isNotNull())
+                   .select("auth_sub", "client_ip").distinct(), "credential_edges")
+    hubs = stored(edges.groupBy("client_ip").agg(F.min("auth_sub").alias("hub")), "credential_hubs")
+    groups = connected_components(edges.join(hubs, "client_ip"), "auth_sub", "hub")
+    labelled = stored(edges.join(groups, F.col("auth_sub") == F.col("node"), "left").select(
+        "auth_sub", "client_ip", F.coalesce("component", "auth_sub").alias("group_id")), "credential_groups")
+    sizes = labelled.groupBy("group_id").agg(F.count_distinct("auth_sub").alias("group_subjects"),
+                                             F.count_distinct("client_ip").alias("group_ips"))
+    return labelled.select("auth_sub", "group_id").distinct().join(sizes, "group_id").select(
+        "auth_sub", "group_id", "group_subjects", "group_ips")
 
 
 # Reference SQL (DuckDB); ``valid`` is the validated log view.

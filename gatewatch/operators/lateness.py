@@ -80,14 +80,6 @@ def with_block(rows: DataFrame, splits: list[float]) -> DataFrame:
     return bucketizer.transform(with_us).drop("_arrival_us")
 
 
-def arrival_blocks(valid: DataFrame, blocks: int | None = None,
-                   relative_error: float | None = None,
-                   boundary_source: DataFrame | None = None) -> DataFrame:
-    """Add ``_block``, an arrival-time block with about equal row counts."""
-    blocks = blocks or default_blocks(valid)
-    return with_block(valid, block_splits(valid, blocks, relative_error, boundary_source))
-
-
 def with_high_water(valid: DataFrame, blocks: int | None = None,
                     seed: int | None = None,
                     boundary_source: DataFrame | None = None,

@@ -13,6 +13,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from gatewatch.functions.time import to_timestamp
+
 MESSAGE_KEY = ["kafka_partition", "kafka_offset"]
 
 # Columns of a validated log row, in output order.
@@ -41,7 +43,7 @@ def flatten_payload(df: DataFrame) -> DataFrame:
     ``started_at + latency``.
     """
     latency = F.coalesce(F.col("latencies.request"), F.lit(0)).cast("int")
-    event_ms = (F.col("started_at") + latency).cast("bigint")
+    event_ms = F.try_add(F.col("started_at"), latency).cast("bigint")
     return df.select(
         F.col("kafka_partition"), F.col("kafka_offset"), F.col("kafka_ts"),
         F.col("client_ip"), F.col("request_uri_host"), F.col("started_at"),
@@ -54,7 +56,7 @@ def flatten_payload(df: DataFrame) -> DataFrame:
         F.col("consumer.username").alias("consumer_username"),
         latency.alias("latency_ms"),
         event_ms.alias("event_ms"),
-        F.timestamp_millis(event_ms).alias("event_time"),
+        to_timestamp(event_ms).alias("event_time"),
     )
 
 

@@ -187,10 +187,16 @@ def failure_spike_alerts(spark: SparkSession, folder: str) -> DataFrame:
 
 # Whole leaderboard jobs -------------------------------------------------------------
 
+def load_on_time_logs(spark: SparkSession, folder: str) -> DataFrame:
+    return lateness.on_time(load_valid_logs(spark, folder), **lateness_inputs(spark, folder))
+
+
 def top_traffic_event_time(spark: SparkSession, folder: str) -> DataFrame:
     """Event-time leaderboard over on-time messages, geolocated."""
-    on_time = lateness.on_time(load_valid_logs(spark, folder),
-                               **lateness_inputs(spark, folder))
+    return _event_time_board(spark, folder, load_on_time_logs(spark, folder))
+
+
+def _event_time_board(spark: SparkSession, folder: str, on_time: DataFrame) -> DataFrame:
     board = traffic.top_traffic(on_time, EVENT_TOP_N)
     return geo.add_geo(board, load_geo_dimension(spark, folder),
                        no_address=traffic.is_other_row(top_n=EVENT_TOP_N))
@@ -232,7 +238,10 @@ def output_counter(spark: SparkSession, folder: str) -> DataFrame:
 
 def latest_leaderboard(spark: SparkSession, folder: str) -> DataFrame:
     """The newest event-time leaderboard and its size."""
-    return gauges.latest_leaderboard(top_traffic_event_time(spark, folder))
+    on_time = load_on_time_logs(spark, folder)
+    newest = F.broadcast(on_time.agg(F.max("window_ts").alias("window_ts")))  # one row
+    rows = on_time.join(newest, "window_ts", "left_semi")
+    return gauges.latest_leaderboard(_event_time_board(spark, folder, rows))
 
 
 def running_totals(spark: SparkSession, folder: str) -> DataFrame:
@@ -371,12 +380,9 @@ def traffic_by_phase(spark: SparkSession, folder: str) -> DataFrame:
 
 # Whole ingest and geo jobs, as the rows they land -------------------------------------
 
-LOG_TOPIC_PATTERN = "gw-logs-.*"
-
-
 def ingest_gateway_lines(spark: SparkSession, folder: str, topics: str | None = None,
-                         pattern: str | None = LOG_TOPIC_PATTERN) -> DataFrame:
-    """Typed rows landed from the log topics (a topic list, else a topic pattern)."""
+                         pattern: str | None = None) -> DataFrame:
+    """Typed rows landed from the log topics (a topic list, else a topic pattern, else all)."""
     return lines.parse_log_lines(select_topics(_lines(spark, folder), topics, pattern))
 
 

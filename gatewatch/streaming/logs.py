@@ -173,7 +173,11 @@ class ArrivalLeaderboard(Handler):
 
 
 class IngestCounter(Handler):
-    """Messages per arrival window and a running total that survives restarts."""
+    """Messages per arrival window and a running total that survives restarts.
+
+    A message that comes after its window was written counts in the totals of
+    the windows written later, and in a table of stragglers by window.
+    """
     name = "ingest_counter"
 
     def process(self, ctx):
@@ -185,8 +189,10 @@ class IngestCounter(Handler):
         closing = (ctx.tables.read(f"{self.name}_counts", schema, ctx.batch_id + 1)
                    .where(_between("window_ts", ctx.arrival_closed_before, ctx.arrival_closed))
                    .groupBy("window_ts").agg(F.sum("ingested").cast("bigint").alias("ingested")))
-        before = ctx.tables.read(self.name, INGEST_SCHEMA, ctx.batch_id) \
-            .agg(F.sum("ingested")).collect()[0][0] or 0
+        closed = F.col("window_ts") <= F.lit(ctx.arrival_closed_before)
+        ctx.tables.write(f"{self.name}_stragglers", counts.where(closed), ctx.batch_id)
+        before = (ctx.tables.read(f"{self.name}_counts", schema, ctx.batch_id + 1).where(closed)
+                  .agg(F.sum("ingested")).collect()[0][0] or 0)
         running = Window.orderBy("window_ts").rowsBetween(Window.unboundedPreceding, 0)
         out = closing.withColumn("ingested_total",
                                  (F.lit(before) + F.sum("ingested").over(running)).cast("bigint"))
@@ -338,6 +344,7 @@ class GatewayLogStream:
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
         """``foreachBatch`` function for landed log rows (the ``access_logs`` columns)."""
+        batch = self.tables.unseen(batch, logs.MESSAGE_KEY, batch_id)
         self.process_valid(logs.valid_access_logs(batch), batch_id,
                            boundary_source=batch.select("kafka_ts"),
                            copies=logs.valid_copies(batch))
@@ -378,16 +385,6 @@ class GatewayLogStream:
         return handler.output(self.tables)
 
 
-def stream_ready(messages: DataFrame, dedupe_delay: str = "1 hour") -> DataFrame:
-    """Drop redelivered copies of a message across micro-batches.
-
-    Copies of a message carry its original broker time, so state is kept only
-    for ``dedupe_delay`` of arrival time.
-    """
-    return (messages.withWatermark("kafka_ts", dedupe_delay)
-            .dropDuplicatesWithinWatermark(logs.MESSAGE_KEY))
-
-
 # Schemas of the per-batch tables.
 _L, _I, _S, _B, _D = T.LongType(), T.IntegerType(), T.StringType(), T.BooleanType(), T.DoubleType()
 

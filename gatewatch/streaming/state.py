@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 BATCH = "batch_id"
+HOUR = "arrival_hour"
 
 
 class BatchTables:
@@ -41,6 +42,23 @@ class BatchTables:
         df = self.spark.read.schema(full).option("basePath", path).parquet(path)
         return df if before is None else df.where(F.col(BATCH) < before)
 
+    def unseen(self, batch: DataFrame, key: list[str], batch_id: int) -> DataFrame:
+        """One row per message of ``batch`` that no earlier batch has had.
+
+        Copies of a message carry its original broker time, so the keys of all
+        messages are kept by hour of that time, and a batch reads only the
+        hours it has rows of. A message is never dropped for being old.
+        """
+        hour = F.coalesce(F.floor(F.unix_micros("kafka_ts") / 3_600_000_000), F.lit(0)).cast("long")
+        once = batch.dropDuplicates(key).withColumn(HOUR, hour)
+        hours = [r[0] for r in once.select(HOUR).distinct().collect()]
+        schema = T.StructType([*(batch.schema[k] for k in key), T.StructField(HOUR, T.LongType())])
+        seen = self.read("seen", schema, batch_id).where(F.col(HOUR).isin(hours)).drop(BATCH)
+        keys = once.select(*key, HOUR).join(seen, [*key, HOUR], "left_anti")
+        keys.write.mode("overwrite").partitionBy(HOUR).parquet(f"{self.path('seen')}/{BATCH}={batch_id}")
+        new = self.read("seen", schema, batch_id + 1).where(F.col(BATCH) == batch_id).drop(BATCH)
+        return once.join(new, [*key, HOUR], "left_semi").drop(HOUR)
+
     def committed_batches(self, name: str) -> list[int]:
         """Batch ids of ``name`` whose write has committed (``_SUCCESS`` present).
 
@@ -63,10 +81,3 @@ class BatchTables:
 
     def read_batch(self, name: str, schema: T.StructType, batch_id: int) -> DataFrame:
         return self.spark.read.schema(schema).parquet(f"{self.path(name)}/{BATCH}={batch_id}")
-
-    def last_value(self, name: str, column: str, kind: T.DataType,
-                   before: int | None = None):
-        """Greatest ``column`` over earlier batches; None when there is none."""
-        rows = (self.read(name, T.StructType([T.StructField(column, kind)]), before)
-                .agg(F.max(column).alias("v")).collect())
-        return rows[0]["v"] if rows else None

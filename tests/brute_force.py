@@ -31,10 +31,8 @@ def _whole(v):
 
 
 def _obj(v):
-    """A nested object field: dict or null; anything else makes the message malformed."""
-    if v is None or isinstance(v, dict):
-        return v
-    raise ValueError("not an object")
+    """A nested object field; a value of another type counts as missing."""
+    return v if isinstance(v, dict) else None
 
 
 def parse_line(value):
@@ -47,12 +45,9 @@ def parse_line(value):
         return "malformed", None
     if not isinstance(obj, dict):
         return "malformed", None
-    try:
-        entity, request, response = _obj(obj.get("authenticated_entity")), _obj(obj.get("request")), _obj(obj.get("response"))
-        consumer, latencies = _obj(obj.get("consumer")), _obj(obj.get("latencies"))
-        headers = _obj(request.get("headers")) if request else None
-    except ValueError:
-        return "malformed", None
+    entity, request, response = _obj(obj.get("authenticated_entity")), _obj(obj.get("request")), _obj(obj.get("response"))
+    consumer, latencies = _obj(obj.get("consumer")), _obj(obj.get("latencies"))
+    headers = _obj(request.get("headers")) if request else None
     started = _whole(obj.get("started_at"))
     if started is None:
         return "missing_started_at", None

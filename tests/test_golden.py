@@ -202,7 +202,7 @@ def test_linked_groups_follow_a_long_chain(spark):
     rows += [log(500, "lonely-ip", 1000, sub="z-alone")]
     valid = logs.valid_access_logs(logs_frame(spark, rows))
     got = {r.auth_sub: (r.group_id, r.group_subjects, r.group_ips)
-           for r in investigation.linked_credential_groups(valid, max_rounds=12).collect()}
+           for r in investigation.linked_credential_groups(valid).collect()}
     assert got["z-alone"] == ("z-alone", 1, 1)
     assert {v for k, v in got.items() if k != "z-alone"} == {("s000", 41, 40)}
 

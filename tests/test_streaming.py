@@ -28,7 +28,7 @@ def _write_batches(spark, frame, folder, parts, start_index=0):
 
 def _run(spark, folder, schema, pipeline, checkpoint):
     stream = spark.readStream.schema(schema).option("maxFilesPerTrigger", "1").parquet(folder)
-    query = (live.stream_ready(stream).writeStream.foreachBatch(pipeline.process)
+    query = (stream.writeStream.foreachBatch(pipeline.process)
              .option("checkpointLocation", checkpoint).trigger(availableNow=True).start())
     query.awaitTermination()
 
