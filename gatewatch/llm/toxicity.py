@@ -9,6 +9,7 @@ train a linear classifier, which scores every text.
 from __future__ import annotations
 
 import re
+from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -51,9 +52,15 @@ def traits(text: str | None) -> set[str]:
 
 def find_voters(toxic: pd.Series, clean: pd.Series) -> list[str]:
     """Traits that are far more frequent in toxic than in clean texts, strongest first."""
-    seen = [pd.Series([t for x in texts for t in traits(x)], dtype=object).value_counts() for texts in (toxic, clean)]
-    often = seen[0][seen[0] >= SUPPORT]
-    other = seen[1].reindex(often.index).fillna(0)
+    seen: Counter[str] = Counter()
+    for body in toxic:
+        seen.update(traits(body))
+    often = pd.Series({t: n for t, n in seen.items() if n >= SUPPORT}, dtype=float)
+    known = set(often.index)
+    slips: Counter[str] = Counter()
+    for body in clean:
+        slips.update(known & traits(body))
+    other = pd.Series([slips[t] for t in often.index], often.index, dtype=float)
     lift = np.log((often + 0.5) / (len(toxic) + 1)) - np.log((other + 0.5) / (len(clean) + 1))
     sure = lift * np.sqrt(often)
     return list(sure[lift > 2].sort_index().sort_values(ascending=False, kind="stable").index[:VOTERS])
