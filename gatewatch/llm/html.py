@@ -21,6 +21,8 @@ import pandas as pd
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from gatewatch.llm.batches import keep_batches_small
+
 # Elements that stand in a line of text; all others begin a new block.
 INLINE = frozenset("a abbr acronym b bdi bdo big br cite code data del dfn em font i img ins kbd label mark q rp rt "
                    "ruby s samp small span strike strong sub sup time tt u var wbr".split())
@@ -164,6 +166,7 @@ def main_text(html: Column, tree: Node | None = None) -> Column:
     one space. Null and empty pages, and pages without an article, give an
     empty text. ``tree`` is by default trained on ``labelled_blocks``.
     """
+    keep_batches_small()
     tree = tree or grow_tree(*labelled_blocks())
 
     @F.pandas_udf("string")

@@ -17,12 +17,13 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from gatewatch.llm.batches import keep_batches_small
 from gatewatch.llm.lattice import SPACE, Edges, Pieces, all_paths, edges, load_pieces, mirrored
 
 # Runs of letters; longer ones are cut, so that products of probabilities stay above zero.
 LETTERS = re.compile(r"[^\W\d_]{1,32}")
 REMEMBERED = 300_000
-AT_ONCE = 50_000
+AT_ONCE = 20_000
 UNDETERMINED = "und"
 
 
@@ -75,6 +76,7 @@ def learn_languages(docs: DataFrame, text: str = "text", language: str = "lang",
     has at most a row per language and piece of the vocabulary, however many
     texts there are. Rows with a null language are left out.
     """
+    keep_batches_small()
     pieces = load_pieces(model)
     table = docs.sparkSession.sparkContext.broadcast(pieces)
 
@@ -148,6 +150,8 @@ def language_of(text: Column, model: LanguageModel) -> Column:
     A text that is null or has no letter is ``und`` with score 0, and so is
     every text if the model has learned no language.
     """
+    keep_batches_small()
+
     @F.pandas_udf("lang_pred string, score double")
     def predict(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
         scorer = Scorer(model)

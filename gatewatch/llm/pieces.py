@@ -17,11 +17,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from gatewatch.llm.batches import keep_batches_small
 from gatewatch.llm.lattice import SPACE, Pieces, best_paths, edges, load_pieces
 
 # Words remembered by a task, and words in one lattice.
 REMEMBERED = 300_000
-AT_ONCE = 50_000
+AT_ONCE = 20_000
 # Stands for a space mark that was in the text itself; no valid text has this code point.
 LITERAL = "\ud800"
 
@@ -94,6 +95,7 @@ def encode_texts(docs: DataFrame, text: str = "text", into: str = "piece_ids", m
     driver; its pieces go to the tasks as a broadcast of fixed size. Documents
     stay in their partitions: nothing is shuffled.
     """
+    keep_batches_small()
     table = docs.sparkSession.sparkContext.broadcast(load_pieces(model))
     kept = docs.drop(into)
 
@@ -108,6 +110,7 @@ def encode_texts(docs: DataFrame, text: str = "text", into: str = "piece_ids", m
 
 def decode_texts(docs: DataFrame, ids: str = "piece_ids", into: str = "decoded", model: str | None = None) -> DataFrame:
     """Add the text that the piece ids in ``ids`` stand for; null ids give null."""
+    keep_batches_small()
     texts = docs.sparkSession.sparkContext.broadcast(_spellings(load_pieces(model)))
 
     @F.pandas_udf("string")

@@ -55,7 +55,7 @@ def toxic_texts(spark: SparkSession, folder: str) -> DataFrame:
     docs = read_table(spark, folder, "documents").select("doc_id", "text")
     held_out = F.coalesce(_remainder(5) == 0, F.lit(False))
     labels = read_table(spark, folder, "labels").select("doc_id", "toxic").where(~held_out)
-    model = toxicity.learn_toxicity(docs.join(labels, "doc_id"))
+    model = toxicity.learn_toxicity(docs, labels)
     return docs.select("doc_id", held_out.alias("held_out"), toxicity.toxicity(F.col("text"), model).alias("score")
                        ).withColumn("predicted", (F.col("score") >= 0.5).cast("int"))
 

@@ -19,6 +19,7 @@ import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from gatewatch.llm.batches import keep_batches_small
 from gatewatch.operators.components import connected_components
 from gatewatch.session import stored
 
@@ -47,6 +48,8 @@ def simhash(text: Column, words: int = 3) -> Column:
     are ``words`` consecutive words, or all of them if there are fewer. A null
     text counts as an empty one, and a text without words has fingerprint 0.
     """
+    keep_batches_small()
+
     @F.pandas_udf("long")
     def prints(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
         for texts in batches:

@@ -24,6 +24,7 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from gatewatch.llm.batches import keep_batches_small
 from gatewatch.session import stored
 
 BASE = 0x9E3779B97F4A7C15 | 5
@@ -171,6 +172,7 @@ def remove_repeated_passages(docs: DataFrame, size: int = 400, id: str = "doc_id
     joined), ``n_bytes`` before, ``n_removed`` and ``n_spans`` (unbroken runs
     removed). A null text counts as empty. ``size`` must be even.
     """
+    keep_batches_small()
     docs = docs.select(F.col(id).alias("id"), F.col(text).alias("text"),
                        F.unhex(F.md5(F.concat_ws("\n", F.col(id).cast("string"), F.col(text)))).alias("doc"))
     spans = stored(repeated_windows(docs.select("doc", "text"), size).groupBy("doc")

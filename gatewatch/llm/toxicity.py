@@ -18,6 +18,8 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from gatewatch.llm.batches import keep_batches_small
+
 WORD = re.compile(r"\w+")
 MARKS = re.compile(r"[^\w\s]{2,}")
 STEMS = (4, 5)
@@ -105,24 +107,29 @@ def linear_classifier(votes: np.ndarray, target: np.ndarray, weight: np.ndarray,
     return w[:-1], float(w[-1])
 
 
-def learn_toxicity(labelled: DataFrame, text: str = "text", toxic: str = "toxic", id: str = "doc_id",
+def learn_toxicity(docs: DataFrame, labels: DataFrame, text: str = "text", toxic: str = "toxic", id: str = "doc_id",
                    sample: int = SAMPLE, longest: int = LONGEST) -> ToxicityModel:
     """Train on at most ``sample`` toxic and ``sample`` clean texts, picked by a hash of their id.
 
-    Texts of over ``longest`` code points are not used for training, which
-    bounds what the driver holds; they are scored whole like all others.
+    ``labels`` has an id and a label of 0 or 1 per row; others are left out.
+    Labels choose the voters and start the label model; the classifier learns
+    from the label model's verdicts. Texts of over ``longest`` code points are
+    not used for training, which bounds what the driver holds; they are scored
+    whole like all others. Without labelled texts of both kinds every text
+    scores 0.
 
-    Labels choose the voters and start the label model; the classifier
-    learns from the label model's verdicts. Rows with a null label are left
-    out. Without labelled texts of both kinds every text scores 0.
+    The ids are picked first. They are few, so they go to the documents, which
+    stay where they are.
     """
-    rows = labelled.select(F.col(id).alias("id"), F.col(text).alias("text"), F.col(toxic).alias("toxic")
-                           ).where(F.char_length("text") <= longest)
-    sizes = {r["toxic"]: r["count"] for r in rows.groupBy("toxic").count().collect()}
-    if not sizes.get(0) or not sizes.get(1):
+    marks = labels.select(F.col(id).alias("id"), F.col(toxic).alias("toxic")).where("id IS NOT NULL")
+    sizes = {r["toxic"]: r["count"] for r in marks.groupBy("toxic").count().collect()}
+    chosen = [marks.where(F.col("toxic") == k).orderBy(F.xxhash64("id"), "id").limit(sample) for k in (1, 0)]
+    texts = docs.select(F.col(id).alias("id"), F.col(text).alias("text")).where(F.char_length("text") <= longest)
+    found = texts.join(F.broadcast(chosen[0].union(chosen[1])), "id").toPandas().sort_values(
+        ["id", "toxic", "text"], ignore_index=True)
+    picked = [found["text"][found["toxic"] == k] for k in (1, 0)]
+    if not all(map(len, picked)):
         return ToxicityModel({}, -30.0)
-    picked = [rows.where(F.col("toxic") == k).orderBy(F.xxhash64("id"), "id").limit(sample).toPandas()["text"]
-              for k in (1, 0)]
     voters = find_voters(*picked)
     column = {v: i for i, v in enumerate(voters)}
     texts = pd.concat(picked, ignore_index=True)
@@ -137,6 +144,8 @@ def learn_toxicity(labelled: DataFrame, text: str = "text", toxic: str = "toxic"
 
 def toxicity(text: Column, model: ToxicityModel) -> Column:
     """Score of each whole text from 0 to 1; null and empty texts get the base rate's."""
+    keep_batches_small()
+
     @F.pandas_udf("double")
     def score(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
         weights = model.weights

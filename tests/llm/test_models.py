@@ -75,11 +75,11 @@ def test_toxic_texts_are_found_in_held_out_rows(spark):
 
     rows = [(i, text(i), int(i % 5 == 0)) for i in range(600)]
     docs = spark.createDataFrame(rows, "doc_id long, text string, toxic int")
-    model = toxicity.learn_toxicity(docs.where("doc_id < 400"))
+    model = toxicity.learn_toxicity(docs, docs.where("doc_id < 400"))
     scored = docs.union(spark.createDataFrame([(900, None, 0), (901, "", 0)], docs.schema)).withColumn(
         "score", toxicity.toxicity(F.col("text"), model)).where("doc_id >= 400").collect()
     assert all((r.score >= 0.5) == (r.toxic == 1) and 0 <= r.score <= 1 for r in scored)
-    assert toxicity.learn_toxicity(docs.limit(0)).weights == {}
+    assert toxicity.learn_toxicity(docs, docs.limit(0)).weights == {}
 
 
 def test_article_text_is_separated_from_its_surroundings(spark):
