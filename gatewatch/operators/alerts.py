@@ -81,6 +81,32 @@ def failure_spike_alerts(valid: DataFrame, min_failures: int = 2, min_failure_sh
                         min_failure_share, min_prior_successes, max_prior_failure_share)
 
 
+def distributed_failure_alerts(valid: DataFrame, min_failing_ips: int = 3, surge_factor: int = 3,
+                               prior_ms: int = 300_000, size_ms: int = TUMBLE_MS) -> DataFrame:
+    """Hosts where many more addresses fail at once than in the windows before.
+
+    A host window is listed when at least ``min_failing_ips`` addresses fail
+    in it and that is at least ``surge_factor`` times the average of the
+    host's own windows in the ``prior_ms`` before. Addresses are counted from
+    one row per window, host and address, so a busy host is shared between
+    tasks; the look back reads one row per active window of a host.
+    """
+    if prior_ms % size_ms:
+        raise ValueError("the prior period must be a whole number of windows")
+    addresses = (with_window(valid.where(F.col("request_uri_host").isNotNull()), size_ms=size_ms)
+                 .groupBy("window_ts", "request_uri_host", "client_ip")
+                 .agg(F.count(F.lit(1)).alias("n"), F.count_if(is_failure()).alias("failed")))
+    hosts = addresses.groupBy("window_ts", "request_uri_host").agg(
+        F.sum("n").alias("request_count"), F.sum("failed").alias("failure_count"),
+        F.count_if(F.col("client_ip").isNotNull() & (F.col("failed") > 0)).alias("failing_ips"))
+    before = Window.partitionBy("request_uri_host").orderBy("window_ts").rangeBetween(-prior_ms, -size_ms)
+    return (hosts.withColumn("prior_windows", F.count(F.lit(1)).over(before))
+            .withColumn("prior_failing_ips", F.sum("failing_ips").over(before))
+            .where((F.col("prior_windows") >= 1) & (F.col("failing_ips") >= min_failing_ips)
+                   & (F.col("failing_ips") * F.col("prior_windows")
+                      >= F.lit(surge_factor) * F.col("prior_failing_ips"))))
+
+
 # Reference SQL (DuckDB); ``valid`` is the validated log view.
 _ADDRESS_WINDOWS_CTE = """
 aw AS (
@@ -115,3 +141,18 @@ FROM h
 WHERE failure_count >= 2 AND failure_count >= 0.5 * request_count
   AND prior_success_count >= 3 AND prior_failure_count <= 0.2 * prior_request_count
 """
+
+DISTRIBUTED_FAILURE_ALERTS_SQL = f"""
+WITH {VALID_CTE},
+hosts AS (
+  SELECT event_ms - (((event_ms % 15000) + 15000) % 15000) + 14999 AS window_ts, request_uri_host,
+         count(*) AS request_count, count(*) FILTER (WHERE http_status >= 400) AS failure_count,
+         count(DISTINCT client_ip) FILTER (WHERE http_status >= 400) AS failing_ips
+  FROM valid WHERE request_uri_host IS NOT NULL GROUP BY ALL)
+SELECT h.window_ts, h.request_uri_host, h.request_count, h.failure_count, h.failing_ips,
+       count(*) AS prior_windows, CAST(sum(p.failing_ips) AS BIGINT) AS prior_failing_ips
+FROM hosts h JOIN hosts p ON p.request_uri_host = h.request_uri_host
+ AND p.window_ts BETWEEN h.window_ts - 300000 AND h.window_ts - 15000
+GROUP BY ALL
+HAVING h.failing_ips >= 3 AND h.failing_ips * count(*) >= 3 * sum(p.failing_ips)
+"""

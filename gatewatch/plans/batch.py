@@ -12,9 +12,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gatewatch.operators import (alerts, approx, breakdowns, credentials, export, gauges, geo,
-                                 investigation, lateness, lines, logs,
-                                 segments, traffic)
+from gatewatch.operators import (alerts, approx, breakdowns, credentials, export, findings, gauges,
+                                 geo, investigation, lateness, lines, logs, losses, segments,
+                                 traffic)
+from gatewatch.session import stored
 from gatewatch.sources.tables import (ACCESS_LOGS, GATEWAY_LINES, GEO_FEED, GEO_PROVIDER,
                                       SEGMENT_RULES, read_table)
 from gatewatch.streaming.sources import select_topics
@@ -111,12 +112,17 @@ def credential_usage(spark: SparkSession, folder: str) -> DataFrame:
 
 def top_shared_credentials(spark: SparkSession, folder: str) -> DataFrame:
     """Top 50 credentials used from several addresses per sliding window."""
-    return credentials.top_shared_credentials(credential_usage(spark, folder), CREDENTIAL_TOP_N)
+    return credentials.leading_credentials(load_valid_logs(spark, folder), CREDENTIAL_TOP_N)
 
 
 def shared_credentials(spark: SparkSession, folder: str) -> DataFrame:
     """Top shared credentials as one row per address, with zero reset rows."""
-    return credentials.shared_credentials(credential_usage(spark, folder), CREDENTIAL_TOP_N)
+    return credentials.credential_addresses(_stored_leaders(load_valid_logs(spark, folder)))
+
+
+def _stored_leaders(valid: DataFrame) -> DataFrame:
+    """The leading credentials, written once because several steps read them."""
+    return stored(credentials.leading_credentials(valid, CREDENTIAL_TOP_N), "credential_board")
 
 
 # Geolocation -----------------------------------------------------------------
@@ -185,6 +191,32 @@ def failure_spike_alerts(spark: SparkSession, folder: str) -> DataFrame:
     return alerts.failure_spike_alerts(load_valid_logs(spark, folder))
 
 
+def distributed_failure_alerts(spark: SparkSession, folder: str) -> DataFrame:
+    """Hosts where unusually many addresses fail at once."""
+    return alerts.distributed_failure_alerts(load_valid_logs(spark, folder))
+
+
+def credential_country_switches(spark: SparkSession, folder: str) -> DataFrame:
+    """Credentials that move between countries within five minutes."""
+    return findings.credential_country_switches(load_valid_logs(spark, folder),
+                                                load_geo_dimension(spark, folder))
+
+
+def lost_message_report(spark: SparkSession, folder: str) -> DataFrame:
+    """Per partition: offsets that never landed, and redeliveries."""
+    return losses.lost_message_report(read_table(spark, folder, ACCESS_LOGS))
+
+
+def address_findings(spark: SparkSession, folder: str) -> DataFrame:
+    """Addresses that any detector found, with the reasons, the period and the location."""
+    valid = stored(load_valid_logs(spark, folder), "valid_logs")  # every detector reads them
+    return findings.address_findings(
+        traffic.top_traffic(lateness.on_time(valid), EVENT_TOP_N).where(F.col("rank") <= EVENT_TOP_N),
+        traffic.top_errors(valid, ERROR_TOP_N).where(F.col("rank") <= ERROR_TOP_N),
+        _stored_leaders(valid), alerts.failure_spike_alerts(valid), alerts.error_rate_alerts(valid),
+        load_geo_dimension(spark, folder))
+
+
 # Whole leaderboard jobs -------------------------------------------------------------
 
 def load_on_time_logs(spark: SparkSession, folder: str) -> DataFrame:
@@ -220,8 +252,8 @@ def top_error_sources(spark: SparkSession, folder: str) -> DataFrame:
 
 def shared_credential_alerts(spark: SparkSession, folder: str) -> DataFrame:
     """Shared-credential rows (live and reset) with geo columns."""
-    rows = credentials.shared_credentials(credential_usage(spark, folder), CREDENTIAL_TOP_N)
-    return geo.add_geo(rows, load_geo_dimension(spark, folder))
+    return credentials.credential_addresses(_stored_leaders(load_valid_logs(spark, folder)),
+                                            load_geo_dimension(spark, folder))
 
 
 # Gauges and exports -------------------------------------------------------------------
@@ -292,6 +324,28 @@ FROM ({credentials.SHARED_CREDENTIALS_SQL}) r {_GEO_JOIN}
 """
 
 
+ADDRESS_FINDINGS_SQL = f"""
+WITH {geo.GEO_CTES},
+found AS (
+  SELECT 'traffic' AS detector, client_ip, window_ts, NULL AS subject
+  FROM ({TOP_TRAFFIC_EVENT_TIME_SQL}) WHERE rank <= 10
+  UNION ALL SELECT 'error', client_ip, window_ts, NULL FROM ({TOP_ERROR_SOURCES_SQL}) WHERE rank <= 15
+  UNION ALL SELECT 'credential', client_ip, window_ts, auth_sub
+  FROM ({credentials.SHARED_CREDENTIALS_SQL}) WHERE NOT is_reset
+  UNION ALL SELECT 'spike', client_ip, window_ts, NULL FROM ({alerts.FAILURE_SPIKE_ALERTS_SQL})
+  UNION ALL SELECT 'rate', client_ip, window_ts, NULL FROM ({alerts.ERROR_RATE_ALERTS_SQL})),
+counts AS (
+  SELECT client_ip, CAST(count(DISTINCT detector) AS INTEGER) AS detectors,
+         {", ".join(f"count(DISTINCT window_ts) FILTER (WHERE detector = '{d}') AS {c}"
+                    for d, c in findings.DETECTORS.items())},
+         count(DISTINCT subject) AS shared_subjects,
+         min(window_ts) AS first_window_ts, max(window_ts) AS last_window_ts
+  FROM found WHERE client_ip IS NOT NULL GROUP BY client_ip)
+SELECT r.*, {geo.geo_columns_sql()}
+FROM counts r {_GEO_JOIN}
+"""
+
+
 def _over_board(body: str) -> str:
     """Reference SQL over the event-time leaderboard view ``board``."""
     return f"WITH board AS ({TOP_TRAFFIC_EVENT_TIME_SQL})\n{body}"
