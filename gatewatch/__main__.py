@@ -28,7 +28,8 @@ BATCH_QUERIES = (
     "geo_backfill_changelog", "geo_owner_changes", "segment_labels", "ingest_counter",
     "output_counter", "latest_leaderboard", "running_totals", "gauge_samples",
     "publish_results_json", "approx_distinct_ips_per_window", "approx_credential_spread",
-    "approx_top_talkers", "arrival_delay_quantiles",
+    "approx_top_talkers", "arrival_delay_quantiles", "address_findings",
+    "distributed_failure_alerts", "credential_country_switches", "lost_message_report",
 )
 
 
