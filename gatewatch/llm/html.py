@@ -11,7 +11,7 @@ from __future__ import annotations
 import csv
 import io
 import re
-from collections.abc import Iterator
+from collections.abc import Iterator, Set
 from dataclasses import dataclass, field
 from html.parser import HTMLParser
 from importlib.resources import files
@@ -31,6 +31,16 @@ VOID = frozenset("area base br col embed hr img input link meta param source tra
 # Elements whose text is never shown as text of the page.
 HIDDEN = frozenset("button datalist head iframe math noscript object option script select style svg template "
                    "textarea title".split())
+# Elements that may stand in a page's head.
+IN_HEAD = frozenset("base link meta noscript script style template title".split())
+# Elements that may be begun while a paragraph is open; all others end it.
+IN_PARAGRAPH = INLINE | HIDDEN | {"area", "audio", "canvas", "embed", "map", "param", "source", "track", "video"}
+# End tags that may be left out: which open elements end when one begins, and what they never reach out of.
+ENDS = {"li": ({"li"}, {"ul", "ol", "menu"}), "dt": ({"dt", "dd"}, {"dl"}), "td": ({"td", "th"}, {"tr"}),
+        "tr": ({"tr"}, set()), "tbody": ({"thead", "tbody", "tfoot"}, set())}
+ENDS |= {"dd": ENDS["dt"], "th": ENDS["td"], "thead": ENDS["tbody"], "tfoot": ENDS["tbody"]}
+# Elements that no omitted end tag reaches out of.
+CLOSED = frozenset("caption html object table template".split())
 # Elements that hold what surrounds an article.
 AROUND = frozenset("aside dialog footer form header menu nav".split())
 # Words in an element's class, id or role that say the same.
@@ -61,9 +71,13 @@ class _Reader(HTMLParser):
         self.blocks = [Block(False, False)]
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
+        if tag == "body" or tag not in IN_HEAD and self._in_head():
+            self._end({"head"})
+        if tag not in IN_PARAGRAPH:
+            self._end({"p"}, {"td", "th", "button"})
+        if tag in ENDS:
+            self._end(*ENDS[tag])
         if tag not in INLINE:
-            if tag == "p" and self.open:
-                self._close_paragraph()
             self._new_block()
         elif tag == "br":
             self.blocks[-1].parts.append(" ")
@@ -73,12 +87,16 @@ class _Reader(HTMLParser):
             if tag not in INLINE:
                 self._new_block()
 
-    def _close_paragraph(self) -> None:
-        """A new paragraph ends an open one, with all that was left open in it."""
+    def _in_head(self) -> bool:
+        return bool(self.open) and self.open[-1][0] == "head"
+
+    def _end(self, tags: set[str], within: Set[str] = frozenset()) -> None:
+        """End open elements whose end tag was left out, with all that is open in them."""
         for i in range(len(self.open) - 1, -1, -1):
-            if self.open[i][0] == "p":
+            if self.open[i][0] in tags:
                 del self.open[i:]
-            elif self.open[i][0] not in INLINE:
+                return
+            if self.open[i][0] in within or self.open[i][0] in CLOSED:
                 return
 
     def handle_endtag(self, tag: str) -> None:
@@ -95,6 +113,9 @@ class _Reader(HTMLParser):
         self.blocks.append(Block(around, article))
 
     def handle_data(self, data: str) -> None:
+        if self._in_head() and data.strip():
+            self._end({"head"})
+            self._new_block()
         tags = {tag for tag, _ in self.open}
         if not tags & HIDDEN:
             self.blocks[-1].parts.append(data)

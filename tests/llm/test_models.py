@@ -96,6 +96,26 @@ def test_article_text_is_separated_from_its_surroundings(spark):
     assert got[2] == got[3] == got[5] == ""
 
 
+def texts_of(page):
+    """The article text of a page, block by block."""
+    texts, rows = html.read_blocks(page)
+    return [t for t, keep in zip(texts, html.is_article(html.grow_tree(*html.labelled_blocks()), rows)) if keep]
+
+
+def test_omitted_end_tags_are_implied():
+    # Made-up pages without the end tags that HTML lets authors omit.
+    story = "This is a long enough sentence of the story " * 5
+    want = [story.strip()]
+    assert texts_of(f"<html><head><title>T</title><body><article><p>{story}</article>") == want
+    assert texts_of(f"<head><meta charset=utf-8><title>T</title><article><p>{story}</article>") == want
+    assert texts_of(f"<head><title>T</title>{story}") == want
+    assert texts_of(f"<head><noscript><img src=x>no</noscript><title>T</title></head><article><p>{story}</article>") == want
+    assert texts_of(f"<article><p class=ad>Buy <b>this<div>{story}</div></article>") == want
+    assert texts_of(f"<article><ul><li class=ad>Buy this<li>{story}</ul></article>") == want
+    assert texts_of(f"<article><table><tr class=ad><td>Buy<td>this<tr><td><p>{story}</table></article>") == want
+    assert texts_of(f"<article><dl><dt class=ad>Buy this<dd>{story}</dl></article>") == want
+
+
 def test_top_k_equals_all_scores(spark, monkeypatch):
     monkeypatch.setattr(search, "CANDIDATES", 40)
     monkeypatch.setattr(search, "QUERIES", 5)
