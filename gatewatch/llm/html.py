@@ -4,6 +4,10 @@ A page is read as a flat list of text blocks. A decision tree tells article
 text from everything around it by a block's words and links, those of its
 neighbours, and the kind of element it lies in. It is trained on a small
 table of labelled blocks.
+
+The name of an element can mislead: a form or an element of the class
+"header-fixed" may hold the whole page. So a name is weighed by how much of
+the page's text lies outside all elements that bear it.
 """
 
 from __future__ import annotations
@@ -11,6 +15,7 @@ from __future__ import annotations
 import csv
 import io
 import re
+from collections import Counter
 from collections.abc import Iterator, Set
 from dataclasses import dataclass, field
 from html.parser import HTMLParser
@@ -42,21 +47,45 @@ ENDS |= {"dd": ENDS["dt"], "th": ENDS["td"], "thead": ENDS["tbody"], "tfoot": EN
 # Elements that no omitted end tag reaches out of.
 CLOSED = frozenset("caption html object table template".split())
 # Elements that hold what surrounds an article.
-AROUND = frozenset("aside dialog footer form header menu nav".split())
-# Words in an element's class, id or role that say the same.
+AROUND = frozenset("aside dialog footer header menu nav".split())
+# Words in an element's class, id or role that say the same if there is text elsewhere.
 HINTS = re.compile(
-    r"(?:^|[\s_-])(?:ads?|adverts?|advertisements?|alert|banner|breadcrumbs?|comments?|consent|contentinfo|cookies?|"
+    r"(?!(?:has|no|with|without)[_-])(?:.*[_-])?"
+    r"(?:ads?|adverts?|advertisements?|alert|banner|breadcrumbs?|comments?|consent|contentinfo|cookies?|"
     r"disclaimer|discussion|footer|gdpr|header|masthead|menu|modal|nav|navbar|navigation|newsletter|notices?|popup|"
     r"promos?|promoted|recommended|related|replies|respond|search|share|sharing|sidebar|signup|social|sponsor|"
-    r"sponsored|subscribe|toolbar|widget)(?:$|[\s_-])", re.IGNORECASE)
+    r"sponsored|subscribe|toolbar|(?P<vague>widget))(?:$|[_-])", re.IGNORECASE)
 FEATURES = ("words", "links", "words_before", "links_before", "words_after", "links_after", "around", "article")
+# A name is believed if more than this share of the page's text lies outside all elements that bear it.
+MOSTLY = 0.5
+# One that ends in a telling word also is if so many words outside might be an article.
+ENOUGH = 20
+
+
+@dataclass(frozen=True)
+class Mark:
+    """An element that by its names may hold what surrounds an article.
+
+    ``above`` is the place of the next such element around it, and ``within``
+    has the names of both and of all further ones. ``plain`` is set if a name
+    ends in a telling word ("site-comments", not "comments-open"), ``vague`` if
+    neither it nor one of the others is plain or sure, and ``sure`` if one of
+    them is an element of ``AROUND``.
+    """
+
+    above: int
+    names: frozenset[str]
+    within: frozenset[str]
+    plain: bool
+    vague: bool
+    sure: bool
 
 
 @dataclass
 class Block:
     """One block: its text, how many of its words are links, and where it lies."""
 
-    around: bool
+    mark: int
     article: bool
     parts: list[str] = field(default_factory=list)
     linked: int = 0
@@ -67,8 +96,9 @@ class _Reader(HTMLParser):
 
     def __init__(self) -> None:
         super().__init__(convert_charrefs=True)
-        self.open: list[tuple[str, bool]] = []
-        self.blocks = [Block(False, False)]
+        self.open: list[tuple[str, int]] = []
+        self.marks = [Mark(0, frozenset(), frozenset(), False, True, False)]
+        self.blocks = [Block(0, False)]
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         if tag == "body" or tag not in IN_HEAD and self._in_head():
@@ -82,11 +112,25 @@ class _Reader(HTMLParser):
         elif tag == "br":
             self.blocks[-1].parts.append(" ")
         if tag not in VOID:
-            own = tag in AROUND or any(k in ("class", "id", "role") and v and HINTS.search(v) for k, v in attrs)
-            self.open.append((tag, own and tag not in ("html", "body")))
+            self.open.append((tag, self._mark(tag, attrs)))
             if tag not in INLINE:
                 self._new_block()
 
+    def _mark(self, tag: str, attrs: list[tuple[str, str | None]]) -> int:
+        """The place of the innermost mark in an element that begins now."""
+        above = self.open[-1][1] if self.open else 0
+        found = [m for k, v in attrs if k in ("class", "id", "role") and v for m in map(HINTS.match, v.split()) if m]
+        names, plain = {m.string for m in found}, any(m.end() == len(m.string) and not m["vague"] for m in found)
+        if tag == "form":
+            names.add(tag)
+        if tag in ("html", "body") or not names and tag not in AROUND:
+            return above
+        outer = self.marks[above]
+        sure = outer.sure or tag in AROUND
+        self.marks.append(Mark(above, frozenset(names), outer.within | names, plain,
+                               outer.vague and not plain and not sure, sure))
+        return len(self.marks) - 1
+
     def _in_head(self) -> bool:
         return bool(self.open) and self.open[-1][0] == "head"
 
@@ -108,9 +152,8 @@ class _Reader(HTMLParser):
             self._new_block()
 
     def _new_block(self) -> None:
-        around = any(own for _, own in self.open)
         article = any(tag in ("article", "main") for tag, _ in self.open)
-        self.blocks.append(Block(around, article))
+        self.blocks.append(Block(self.open[-1][1] if self.open else 0, article))
 
     def handle_data(self, data: str) -> None:
         if self._in_head() and data.strip():
@@ -123,6 +166,35 @@ class _Reader(HTMLParser):
                 self.blocks[-1].linked += len(data.split())
 
 
+def believed(marks: list[Mark], words: np.ndarray, articles: np.ndarray) -> np.ndarray:
+    """Whether each mark, or one around it, does hold what surrounds an article.
+
+    ``words`` has the unlinked words that lie in each mark and in none within
+    it, and ``articles`` how many of its blocks lie in an article element. If
+    there is such an element, names apart from it are believed. Of the others,
+    plain ones are judged first, and the rest by what is left then.
+    """
+    words, articles = words.tolist(), articles.tolist()
+    holds = list(articles)
+    for i in range(len(marks) - 1, 0, -1):
+        holds[marks[i].above] += holds[i]
+    known = any(n for mark, n in zip(marks, articles) if mark.vague)
+    around = [mark.sure or i > 0 and known and not n for i, (mark, n) in enumerate(zip(marks, holds))]
+    maybe = [sum(n for mark, n in zip(marks, words) if mark.vague)]
+    for plain in (True, False):
+        named: Counter = Counter()
+        for mark, n, out in zip(marks, words, around):
+            if not out:
+                named.update(dict.fromkeys(mark.within, n))
+        total = sum(n for n, out in zip(words, around) if not out)
+        for i, mark in enumerate(marks[1:], 1):
+            if plain:
+                maybe.append(maybe[mark.above] + (0 if marks[mark.above].vague else words[mark.above]))
+            around[i] = around[i] or around[mark.above] or mark.plain == plain and (
+                max(named[n] for n in mark.names) < (1 - MOSTLY) * total or plain and maybe[i] >= ENOUGH)
+    return np.array(around)
+
+
 def read_blocks(page: str | None) -> tuple[list[str], np.ndarray]:
     """The texts of a page's blocks in order, and a row of ``FEATURES`` for each."""
     reader = _Reader()
@@ -131,10 +203,13 @@ def read_blocks(page: str | None) -> tuple[list[str], np.ndarray]:
     found = [(text, b) for b in reader.blocks if (text := " ".join("".join(b.parts).split()))]
     sizes = np.array([len(text.split()) for text, _ in found], float)
     links = np.array([min(b.linked, n) / n for (_, b), n in zip(found, sizes)])
+    marks = np.array([b.mark for _, b in found], int)
+    around = believed(reader.marks, np.bincount(marks, sizes * (1 - links), len(reader.marks)),
+                      np.bincount(marks, [b.article for _, b in found], len(reader.marks)))
     shifted = [np.concatenate([[0], x, [0]]) for x in (sizes, links)]
     return [text for text, _ in found], np.column_stack([
         sizes, links, shifted[0][:-2], shifted[1][:-2], shifted[0][2:], shifted[1][2:],
-        [b.around for _, b in found], [b.article for _, b in found]]).reshape(-1, len(FEATURES))
+        around[marks], [b.article for _, b in found]]).reshape(-1, len(FEATURES))
 
 
 @dataclass(frozen=True)

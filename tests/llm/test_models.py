@@ -10,6 +10,7 @@ import sentencepiece
 from pyspark.sql import functions as F
 
 from gatewatch.llm import html, language, lattice, pieces, search, toxicity
+from tests.llm.made_up_pages import PageMaker
 
 # Invented texts with characters that are easy to lose.
 TEXTS = ["", " ", "  two  blanks ", "Plain words, twice. Plain words!", "日本語 😀\t\r\n\n", "a▁b ▁", "x" * 3000, "\x00 nul",
@@ -116,6 +117,27 @@ def test_omitted_end_tags_are_implied():
     assert texts_of(f"<article><dl><dt class=ad>Buy this<dd>{story}</dl></article>") == want
 
 
+def test_misleading_names_around_an_article_are_not_believed():
+    # Made-up pages. The text is long, but its wrapper bears a name of things that surround articles.
+    story, other = "This is a long enough sentence of the story " * 5, "Something else that is not part of it " * 3
+    for start in ("<form id=aspnetForm><div>", "<div class='main has-sidebar'>", "<div class='content with-header'>",
+                  "<div class='page header-fixed'>", "<section id=search>", "<form><div class=comments-open>"):
+        page = (f"<body>{start}<div class=header>My site</div><p>{story}</p><p>{story}</p><div class=sidebar><p>{other}</p></div>"
+                f"<div id=comments><p>{other * 9}</p></div></div></form></section><footer><p>{other}</footer>")
+        assert texts_of(page) == [story.strip()] * 2, start
+    widgets = "".join(f"<div class=text-widget><p>{story}</p></div>" for _ in range(3))
+    assert texts_of(f"{widgets}<div class=sidebar><div class=widget><p>{other}</p></div></div>") == [story.strip()] * 3
+    assert texts_of(f"<article><p>{story}</p><form><p>{other}</p></form></article>") == [story.strip()]
+
+
+def test_made_up_pages_are_read_right():
+    maker, kept, missed, wrong = PageMaker(99), 0, 0, 0
+    for _ in range(200):
+        found = set(texts_of(maker.page()))
+        kept, missed, wrong = kept + len(found & maker.kept), missed + len(maker.kept - found), wrong + len(found - maker.kept)
+    assert missed + wrong < 0.01 * kept
+
+
 def test_top_k_equals_all_scores(spark, monkeypatch):
     monkeypatch.setattr(search, "CANDIDATES", 40)
     monkeypatch.setattr(search, "QUERIES", 5)
