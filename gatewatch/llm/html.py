@@ -38,6 +38,8 @@ HIDDEN = frozenset("button datalist head iframe math noscript object option scri
                    "textarea title".split())
 # Elements that may stand in a page's head.
 IN_HEAD = frozenset("base link meta noscript script style template title".split())
+# How much an element is made for running text and its headings; others have 0.
+PARAGRAPHS = dict.fromkeys("blockquote dd dt figcaption h1 h2 h3 h4 h5 h6 p pre".split(), 2) | {"li": 1}
 # Elements that may be begun while a paragraph is open; all others end it.
 IN_PARAGRAPH = INLINE | HIDDEN | {"area", "audio", "canvas", "embed", "map", "param", "source", "track", "video"}
 # End tags that may be left out: which open elements end when one begins, and what they never reach out of.
@@ -55,11 +57,12 @@ HINTS = re.compile(
     r"disclaimer|discussion|footer|gdpr|header|masthead|menu|modal|nav|navbar|navigation|newsletter|notices?|popup|"
     r"promos?|promoted|recommended|related|replies|respond|search|share|sharing|sidebar|signup|social|sponsor|"
     r"sponsored|subscribe|toolbar|(?P<vague>widget))(?:$|[_-])", re.IGNORECASE)
-FEATURES = ("words", "links", "words_before", "links_before", "words_after", "links_after", "around", "article")
+FEATURES = ("words", "links", "words_before", "links_before", "words_after", "links_after", "around", "article",
+            "paragraph")
 # A name is believed if more than this share of the page's text lies outside all elements that bear it.
 MOSTLY = 0.5
 # One that ends in a telling word also is if so many words outside might be an article.
-ENOUGH = 20
+ENOUGH = 15
 
 
 @dataclass(frozen=True)
@@ -87,6 +90,7 @@ class Block:
 
     mark: int
     article: bool
+    paragraph: int
     parts: list[str] = field(default_factory=list)
     linked: int = 0
 
@@ -98,7 +102,7 @@ class _Reader(HTMLParser):
         super().__init__(convert_charrefs=True)
         self.open: list[tuple[str, int]] = []
         self.marks = [Mark(0, frozenset(), frozenset(), False, True, False)]
-        self.blocks = [Block(0, False)]
+        self.blocks = [Block(0, False, 0)]
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         if tag == "body" or tag not in IN_HEAD and self._in_head():
@@ -153,7 +157,8 @@ class _Reader(HTMLParser):
 
     def _new_block(self) -> None:
         article = any(tag in ("article", "main") for tag, _ in self.open)
-        self.blocks.append(Block(self.open[-1][1] if self.open else 0, article))
+        nearest = next((tag for tag, _ in reversed(self.open) if tag not in INLINE), "")
+        self.blocks.append(Block(self.open[-1][1] if self.open else 0, article, PARAGRAPHS.get(nearest, 0)))
 
     def handle_data(self, data: str) -> None:
         if self._in_head() and data.strip():
@@ -209,7 +214,8 @@ def read_blocks(page: str | None) -> tuple[list[str], np.ndarray]:
     shifted = [np.concatenate([[0], x, [0]]) for x in (sizes, links)]
     return [text for text, _ in found], np.column_stack([
         sizes, links, shifted[0][:-2], shifted[1][:-2], shifted[0][2:], shifted[1][2:],
-        around[marks], [b.article for _, b in found]]).reshape(-1, len(FEATURES))
+        around[marks], [b.article for _, b in found],
+        [b.paragraph for _, b in found]]).reshape(-1, len(FEATURES))
 
 
 @dataclass(frozen=True)
@@ -223,7 +229,7 @@ class Node:
     above: Node | None = None
 
 
-def grow_tree(rows: np.ndarray, labels: np.ndarray, depth: int = 5, least: int = 2) -> Node:
+def grow_tree(rows: np.ndarray, labels: np.ndarray, depth: int = 8, least: int = 4) -> Node:
     """Train a decision tree by the splits that lower Gini impurity most."""
     share = float(labels.mean())
     best = (share * (1 - share) * len(rows) - 1e-9, -1, 0.0)

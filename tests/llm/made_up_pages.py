@@ -43,11 +43,18 @@ class PageMaker:
         return "<ul>" + "".join(f"<li>{self.text(1, 8, 1)}</li>" for _ in range(self.rng.integers(2, 9))) + "</ul>"
 
     def article(self) -> str:
-        parts = [f"<h1>{self.text(1, 14, keep=True)}</h1>"]
-        for _ in range(self.one_of(1, 1, 2, 4, 8)):
+        parts, tag = [f"<h1>{self.text(1, 14, self.one_of(0, 0, 1), keep=True)}</h1>"], self.one_of("p", "div")
+        for i in range(self.one_of(1, 1, 2, 4, 8)):
             if self.chance(0.2):
-                parts.append(f"<h2>{self.text(1, 8, keep=True)}</h2>")
-            parts.append(f"<p>{self.text(20, 150, self.one_of(0, 0, 0.1, 0.3), keep=True)}</p>")
+                parts.append(f"<h2>{self.text(1, 8, self.one_of(0, 1), keep=True)}</h2>")
+            parts.append(f"<{tag}>{self.text(self.one_of(2, 20) if i else 20, 150, self.one_of(0, 0, 0.1, 0.3), keep=True)}</{tag}>")
+            if self.chance(0.2):
+                items = "".join(f"<li>{self.text(1, 30, keep=True)}</li>" for _ in range(self.rng.integers(2, 6)))
+                parts.append(f"<ul>{items}</ul>")
+            if self.chance(0.2):
+                parts.append(self.links())
+        if self.chance(0.5):
+            parts.append(f"<p>{self.text(2, 12, self.one_of(0, 0, 1), keep=True)}</p>")
         if self.chance(0.1):
             parts = [f"<div class=text-widget>{part}</div>" for part in parts]
         return "".join(parts)
@@ -73,7 +80,8 @@ class PageMaker:
         inner, outer = (self.one_of(*WRAPPERS) if self.chance(0.3) else ("", "") for _ in range(2))
         footer = self.one_of("<footer>{}</footer>", "<div id=footer>{}</div>", "<div>{}</div>").format(
             self.text(2, 12) + self.links())
-        return (f"<body>{outer[0]}{self.before()}{inner[0]}{article}{self.after()}{inner[1]}{footer}{outer[1]}")
+        before, footer = (part if self.chance(0.7) else "" for part in (self.before(), footer))
+        return f"<body>{outer[0]}{before}{inner[0]}{article}{self.after()}{inner[1]}{footer}{outer[1]}"
 
 
 def labelled(seed: int, pages: int) -> dict[tuple[float, ...], int]:
@@ -87,5 +95,5 @@ def labelled(seed: int, pages: int) -> dict[tuple[float, ...], int]:
 
 if __name__ == "__main__":
     print(*FEATURES, "keep", sep=",")
-    for row, keep in labelled(1, 40).items():
+    for row, keep in labelled(1, 80).items():
         print(*(f"{x:g}" for x in row), keep, sep=",")

@@ -130,6 +130,16 @@ def test_misleading_names_around_an_article_are_not_believed():
     assert texts_of(f"<article><p>{story}</p><form><p>{other}</p></form></article>") == [story.strip()]
 
 
+def test_short_paragraphs_are_kept_without_an_article_element():
+    # Made-up pages.
+    page = "<body><div class=menu><a href=/>Home</a></div><div><h1>Title</h1>{}</div><div class=footer>Somebody</div>"
+    long = "This is a long enough sentence of the story " * 5
+    for blocks in (["A short one before a heading.", "Part two", long.strip(), "A short last one."],
+                   ["The only paragraph has few words."], ["One.", "Two words.", "And three words."]):
+        assert texts_of(page.format("".join(f"<p>{b}</p>" for b in blocks))) == ["Title", *blocks]
+    assert texts_of("<p>The only paragraph has few words.") == ["The only paragraph has few words."]
+
+
 def test_made_up_pages_are_read_right():
     maker, kept, missed, wrong = PageMaker(99), 0, 0, 0
     for _ in range(200):
