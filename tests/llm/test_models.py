@@ -140,6 +140,14 @@ def test_short_paragraphs_are_kept_without_an_article_element():
     assert texts_of("<p>The only paragraph has few words.") == ["The only paragraph has few words."]
 
 
+def test_links_and_neighbours_decide_within_an_article():
+    # A made-up page.
+    story = "This is a long enough sentence of the story " * 5
+    links = "".join(f"<li><a href=/{i}>Another story {i}</a></li>" for i in range(5))
+    page = f"<article><h1><a href=/x>Linked title</a></h1><p>{story}</p><ul>{links}</ul><h2><a href=/y>Part two</a></h2><p>{story}</p></article>"
+    assert texts_of(page) == ["Linked title", story.strip(), "Part two", story.strip()]
+
+
 def test_made_up_pages_are_read_right():
     maker, kept, missed, wrong = PageMaker(99), 0, 0, 0
     for _ in range(200):
