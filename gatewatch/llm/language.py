@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from gatewatch.llm.batches import keep_batches_small
 from gatewatch.llm.lattice import SPACE, Edges, Pieces, all_paths, edges, load_pieces, mirrored
 
-# Runs of letters; longer ones are cut, so that products of probabilities stay above zero.
+# Runs of letters; longer ones are cut, so that scaled products of probabilities stay within a float's range.
 LETTERS = re.compile(r"[^\W\d_]{1,32}")
 REMEMBERED = 300_000
 AT_ONCE = 20_000
@@ -118,6 +118,8 @@ class Scorer:
         self.model = model
         self.known: dict[str, int] = {}
         self.logs = np.zeros((0, len(model.languages)))
+        # All ways to cut a word have the same number of characters. A factor for each keeps rare pieces above zero.
+        self.factor = 1 / np.sqrt(model.chances.min(axis=0))
 
     def score(self, texts: list[str | None]) -> tuple[list[str], np.ndarray]:
         """The likeliest language of each text and its probability."""
@@ -129,7 +131,10 @@ class Scorer:
         for i in range(0, len(new), AT_ONCE):
             part = new[i:i + AT_ONCE]
             found = _lattice(part, self.model.pieces)
-            logs = np.log(all_paths(found, self.model.chances[found.piece.clip(-1)])[found.last])
+            length, size = found.end - found.start, found.last - found.first
+            factors = self.factor ** np.arange(size.max() + 1)[:, None]
+            chances = self.model.chances[found.piece.clip(-1)] * factors[length]
+            logs = np.log(all_paths(found, chances)[found.last]) - size[:, None] * np.log(self.factor)
             self.known.update(zip(part, range(len(self.logs), len(self.logs) + len(part))))
             self.logs = np.concatenate([self.logs, logs])
         known, langs, scores = self.known, [], np.zeros(len(texts))

@@ -97,6 +97,16 @@ def test_article_text_is_separated_from_its_surroundings(spark):
     assert got[2] == got[3] == got[5] == ""
 
 
+def test_long_runs_of_rare_pieces_rule_no_language_out():
+    # A made-up model, as if learned from 1e12 pieces: one language knows "the", neither knows Cyrillic letters.
+    table = lattice.load_pieces()
+    chances = np.full((len(table.texts) + 1, 2), 1e-13)
+    chances[table.texts.index("▁the"), 1] = 0.5
+    scorer = language.Scorer(language.LanguageModel(["de", "en"], np.zeros(2), chances, table))
+    langs, scores = scorer.score(["the " + "жщ" * 40, "the"])
+    assert langs == ["en", "en"] and np.isfinite(scorer.logs).all() and scores == pytest.approx([1, 1])
+
+
 def texts_of(page):
     """The article text of a page, block by block."""
     texts, rows = html.read_blocks(page)
