@@ -5,8 +5,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gatewatch.llm import (html, language, lines, mixing, pieces, search, simhash, substrings,
-                           toxicity, winnowing)
+from gatewatch.llm import (clusters, html, infill, language, lines, mixing, pieces, quantised, search, simhash,
+                           substrings, toxicity, winnowing)
 from gatewatch.sources.tables import read_table
 
 
@@ -76,3 +76,21 @@ def main_texts(spark: SparkSession, folder: str) -> DataFrame:
     pages = read_table(spark, folder, "pages").select("page_id", "url", "html")
     return pages.select("page_id", "url", html.main_text(F.col("html")).alias("text")).withColumn(
         "n_chars", F.char_length("text").cast("long"))
+
+
+def texts_to_fill_in(spark: SparkSession, folder: str) -> DataFrame:
+    """Every text cut in three at lines, with its middle moved to the end."""
+    moved = infill.fill_in_middle(read_table(spark, folder, "documents").select("doc_id", "text"), seed=7)
+    restored = infill.restore(F.col("text"), F.col("infill.form"))
+    return moved.select("doc_id", "infill.*", F.sha2("text", 256).alias("output_sha256"),
+                        F.sha2(restored, 256).alias("restored_sha256"))
+
+
+def vector_clusters(spark: SparkSession, folder: str) -> DataFrame:
+    """The cluster of every vector, after ten rounds with eight centroids."""
+    return clusters.cluster(read_table(spark, folder, "embeddings"), clusters=8, rounds=10, size=64, scale=1024, seed=3)
+
+
+def near_duplicate_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """Vectors of one label that links of cosine 0.93 or more connect."""
+    return quantised.near_duplicates(read_table(spark, folder, "embeddings"), cosine=0.93)
