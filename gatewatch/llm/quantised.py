@@ -159,14 +159,15 @@ def _placed(classes: DataFrame, cosine: float) -> tuple[DataFrame, Quantiser]:
     radius = np.sqrt(2 - 2 * cosine)
 
     def place(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for rows in batches:
-            for rows in (rows[i:i + 1000] for i in range(0, len(rows), 1000)):
+        for batch in batches:
+            for start in range(0, len(batch), 1000):
+                rows = batch[start:start + 1000]
                 units = _units(rows["vector"], width)
                 home, near = quantiser.near_lists(units, radius)
                 codes, lost = quantiser.encode(units, home)
                 yield rows.drop(columns="vector").assign(
                     list=home, codes=[c.tobytes() for c in codes], lost=lost, unit=[u.tobytes() for u in units],
-                    searched=[np.flatnonzero(row) for row in near])
+                    searched=[np.flatnonzero(row).tolist() for row in near])
 
     kept = classes.select("class", "label", "size", "copies", "vector")
     label = kept.schema["label"].dataType.simpleString()

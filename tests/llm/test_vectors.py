@@ -59,6 +59,13 @@ def test_links_survive_small_blocks(spark, monkeypatch):
     assert Counter(map(tuple, got.collect())) == plain_links(rows, 0.9)
 
 
+def test_every_vector_of_a_large_batch_is_compared(spark):
+    vectors = np.random.default_rng(2).normal(size=(2500, 24))
+    rows = [(i + 5000 * far, [float(x) for x in v * (1 + far)], 1, None, None) for i, v in enumerate(vectors) for far in (0, 1)]
+    got = quantised.near_duplicates(spark.createDataFrame(rows, SCHEMA).coalesce(1), cosine=0.999).collect()
+    assert sorted(map(tuple, got)) == sorted((r[0], 1, r[0] % 5000, r[0] < 5000) for r in rows)
+
+
 def test_no_vectors_have_no_links(spark):
     empty = spark.createDataFrame([], SCHEMA)
     assert quantised.near_duplicates(empty).count() == 0
