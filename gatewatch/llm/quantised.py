@@ -148,10 +148,10 @@ def _comparable(vector: Column) -> Column:
     return F.coalesce(fine & F.exists(vector, lambda x: x != 0), F.lit(False))
 
 
-def _placed(classes: DataFrame, cosine: float) -> tuple[DataFrame, Quantiser]:
+def _placed(classes: DataFrame, cosine: float, lists: int | None) -> tuple[DataFrame, Quantiser]:
     """Fit a quantiser and give each vector its list, codes and the lists to search."""
     count, width = classes.agg(F.count("*"), F.max(F.size("vector"))).first()
-    lists = min(MOST_LISTS, int(count ** 0.5) + 1)
+    lists = lists or min(MOST_LISTS, count // BLOCK + 1)
     step = max(1, count // max(SAMPLE * lists, 8 * CODES))
     sample = classes.where(F.pmod("key", F.lit(step)) == 0).select("vector").toPandas()["vector"]
     quantiser = Quantiser.fit(_units(sample, width), lists) if len(sample) else Quantiser(
@@ -176,7 +176,7 @@ def _placed(classes: DataFrame, cosine: float) -> tuple[DataFrame, Quantiser]:
                "searched array<int>"), "placed"), quantiser
 
 
-def linked_vectors(classes: DataFrame, cosine: float) -> DataFrame:
+def linked_vectors(classes: DataFrame, cosine: float, lists: int | None = None) -> DataFrame:
     """Links between different vectors with the same ``label`` and ``size``.
 
     Each list of a label is cut into blocks, and so are the vectors that search
@@ -184,7 +184,7 @@ def linked_vectors(classes: DataFrame, cosine: float) -> DataFrame:
     bounded, also where a third of all vectors are nearly the same, and it
     returns a row per vector, not one per link.
     """
-    placed, quantiser = _placed(classes, cosine)
+    placed, quantiser = _placed(classes, cosine, lists)
     cell = ["label", "size", "list"]
     searching = placed.select("class", "unit", "label", "size", F.explode("searched").alias("list"))
     blocks = lambda rows, name: rows.groupBy(cell).agg(F.ceil(F.count("*") / BLOCK).alias(name), F.count("*").alias(f"n_{name}"))
@@ -209,7 +209,7 @@ def linked_vectors(classes: DataFrame, cosine: float) -> DataFrame:
 
 
 def near_duplicates(vectors: DataFrame, cosine: float = 0.93, id: str = "vec_id", vector: str = "embedding",
-                    label: str = "label") -> DataFrame:
+                    label: str = "label", lists: int | None = None) -> DataFrame:
     """One row per vector: id, ``n_links``, ``component_id`` and ``kept``.
 
     Vectors of one label and the same number of components are linked when
@@ -220,7 +220,10 @@ def near_duplicates(vectors: DataFrame, cosine: float = 0.93, id: str = "vec_id"
     or zero ones and those with null or non-finite components have no links.
     Repeated rows are vectors of their own, linked to each other.
 
-    Equal vectors are compared once and then counted.
+    Equal vectors are compared once and then counted. The number of coarse
+    ``lists`` changes the speed, not the result; by default there is one for
+    every ``BLOCK`` vectors, up to ``MOST_LISTS``. More of them pay off where
+    vectors lie in tight clusters.
     """
     body, group = F.col(vector), F.col(label)
     able = _comparable(body) & group.isNotNull()
@@ -230,7 +233,7 @@ def near_duplicates(vectors: DataFrame, cosine: float = 0.93, id: str = "vec_id"
                      .groupBy("key", "key2").agg(F.min("id").alias("first"), F.count("*").alias("copies"),
                                                  F.first("label").alias("label"), F.first("vector").alias("vector"))
                      .withColumn("class", F.monotonically_increasing_id()).withColumn("size", F.size("vector")), "classes")
-    found = stored(linked_vectors(classes, cosine), "found")
+    found = stored(linked_vectors(classes, cosine, lists), "found")
     groups = connected_components(found, "class", "root")
     labelled = stored(classes.select("key", "key2", "first", "copies", "class")
                       .join(found.groupBy("class").agg(F.sum("links").alias("links")), "class", "left")

@@ -42,10 +42,10 @@ def plain_links(rows: list[tuple], cosine: float) -> Counter:
     return Counter((r[0], len(near[i]), best[i], r[0] == best[i]) for i, r in enumerate(rows))
 
 
-@pytest.mark.parametrize("size,cosine", [(64, 0.93), (6, 0.8)])
-def test_near_duplicate_vectors_equal_all_comparisons(spark, size, cosine):
+@pytest.mark.parametrize("size,cosine,lists", [(64, 0.93, None), (6, 0.8, 12)])
+def test_near_duplicate_vectors_equal_all_comparisons(spark, size, cosine, lists):
     rows = made_up_vectors(size)
-    got = quantised.near_duplicates(spark.createDataFrame(rows, SCHEMA).repartition(3), cosine=cosine)
+    got = quantised.near_duplicates(spark.createDataFrame(rows, SCHEMA).repartition(3), cosine=cosine, lists=lists)
     want = plain_links(rows, cosine)
     assert len({c for _, n, c, _ in want if n}) > 2
     assert Counter(map(tuple, got.collect())) == want
@@ -53,9 +53,8 @@ def test_near_duplicate_vectors_equal_all_comparisons(spark, size, cosine):
 
 def test_links_survive_small_blocks(spark, monkeypatch):
     monkeypatch.setattr(quantised, "BLOCK", 16)
-    monkeypatch.setattr(quantised, "PAIRS", 10)
     rows = made_up_vectors(16)
-    got = quantised.near_duplicates(spark.createDataFrame(rows, SCHEMA), cosine=0.9)
+    got = quantised.near_duplicates(spark.createDataFrame(rows, SCHEMA), cosine=0.9, lists=3)
     assert Counter(map(tuple, got.collect())) == plain_links(rows, 0.9)
 
 
