@@ -8,7 +8,7 @@ single-quoted text) is malformed.
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -21,14 +21,22 @@ JSON_OPTIONS = {
 }
 
 
-def parse_object(text: Column, schema: T.StructType) -> Column:
-    """Parse ``text`` into ``schema`` plus a corrupt-record field.
+def parsed_once(rows: DataFrame, text: str, schema: T.StructType, into: str) -> DataFrame:
+    """Add ``into``: the column ``text`` parsed into ``schema`` plus a corrupt-record field.
 
-    Every field is first read as text and then turned into its own type, so a
-    field of another type is null and doesn't spoil the message.
+    A field of another type than in ``schema`` is null and doesn't spoil the
+    message. Messages are read in one go. Only those that this can't read are
+    taken apart level by level, each field as text first.
+
+    As the one element of an exploded array, a message is read once for each
+    row. A plain column would be computed again wherever it is used.
     """
+    whole = F.from_json(text, T.StructType([*schema.fields, T.StructField(CORRUPT, T.StringType())]), JSON_OPTIONS)
     read = F.from_json(text, _as_text(schema), JSON_OPTIONS)
-    return F.when(read.isNotNull(), F.struct(*_typed(read, schema), read.getField(CORRUPT).alias(CORRUPT)))
+    apart = F.when(read.isNotNull(), F.struct(*_typed(read, schema), read.getField(CORRUPT).alias(CORRUPT)))
+    plain = F.col(into).isNotNull() & F.col(into).getField(CORRUPT).isNull()
+    return (rows.select("*", F.explode(F.array(whole)).alias(into))
+            .select(*rows.columns, F.explode(F.array(F.when(plain, F.col(into)).otherwise(apart))).alias(into)))
 
 
 def _as_text(schema: T.StructType) -> T.StructType:
@@ -58,4 +66,6 @@ def is_malformed(text: Column, parsed: Column) -> Column:
 def to_whole_number(text: Column, kind: str = "bigint") -> Column:
     """A number written as a JSON number or as text, truncated toward zero;
     null when unreadable or out of range."""
-    return text.try_cast(T.DecimalType(38, 6)).try_cast(kind)
+    # A decimal rounds what it can't hold, so longer fractions are cut first.
+    short = F.when(F.length(text) < 20, text).otherwise(F.regexp_replace(text, r"(\.\d{18})\d+", "$1"))
+    return short.try_cast(T.DecimalType(38, 18)).try_cast(kind)

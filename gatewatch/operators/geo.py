@@ -3,7 +3,9 @@ enrichment of result rows.
 
 The changelog is keyed by the address inside the answer, never by the
 message key. The dimension keeps, per address, the answer with the greatest
-changelog offset, so re-sent or out-of-order copies change nothing.
+changelog offset, so re-sent or out-of-order copies change nothing. Answers
+that the backfill appended say so, and any published answer wins over them,
+whatever their offsets.
 Enrichment is an exact text match on the address; rows without an answer
 get placeholders instead of nulls so a dashboard can tell "no address",
 "unknown address" and "failed lookup" apart.
@@ -15,7 +17,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from gatewatch.functions.json import is_malformed, parse_object
+from gatewatch.functions.json import is_malformed, parsed_once
 from gatewatch.operators.logs import VALID_CTE
 
 CONNECTION = T.StructType([
@@ -31,10 +33,13 @@ ANSWER = T.StructType([
     T.StructField("region", T.StringType()),
     T.StructField("city", T.StringType()),
     T.StructField("connection", CONNECTION),
+    T.StructField("answered_by", T.StringType()),
 ])
 
 ANSWER_COLUMNS = ["ip", "success", "message", "country", "region", "city", "org", "isp", "domain"]
 DIMENSION_COLUMNS = [*ANSWER_COLUMNS, "feed_offset"]
+# Where an answer comes from: published by the geolocation service, or looked up by the backfill.
+FEED, BACKFILL = "feed", "backfill"
 GEO_COLUMNS = ["geo_success", "geo_country", "geo_region", "geo_city", "geo_org", "geo_isp"]
 
 # Placeholders written instead of an answer.
@@ -47,7 +52,7 @@ REASON_MISSING_IP = "missing_ip"
 
 
 def _parsed(geo_feed: DataFrame) -> DataFrame:
-    return geo_feed.withColumn("_answer", parse_object(F.col("value"), ANSWER))
+    return parsed_once(geo_feed, "value", ANSWER, "_answer")
 
 
 def _usable() -> Column:
@@ -56,12 +61,17 @@ def _usable() -> Column:
 
 def parse_geo_answers(geo_feed: DataFrame) -> DataFrame:
     """Every changelog message that is a JSON object with an ip, as a typed row."""
-    parsed = _parsed(geo_feed)
-    return parsed.where(_usable()).select(
+    return changelog_answers(geo_feed).drop("source")
+
+
+def changelog_answers(changelog: DataFrame) -> DataFrame:
+    """``parse_geo_answers`` with the ``source`` of each answer: 'feed' or 'backfill'."""
+    return _parsed(changelog).where(_usable()).select(
         "feed_offset", "kafka_ts", "msg_key",
         *[F.col(f"_answer.{c}").alias(c) for c in ["ip", "success", "message", "country",
                                                  "region", "city"]],
-        *[F.col(f"_answer.connection.{c}").alias(c) for c in ["org", "isp", "domain"]])
+        *[F.col(f"_answer.connection.{c}").alias(c) for c in ["org", "isp", "domain"]],
+        F.when(F.col("_answer.answered_by") == BACKFILL, BACKFILL).otherwise(FEED).alias("source"))
 
 
 def rejected_geo_answers(geo_feed: DataFrame) -> DataFrame:
@@ -73,10 +83,15 @@ def rejected_geo_answers(geo_feed: DataFrame) -> DataFrame:
 
 
 def latest_answers(answers: DataFrame) -> DataFrame:
-    """The answer with the greatest feed_offset per address (partial max before the shuffle)."""
+    """The answer with the greatest feed_offset per address (partial max before the shuffle).
+
+    With a ``source`` column, backfilled answers only count where nothing was published.
+    """
+    kept = [*DIMENSION_COLUMNS[1:], *(["source"] if "source" in answers.columns else [])]
+    published = [F.coalesce(F.col("source") != BACKFILL, F.lit(True))] if "source" in kept else []
     latest = (answers.groupBy("ip")
-              .agg(F.max_by(F.struct(*DIMENSION_COLUMNS[1:]), "feed_offset").alias("a")))
-    return latest.select("ip", *[F.col(f"a.{c}").alias(c) for c in DIMENSION_COLUMNS[1:]])
+              .agg(F.max_by(F.struct(*kept), F.struct(*published, F.col("feed_offset"))).alias("a")))
+    return latest.select("ip", *[F.col(f"a.{c}").alias(c) for c in kept])
 
 
 def geo_latest(geo_feed: DataFrame) -> DataFrame:
@@ -123,50 +138,43 @@ def geo_enrich(valid: DataFrame, dimension: DataFrame) -> DataFrame:
     return add_geo(valid.select("client_ip").distinct(), dimension)
 
 
-def geo_backfill(valid: DataFrame, dimension: DataFrame, provider: DataFrame) -> DataFrame:
-    """Addresses with no answer in the dimension, resolved against the provider table.
+def resolve_missing(valid: DataFrame, dimension: DataFrame, provider: DataFrame) -> DataFrame:
+    """Log addresses (``ip``) with no answer in the dimension, and the provider's ``answer`` or null."""
+    answer = F.struct("success", "message", "country", "region", "city", "connection").alias("answer")
+    return (valid.where(F.col("client_ip").isNotNull())
+            .select(F.col("client_ip").alias("ip")).distinct()
+            .join(dimension.select("ip"), "ip", "left_anti")
+            .join(provider.select("ip", answer), "ip", "left"))
+
 
-    'stored' rows carry the provider's answer and are the ones to append to
-    the changelog; 'failed' and 'unknown' rows carry placeholders.
+def backfill_outcomes(resolved: DataFrame) -> DataFrame:
+    """What became of each address of ``resolve_missing``.
+
+    'stored' rows carry the provider's answer, which belongs into the
+    changelog; 'failed' and 'unknown' rows carry placeholders.
     """
-    missing = (valid.where(F.col("client_ip").isNotNull())
-               .select(F.col("client_ip").alias("ip")).distinct()
-               .join(dimension.select("ip"), "ip", "left_anti"))
-    prov = provider.select("ip", F.col("success").alias("_p_success"),
-                           F.col("country").alias("_p_country"),
-                           F.col("region").alias("_p_region"), F.col("city").alias("_p_city"),
-                           F.col("connection.org").alias("_p_org"),
-                           F.col("connection.isp").alias("_p_isp"),
-                           F.lit(True).alias("_p_found"))
-    j = missing.join(prov, "ip", "left")
-    found, ok = F.col("_p_found").isNotNull(), F.col("_p_success")
-    outcome = F.when(found & ok, "stored").when(found, "failed").otherwise("unknown")
-
-    def pick(provider_col: str, failed: Column, unknown: Column) -> Column:
-        return (F.when(found & ok, F.col(provider_col)).when(found, failed).otherwise(unknown))
+    found, ok = F.col("answer").isNotNull(), F.col("answer.success")
+
+    def pick(field: str, otherwise: Column) -> Column:
+        return F.when(found & ok, F.col(f"answer.{field}")).otherwise(otherwise)
 
     dash, null = F.lit(UNKNOWN), F.lit(None).cast("string")
-    return j.select(
-        "ip", outcome.alias("outcome"),
-        F.when(found & ok, F.lit(True)).otherwise(F.lit(False)).alias("success"),
-        pick("_p_country", F.lit(FAILED), dash).alias("country"),
-        pick("_p_region", dash, dash).alias("region"),
-        pick("_p_city", null, null).alias("city"),
-        pick("_p_org", dash, dash).alias("org"),
-        pick("_p_isp", dash, dash).alias("isp"))
+    return resolved.select(
+        "ip", F.when(found & ok, "stored").when(found, "failed").otherwise("unknown").alias("outcome"),
+        F.coalesce(found & ok, F.lit(False)).alias("success"),
+        pick("country", F.when(found, F.lit(FAILED)).otherwise(dash)).alias("country"),
+        pick("region", dash).alias("region"), pick("city", null).alias("city"),
+        pick("connection.org", dash).alias("org"), pick("connection.isp", dash).alias("isp"))
 
 
-def stored_answers(backfill: DataFrame) -> DataFrame:
-    """Backfilled answers worth appending to the changelog, keyed by address.
+def backfill_messages(resolved: DataFrame) -> DataFrame:
+    """Successful answers of ``resolve_missing`` as changelog messages, keyed by address.
 
-    ``value`` is the answer as a changelog JSON object (null fields left
-    out), so reading it back gives the stored answer again.
+    ``value`` is the provider's answer as a JSON object (null fields left
+    out) that names the backfill as its source.
     """
-    stored = backfill.where(F.col("outcome") == "stored")
-    payload = F.to_json(F.struct(
-        "ip", "success", "country", "region", "city",
-        F.struct("org", "isp").alias("connection")))
-    return stored.select("ip", F.col("ip").alias("msg_key"), payload.alias("value"))
+    payload = F.to_json(F.struct("ip", "answer.*", F.lit(BACKFILL).alias("answered_by")))
+    return resolved.where("answer.success").select("ip", F.col("ip").alias("msg_key"), payload.alias("value"))
 
 
 def geo_owner_changes(answers: DataFrame) -> DataFrame:
@@ -264,3 +272,12 @@ SELECT * FROM pairs
 WHERE from_offset IS NOT NULL
   AND (from_country IS DISTINCT FROM to_country OR from_isp IS DISTINCT FROM to_isp)
 """
+
+GEO_BACKFILL_REFRESH_SQL = f"""
+WITH {VALID_CTE}, {_ANSWERS_CTE}, {_LATEST_CTE}
+SELECT * EXCLUDE (feed_offset), 'feed' AS source FROM geo
+UNION ALL
+SELECT ip, success, message, country, region, city, connection.org, connection.isp, connection.domain, 'backfill'
+FROM geo_provider
+WHERE success AND ip IN (SELECT client_ip FROM valid) AND ip NOT IN (SELECT ip FROM geo)
+"""

@@ -15,7 +15,8 @@ from pyspark.sql import functions as F
 from gatewatch.operators import (alerts, approx, breakdowns, credentials, export, findings, gauges,
                                  geo, investigation, lateness, lines, logs, losses, segments,
                                  traffic)
-from gatewatch.session import stored
+from gatewatch.plans import backfill, corrections
+from gatewatch.session import new_folder, stored
 from gatewatch.sources.tables import (ACCESS_LOGS, GATEWAY_LINES, GEO_FEED, GEO_PROVIDER,
                                       SEGMENT_RULES, read_table)
 from gatewatch.streaming.sources import select_topics
@@ -148,9 +149,22 @@ def geo_enrich(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def geo_backfill(spark: SparkSession, folder: str) -> DataFrame:
-    """Log addresses missing from the dimension, resolved against the provider table."""
-    return geo.geo_backfill(load_valid_logs(spark, folder), load_geo_dimension(spark, folder),
-                            read_table(spark, folder, GEO_PROVIDER))
+    """Log addresses without a geo answer, looked up in the provider table; what is found
+    goes to a changelog table in the checkpoint folder."""
+    return backfill.append_missing_answers(*_backfill_inputs(spark, folder), new_folder(spark, "geo_changelog"))
+
+
+def _backfill_inputs(spark: SparkSession, folder: str) -> tuple[DataFrame, DataFrame, DataFrame]:
+    return (load_valid_logs(spark, folder), read_table(spark, folder, GEO_FEED),
+            read_table(spark, folder, GEO_PROVIDER))
+
+
+def geo_backfill_refresh(spark: SparkSession, folder: str) -> DataFrame:
+    """The geo answer per address after looking up those that had none, with its source."""
+    logs_in, feed, provider = _backfill_inputs(spark, folder)
+    appended = new_folder(spark, "geo_changelog")
+    backfill.append_missing_answers(logs_in, feed, provider, appended)
+    return backfill.refresh_dimension(feed, appended, new_folder(spark, "geo_dimension"))
 
 
 def geo_owner_changes(spark: SparkSession, folder: str) -> DataFrame:
@@ -179,6 +193,14 @@ def late_share_by_datacenter(spark: SparkSession, folder: str) -> DataFrame:
                                              **lateness_inputs(spark, folder))
 
 
+def late_corrections(spark: SparkSession, folder: str) -> DataFrame:
+    """Traffic keys that the published event-time leaderboard counted too low, after correcting it."""
+    marked = stored(lateness.with_lateness(load_valid_logs(spark, folder), **lateness_inputs(spark, folder)), "marked")
+    board = new_folder(spark, "leaderboard")
+    corrections.publish_windows(_event_time_board(spark, folder, marked.where("NOT is_late")), board)
+    return corrections.correct_leaderboard(marked, load_geo_dimension(spark, folder), board, EVENT_TOP_N)
+
+
 # Alerts ---------------------------------------------------------------------------
 
 def error_rate_alerts(spark: SparkSession, folder: str) -> DataFrame:
@@ -459,4 +481,5 @@ def gauge_samples(spark: SparkSession, folder: str) -> DataFrame:
 
 def geo_backfill_changelog(spark: SparkSession, folder: str) -> DataFrame:
     """Changelog messages the backfill appends: one JSON answer per stored address."""
-    return geo.stored_answers(geo_backfill(spark, folder))
+    valid, feed, provider = _backfill_inputs(spark, folder)
+    return geo.backfill_messages(geo.resolve_missing(valid, geo.geo_latest(feed), provider))

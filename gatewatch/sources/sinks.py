@@ -1,4 +1,4 @@
-"""Sinks: JSON messages to a Kafka topic or to files, and the geo changelog write-back.
+"""Sinks: JSON messages to a Kafka topic or to files.
 
 Messages are keyless unless a key column is given. Kafka writes are
 at-least-once; file writes of a micro-batch overwrite that batch's folder,
@@ -31,15 +31,3 @@ def publish_messages(messages: DataFrame, brokers: str | None = None, topic: str
         messages.select("message").write.mode("overwrite").text(path)
     else:
         raise ValueError("give brokers and a topic, or a path")
-
-
-def changelog_rows(answers: DataFrame, last_offset: int | None) -> DataFrame:
-    """Stored geo answers as changelog rows after ``last_offset``.
-
-    Offsets only need to grow, so they are the last offset plus Spark's
-    increasing row id, computed without gathering the rows in one task.
-    """
-    start = (last_offset or 0) + 1
-    return answers.select(
-        (F.lit(start) + F.monotonically_increasing_id()).alias("feed_offset"),
-        F.current_timestamp().alias("kafka_ts"), "msg_key", "value")

@@ -179,21 +179,6 @@ def test_gauge_samples_follow_the_leaderboard(spark, sf001):
         float(r.request_count) for r in board if r.window_ts == newest)
 
 
-def test_backfill_changelog_round_trip(spark, sf001):
-    from gatewatch.plans import batch
-    from gatewatch.sources.sinks import changelog_rows
-    stored = {r.ip: r for r in batch.geo_backfill(spark, sf001).collect() if r.outcome == "stored"}
-    messages = batch.geo_backfill_changelog(spark, sf001)
-    feed = changelog_rows(messages, 1000)
-    parsed = {r.ip: r for r in geo.parse_geo_answers(feed).collect()}
-    assert set(parsed) == set(stored)
-    for ip, answer in stored.items():
-        got = parsed[ip]
-        assert (got.success, got.country, got.region, got.city, got.org, got.isp) == (
-            answer.success, answer.country, answer.region, answer.city, answer.org, answer.isp)
-        assert got.feed_offset > 1000 and got.msg_key == ip
-
-
 def test_linked_groups_follow_a_long_chain(spark):
     from gatewatch.operators import investigation
     # Made-up chain: subject i shares address i with subject i + 1.
