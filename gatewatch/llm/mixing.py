@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from gatewatch.llm.rows import KEY, row_key, take_rows
 from gatewatch.session import stored
 
 WORD = r"[^\x20\x09-\x0D]+"
@@ -163,8 +164,7 @@ def mix_sizes(docs: DataFrame, weights: tuple[int, ...] = (5, 2, 1), share: floa
 def mix(docs: DataFrame, weights: tuple[int, ...] = (5, 2, 1), share: float = 1.5, most: float = 2.0,
         id: str = "doc_id", text: str = "text", source: str = "source") -> DataFrame:
     """The mixed corpus: each document as often as the mix takes it, columns unchanged."""
-    numbered = _numbered(docs, id, text, source, F.struct(*(F.col(f"`{c}`") for c in docs.columns)).alias("doc"))
-    taken = stored(copies_to_take(numbered.drop("doc"), weights, share, most).where("copies > 0")
-                   .select("row", "copies"), "taken")
-    return (numbered.select("row", "doc").join(taken, "row")
-            .select("doc", F.explode(F.sequence(F.lit(1), F.col("copies").cast("int")))).select("doc.*"))
+    sized = _numbered(docs, id, text, source, *row_key(docs))
+    taken = (copies_to_take(sized, weights, share, most).where("copies > 0")
+             .groupBy(*KEY).agg(F.sum("copies").alias("copies")))  # equal rows are taken together
+    return take_rows(docs, stored(taken, "taken"))

@@ -20,11 +20,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from gatewatch.llm.batches import keep_batches_small
+from gatewatch.llm.rows import KEY, row_key, take_rows
 from gatewatch.operators.components import connected_components
 from gatewatch.session import stored
 
 SEED = 42
 BLOCK = 1 << 16
+ROWS = 500_000  # for each task that looks for links
 
 
 def fingerprint(text: str | None, words: int) -> int:
@@ -73,7 +75,10 @@ def linked_fingerprints(prints: DataFrame, distance: int = 2) -> DataFrame:
         raise ValueError("distance must be even")
     flips = [sum(1 << b for b in bits) for n in range(distance // 2 + 1) for bits in combinations(range(64), n)]
     signed = [f - (1 << 64) if f >> 63 else f for f in flips]
-    meeting = (prints.select("fingerprint").distinct()
+    once = stored(prints.select("fingerprint").distinct(), "fingerprints")
+    # Each one becomes many rows, so the tasks are made for those.
+    tasks = 1 + once.count() * len(flips) // ROWS
+    meeting = (once.repartition(tasks)
                .select("fingerprint", F.explode(F.array(*map(F.lit, signed))).alias("flip"))
                .select("fingerprint", F.col("fingerprint").bitwiseXOR(F.col("flip")).alias("meets_at")))
     links = (meeting.groupBy("meets_at").agg(F.min("fingerprint").alias("a"), F.max("fingerprint").alias("b"),
@@ -112,13 +117,11 @@ def one_of_each_group(docs: DataFrame, words: int = 3, distance: int = 2,
     The one with the smallest id stays (a null id comes last); of repeated
     rows one stays.
     """
-    numbered = stored(docs.select(F.monotonically_increasing_id().alias("row"),
-                                  simhash(F.col(text), words).alias("fingerprint"),
-                                  F.struct(*(F.col(f"`{c}`") for c in docs.columns)).alias("doc")), "numbered")
-    prints = numbered.select("row", "fingerprint", F.col("doc")[id].alias("id"))
-    best = F.struct(F.col("id").isNull().alias("none"), "id", "row")
+    prints = stored(docs.select(F.col(id).alias("id"), simhash(F.col(text), words).alias("fingerprint"), *row_key(docs)),
+                    "prints")
+    best = F.struct(F.col("id").isNull().alias("none"), "id", *KEY)
     firsts = prints.groupBy("fingerprint").agg(F.min(best).alias("best"))
     kept = (firsts.join(linked_fingerprints(prints, distance), "fingerprint", "left")
             .groupBy(F.coalesce("root", "fingerprint")).agg(F.min("best").alias("best"))
-            .select(F.col("best.row").alias("row")))
-    return numbered.join(stored(kept, "kept"), "row", "left_semi").select("doc.*")
+            .select(*(F.col(f"best.{c}") for c in KEY), F.lit(1).alias("copies")))
+    return take_rows(docs, stored(kept, "kept"))
