@@ -8,11 +8,14 @@ and hands the marked rows to its handlers:
 * event-time windows close when the high-water mark minus the watermark
   delay passes their last millisecond, which is exactly when no further
   message can be on time for them;
-* arrival-time windows close when a message from a later arrival window has
-  been read (every message advances the arrival clock, not only errors).
-
-Each handler writes partial results for the batch, then emits the windows
-that closed in it, reading the partials of all batches so far. ``drain``
+* every Kafka partition has an arrival clock, the broker time it has been read
+  to (every message advances it, not only errors). Arrival-time windows close
+  when the slowest clock is past them. Partitions that are ``idle_ms`` behind
+  the fastest don't hold windows open; what comes from them later corrects the
+  windows it belongs to.
+
+Each handler adds the batch to its counts of the windows that are still open,
+emits those that closed, and leaves the rest to the next batch. ``drain``
 closes every remaining window when the input has ended.
 """
 
@@ -32,6 +35,7 @@ from gatewatch.sources.sinks import kafka_sink_options
 from gatewatch.streaming.state import BATCH, BatchTables
 
 BIG = 2 ** 62
+IDLE_MS = 60_000
 
 
 @dataclass
@@ -115,11 +119,11 @@ class EventLeaderboard(Handler):
         self.top_n, self.publisher = top_n, publisher
 
     def process(self, ctx):
-        counts = traffic.traffic_counts(ctx.marked.where(~F.col("is_late")))
-        ctx.tables.write(f"{self.name}_counts", counts, ctx.batch_id)
-        closing = traffic.merge_counts(
-            ctx.tables.read(f"{self.name}_counts", COUNTS_SCHEMA, ctx.batch_id + 1)
-            .where(_between("window_ts", ctx.event_closed_before, ctx.event_closed)))
+        open_windows = ctx.tables.state(f"{self.name}_counts", COUNTS_SCHEMA, ctx.batch_id).where(
+            F.col("window_ts") > ctx.event_closed_before)
+        counts = traffic.merge_counts(open_windows, traffic.traffic_counts(ctx.marked.where(~F.col("is_late"))))
+        closing = ctx.tables.leave(f"{self.name}_counts", counts, ctx.batch_id).where(
+            _between("window_ts", ctx.event_closed_before, ctx.event_closed))
         board = traffic.rank_with_other(closing, self.top_n)
         if ctx.geo is not None:
             board = geo.add_geo(board, ctx.geo, no_address=traffic.is_other_row(top_n=self.top_n))
@@ -140,7 +144,11 @@ class EventLeaderboard(Handler):
 
 
 class ArrivalLeaderboard(Handler):
-    """Top N traffic keys per arrival window; optionally errors only and rule labels."""
+    """Top N traffic keys per arrival window; optionally errors only and rule labels.
+
+    Messages that come after their window was emitted correct it: the window is
+    emitted again with all its messages, and ``output`` has its newest version.
+    """
 
     def __init__(self, name: str, top_n: int, errors_only: bool = False,
                  rules: list[segments.Rule] | None = None, publisher: Publisher | None = None):
@@ -149,11 +157,13 @@ class ArrivalLeaderboard(Handler):
 
     def process(self, ctx):
         rows = ctx.marked.where(F.col("http_status") >= 400) if self.errors_only else ctx.marked
-        counts = traffic.traffic_counts(rows, traffic.ARRIVAL_CLOCK)
-        ctx.tables.write(f"{self.name}_counts", counts, ctx.batch_id)
-        closing = (ctx.tables.read(f"{self.name}_counts", COUNTS_SCHEMA, ctx.batch_id + 1)
-                   .where(_between("window_ts", ctx.arrival_closed_before, ctx.arrival_closed)))
-        board = traffic.rank_with_other(traffic.merge_counts(closing), self.top_n)
+        open_windows = ctx.tables.state(f"{self.name}_counts", COUNTS_SCHEMA, ctx.batch_id).where(
+            F.col("window_ts") > ctx.arrival_closed_before)
+        counts = ctx.tables.leave(f"{self.name}_counts", traffic.merge_counts(
+            open_windows, traffic.traffic_counts(rows, traffic.ARRIVAL_CLOCK)), ctx.batch_id)
+        closing = traffic.merge_counts(counts.where(F.col("window_ts") <= ctx.arrival_closed), self._emitted(ctx, counts))
+        ctx.tables.write_parts(f"{self.name}_emitted", closing, "window_ts", ctx.batch_id)
+        board = traffic.rank_with_other(closing, self.top_n)
         if self.rules is not None:
             board = segments.apply_segments(board, self.rules)
         if ctx.geo is not None:
@@ -165,11 +175,18 @@ class ArrivalLeaderboard(Handler):
             self.publisher.publish(written, ["window_ts", "rank"], ctx.tables, self.name,
                                    ctx.batch_id)
 
+    def _emitted(self, ctx: BatchContext, counts: DataFrame) -> DataFrame:
+        """Earlier counts of the windows that this batch corrects."""
+        late = counts.where(F.col("window_ts") <= ctx.arrival_closed_before).select("window_ts").distinct().collect()
+        schema = T.StructType([f for f in COUNTS_SCHEMA if f.name != "window_ts"])
+        versions = ctx.tables.read_parts(f"{self.name}_emitted", schema, "window_ts", [r[0] for r in late])
+        return _newest(versions.where(F.col(BATCH) < ctx.batch_id))
+
     def _schema(self):
         return SEGMENTED_BOARD_SCHEMA if self.rules is not None else EVENT_BOARD_SCHEMA
 
     def output(self, tables):
-        return tables.read(self.name, self._schema()).drop(BATCH)
+        return _newest(tables.read(self.name, self._schema())).select(self._schema().names)
 
 
 class IngestCounter(Handler):
@@ -183,16 +200,17 @@ class IngestCounter(Handler):
     def process(self, ctx):
         counts = (traffic.with_window(ctx.marked, traffic.ARRIVAL_CLOCK)
                   .groupBy("window_ts").agg(F.count(F.lit(1)).alias("ingested")))
-        ctx.tables.write(f"{self.name}_counts", counts, ctx.batch_id)
-        schema = T.StructType([T.StructField("window_ts", T.LongType()),
-                               T.StructField("ingested", T.LongType())])
-        closing = (ctx.tables.read(f"{self.name}_counts", schema, ctx.batch_id + 1)
-                   .where(_between("window_ts", ctx.arrival_closed_before, ctx.arrival_closed))
-                   .groupBy("window_ts").agg(F.sum("ingested").cast("bigint").alias("ingested")))
         closed = F.col("window_ts") <= F.lit(ctx.arrival_closed_before)
         ctx.tables.write(f"{self.name}_stragglers", counts.where(closed), ctx.batch_id)
-        before = (ctx.tables.read(f"{self.name}_counts", schema, ctx.batch_id + 1).where(closed)
-                  .agg(F.sum("ingested")).collect()[0][0] or 0)
+        # Windows written earlier are kept as one sum, under a time before all others.
+        schema = T.StructType([T.StructField("window_ts", T.LongType()),
+                               T.StructField("ingested", T.LongType())])
+        so_far = (ctx.tables.state(f"{self.name}_counts", schema, ctx.batch_id).unionByName(counts)
+                  .groupBy(F.when(closed, F.lit(-BIG)).otherwise(F.col("window_ts")).alias("window_ts"))
+                  .agg(F.sum("ingested").cast("bigint").alias("ingested")))
+        so_far = ctx.tables.leave(f"{self.name}_counts", so_far, ctx.batch_id)
+        closing = so_far.where(_between("window_ts", ctx.arrival_closed_before, ctx.arrival_closed))
+        before = so_far.where(F.col("window_ts") == -BIG).agg(F.sum("ingested")).collect()[0][0] or 0
         running = Window.orderBy("window_ts").rowsBetween(Window.unboundedPreceding, 0)
         out = closing.withColumn("ingested_total",
                                  (F.lit(before) + F.sum("ingested").over(running)).cast("bigint"))
@@ -209,11 +227,7 @@ class ErrorRateAlerts(Handler):
         self.min_requests, self.min_failure_rate = min_requests, min_failure_rate
 
     def process(self, ctx):
-        parts = alerts.address_windows(ctx.marked.where(~F.col("is_late")))
-        ctx.tables.write(f"{self.name}_counts", parts, ctx.batch_id)
-        closing = _merge_address_counts(
-            ctx.tables.read(f"{self.name}_counts", ADDRESS_SCHEMA, ctx.batch_id + 1)
-            .where(_between("window_ts", ctx.event_closed_before, ctx.event_closed)))
+        closing = _address_counts(ctx, self.name, ctx.event_closed_before)
         ctx.tables.write(self.name, alerts.rate_alerts(closing, self.min_requests,
                                                        self.min_failure_rate), ctx.batch_id)
 
@@ -230,12 +244,7 @@ class FailureSpikeAlerts(Handler):
         self.prior_ms, self.thresholds = prior_ms, thresholds
 
     def process(self, ctx):
-        parts = alerts.address_windows(ctx.marked.where(~F.col("is_late")))
-        ctx.tables.write(f"{self.name}_counts", parts, ctx.batch_id)
-        span = _merge_address_counts(
-            ctx.tables.read(f"{self.name}_counts", ADDRESS_SCHEMA, ctx.batch_id + 1)
-            .where(_between("window_ts", ctx.event_closed_before - self.prior_ms,
-                            ctx.event_closed)))
+        span = _address_counts(ctx, self.name, ctx.event_closed_before - self.prior_ms)
         history = alerts.with_prior(span, prior_ms=self.prior_ms).where(
             _between("window_ts", ctx.event_closed_before, ctx.event_closed))
         ctx.tables.write(self.name, alerts.spike_alerts(history, **self.thresholds), ctx.batch_id)
@@ -268,17 +277,17 @@ class SharedCredentials(Handler):
                 .where(~F.coalesce(F.col("_end") - 1 <= F.col("high_water_ms") - ctx.delay_ms,
                                    F.lit(False)))
                 .drop("window_ts").withColumnRenamed("_end", "window_ts"))
-        ctx.tables.write(f"{self.name}_parts", credentials.usage_parts(rows, "window_ts"),
-                         ctx.batch_id)
-        closing = (ctx.tables.read(f"{self.name}_parts", CRED_PARTS_SCHEMA, ctx.batch_id + 1)
-                   .where(_between("window_ts", ctx.event_closed_before + 1, ctx.event_closed + 1))
-                   .drop(BATCH))
+        parts = (ctx.tables.state(f"{self.name}_parts", CRED_PARTS_SCHEMA, ctx.batch_id)
+                 .where(F.col("window_ts") > ctx.event_closed_before + 1)
+                 .unionByName(credentials.usage_parts(rows, "window_ts").select(CRED_PARTS_SCHEMA.names)))
+        closing = (ctx.tables.leave(f"{self.name}_parts", parts, ctx.batch_id)
+                   .where(_between("window_ts", ctx.event_closed_before + 1, ctx.event_closed + 1)))
         kept = credentials.top_shared_credentials(credentials.merge_usage(closing), self.top_n)
-        ctx.tables.write(f"{self.name}_kept", kept, ctx.batch_id)
-        earlier = ctx.tables.read(f"{self.name}_kept", KEPT_SCHEMA, ctx.batch_id).drop(BATCH)
-        last = earlier.agg(F.max("window_ts")).collect()[0][0]
-        previous = earlier.where(F.col("window_ts") == F.lit(last)) if last is not None \
-            else earlier.limit(0)
+        kept = ctx.tables.leave(f"{self.name}_kept", kept.select(KEPT_SCHEMA.names), ctx.batch_id)
+        previous = ctx.tables.state(f"{self.name}_last", KEPT_SCHEMA, ctx.batch_id)
+        boards = previous.unionByName(kept)
+        last = boards.agg(F.max("window_ts")).collect()[0][0]
+        ctx.tables.leave(f"{self.name}_last", boards.where(F.col("window_ts") == F.lit(last)), ctx.batch_id)
         resets = credentials.credential_resets(previous.unionByName(kept)).where(
             _between("window_ts", ctx.event_closed_before + 1, ctx.event_closed + 1))
         live = kept.select(
@@ -303,10 +312,20 @@ class SharedCredentials(Handler):
         return tables.read(self.name, CRED_BOARD_SCHEMA).drop(BATCH)
 
 
-def _merge_address_counts(parts: DataFrame) -> DataFrame:
-    return (parts.groupBy("window_ts", "client_ip")
-            .agg(*[F.sum(c).cast("bigint").alias(c)
-                   for c in ["request_count", "failure_count", "success_count"]]))
+def _address_counts(ctx: BatchContext, name: str, after: int) -> DataFrame:
+    """On-time counts per address of the closed windows after ``after``; open ones are kept as state."""
+    parts = (ctx.tables.state(f"{name}_counts", ADDRESS_SCHEMA, ctx.batch_id).where(F.col("window_ts") > after)
+             .unionByName(alerts.address_windows(ctx.marked.where(~F.col("is_late"))).select(ADDRESS_SCHEMA.names)))
+    merged = (parts.groupBy("window_ts", "client_ip")
+              .agg(*[F.sum(c).cast("bigint").alias(c)
+                     for c in ["request_count", "failure_count", "success_count"]]))
+    return ctx.tables.leave(f"{name}_counts", merged, ctx.batch_id).where(_between("window_ts", after, ctx.event_closed))
+
+
+def _newest(versions: DataFrame) -> DataFrame:
+    """Of each window, the rows that the newest batch wrote, without ``batch_id``."""
+    newest = versions.groupBy("window_ts").agg(F.max(BATCH).alias(BATCH))
+    return versions.join(newest, ["window_ts", BATCH], "left_semi").drop(BATCH)
 
 
 class GatewayLogStream:
@@ -319,17 +338,26 @@ class GatewayLogStream:
 
     def __init__(self, spark: SparkSession, state_root: str, handlers: list[Handler],
                  delay_ms: int = lateness.WATERMARK_DELAY_MS,
-                 geo_dimension: Callable[[], DataFrame] | None = None):
+                 geo_dimension: Callable[[], DataFrame] | None = None, idle_ms: int = IDLE_MS):
+        self.idle_ms = idle_ms
         self.spark = spark
         self.tables = BatchTables(spark, state_root)
         self.handlers = handlers
         self.delay_ms = delay_ms
         self.geo_dimension = geo_dimension
 
-    def _marks(self, before: int | None):
-        marks = self.tables.read("marks", MARKS_SCHEMA, before)
-        row = marks.agg(F.max("event_hw"), F.max("arrival_hw")).collect()[0]
-        return row[0], row[1]
+    def _marks(self, before: int) -> tuple[int | None, int | None]:
+        rows = self.tables.state("marks", MARKS_SCHEMA, before).collect()
+        return tuple(rows[0]) if rows else (None, None)
+
+    def _slowest_clock(self, valid: DataFrame, batch_id: int) -> int | None:
+        """Broker time that all partitions have been read to, idle ones aside."""
+        topic = F.col("topic") if "topic" in valid.columns else F.lit(None).cast("string")
+        read = valid.select(topic.alias("topic"), "kafka_partition", epoch_ms("kafka_ts").alias("arrival_ms"))
+        clocks = (self.tables.state("clocks", CLOCKS_SCHEMA, batch_id).unionByName(read)
+                  .groupBy("topic", "kafka_partition").agg(F.max("arrival_ms").alias("arrival_ms")))
+        times = [r[0] for r in self.tables.leave("clocks", clocks, batch_id).select("arrival_ms").collect()]
+        return min((t for t in times if t >= max(times) - self.idle_ms), default=None)
 
     def _run(self, ctx_marked: DataFrame, batch_id: int, event_hw, arrival_hw,
              prior_event, prior_arrival, final: bool) -> None:
@@ -359,11 +387,11 @@ class GatewayLogStream:
             marked = lateness.with_lateness(valid, self.delay_ms, seed=prior_event,
                                             boundary_source=boundary_source,
                                             copies=copies).persist()
-            top = valid.agg(F.max("event_ms"), F.max(epoch_ms("kafka_ts"))).collect()[0]
+            top = valid.agg(F.max("event_ms")).first()[0], self._slowest_clock(valid, batch_id)
             event_hw = max([v for v in (prior_event, top[0]) if v is not None], default=None)
             arrival_hw = max([v for v in (prior_arrival, top[1]) if v is not None], default=None)
             self._run(marked, batch_id, event_hw, arrival_hw, prior_event, prior_arrival, False)
-            self.tables.write("marks", self.spark.createDataFrame(
+            self.tables.leave("marks", self.spark.createDataFrame(
                 [(event_hw, arrival_hw)], MARKS_SCHEMA), batch_id)
             marked.unpersist()
         finally:
@@ -375,8 +403,7 @@ class GatewayLogStream:
         Results go to the batch id after the last processed batch, so running
         ``drain`` twice writes the same rows once.
         """
-        last = self.tables.read("marks", MARKS_SCHEMA).agg(F.max(BATCH)).collect()[0][0]
-        drain_id = (last if last is not None else -1) + 1
+        drain_id = max(self.tables.committed_batches("marks"), default=-1) + 1
         prior_event, prior_arrival = self._marks(drain_id)
         empty = self.spark.createDataFrame([], MARKED_SCHEMA)
         self._run(empty, drain_id, prior_event, prior_arrival, prior_event, prior_arrival, True)
@@ -394,6 +421,7 @@ def _schema(*fields) -> T.StructType:
 
 
 MARKS_SCHEMA = _schema(("event_hw", _L), ("arrival_hw", _L))
+CLOCKS_SCHEMA = _schema(("topic", _S), ("kafka_partition", _I), ("arrival_ms", _L))
 COUNTS_SCHEMA = _schema(("window_ts", _L), ("namespace", _S), ("request_uri_host", _S),
                         ("client_ip", _S), ("success", _S), ("request_count", _L))
 _GEO = [("geo_success", _B), ("geo_country", _S), ("geo_region", _S), ("geo_city", _S),

@@ -4,6 +4,10 @@ A micro-batch writes its results and its share of the job's state into its
 own folder, overwriting it when the batch is replayed after a restart. A
 batch reads state only from earlier batch ids, so a replay sees exactly what
 the first attempt saw. Readers take the union of all batch folders.
+
+What a job still needs from earlier batches is carried on: each batch writes
+the whole state it leaves, and the next one reads only that. So a batch reads
+as much after a year as after an hour.
 """
 
 from __future__ import annotations
@@ -12,6 +16,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from gatewatch.session import path_exists
+
 BATCH = "batch_id"
 HOUR = "arrival_hour"
 
@@ -20,16 +26,11 @@ class BatchTables:
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root.rstrip("/")
+        self._left: dict[str, set[int]] = {}  # batches whose state this object wrote
 
     def path(self, name: str) -> str:
         return f"{self.root}/{name}"
 
-    def _exists(self, path: str) -> bool:
-        jvm = self.spark.sparkContext._jvm
-        jpath = jvm.org.apache.hadoop.fs.Path(path)
-        fs = jpath.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration())
-        return fs.exists(jpath)
-
     def write(self, name: str, df: DataFrame, batch_id: int) -> None:
         df.write.mode("overwrite").parquet(f"{self.path(name)}/{BATCH}={batch_id}")
 
@@ -37,7 +38,7 @@ class BatchTables:
         """Rows of every batch (or every batch before ``before``), with ``batch_id``."""
         full = T.StructType([*schema.fields, T.StructField(BATCH, T.LongType())])
         path = self.path(name)
-        if not self._exists(path):
+        if not path_exists(self.spark, path):
             return self.spark.createDataFrame([], full)
         df = self.spark.read.schema(full).option("basePath", path).parquet(path)
         return df if before is None else df.where(F.col(BATCH) < before)
@@ -52,13 +53,46 @@ class BatchTables:
         hour = F.coalesce(F.floor(F.unix_micros("kafka_ts") / 3_600_000_000), F.lit(0)).cast("long")
         once = batch.dropDuplicates(key).withColumn(HOUR, hour)
         hours = [r[0] for r in once.select(HOUR).distinct().collect()]
-        schema = T.StructType([*(batch.schema[k] for k in key), T.StructField(HOUR, T.LongType())])
-        seen = self.read("seen", schema, batch_id).where(F.col(HOUR).isin(hours)).drop(BATCH)
-        keys = once.select(*key, HOUR).join(seen, [*key, HOUR], "left_anti")
-        keys.write.mode("overwrite").partitionBy(HOUR).parquet(f"{self.path('seen')}/{BATCH}={batch_id}")
-        new = self.read("seen", schema, batch_id + 1).where(F.col(BATCH) == batch_id).drop(BATCH)
+        schema = T.StructType([batch.schema[k] for k in key])
+        seen = self.read_parts("seen", schema, HOUR, hours)
+        keys = once.select(*key, HOUR).join(seen.where(F.col(BATCH) < batch_id), [*key, HOUR], "left_anti")
+        self.write_parts("seen", keys, HOUR, batch_id)
+        new = self.read_parts("seen", schema, HOUR, hours).where(F.col(BATCH) == batch_id).drop(BATCH)
         return once.join(new, [*key, HOUR], "left_semi").drop(HOUR)
 
+    def write_parts(self, name: str, df: DataFrame, part: str, batch_id: int) -> None:
+        """Write a batch's rows into a folder for each value of ``part``."""
+        (df.withColumn(BATCH, F.lit(batch_id).cast("long")).write.mode("overwrite")
+         .option("partitionOverwriteMode", "dynamic").partitionBy(part, BATCH).parquet(self.path(name)))
+
+    def read_parts(self, name: str, schema: T.StructType, part: str, values: list[int]) -> DataFrame:
+        """Rows of the given values of ``part`` alone, with ``part`` and ``batch_id``."""
+        full = T.StructType([*schema.fields, T.StructField(part, T.LongType()), T.StructField(BATCH, T.LongType())])
+        paths = [path for path in (f"{self.path(name)}/{part}={value}" for value in values) if path_exists(self.spark, path)]
+        if not paths:
+            return self.spark.createDataFrame([], full)
+        return self.spark.read.schema(full).option("basePath", self.path(name)).parquet(*paths)
+
+    def state(self, name: str, schema: T.StructType, before: int) -> DataFrame:
+        """What the newest batch before ``before`` left with ``leave``, or no rows."""
+        ids = [i for i in self.committed_batches(name) if i < before]
+        return self.read_batch(name, schema, ids[-1]) if ids else self.spark.createDataFrame([], schema)
+
+    def leave(self, name: str, df: DataFrame, batch_id: int) -> DataFrame:
+        """Write the whole state that a batch leaves to the next one, and return it.
+
+        State of more than one batch ago is removed, as far as this object
+        wrote it: a batch that is run again needs the one before it.
+        """
+        self.write(name, df, batch_id)
+        written = self._left.setdefault(name, set())
+        for old in [i for i in written if i < batch_id - 1]:
+            path = self.spark.sparkContext._jvm.org.apache.hadoop.fs.Path(f"{self.path(name)}/{BATCH}={old}")
+            path.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration()).delete(path, True)
+            written.remove(old)
+        written.add(batch_id)
+        return self.read_batch(name, df.schema, batch_id)
+
     def committed_batches(self, name: str) -> list[int]:
         """Batch ids of ``name`` whose write has committed (``_SUCCESS`` present).
 
@@ -66,7 +100,7 @@ class BatchTables:
         skipped until the commit marker appears.
         """
         path = self.path(name)
-        if not self._exists(path):
+        if not path_exists(self.spark, path):
             return []
         jvm = self.spark.sparkContext._jvm
         jpath = jvm.org.apache.hadoop.fs.Path(path)

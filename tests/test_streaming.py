@@ -10,6 +10,7 @@ import time
 from gatewatch.operators import lateness, logs, traffic
 from gatewatch.plans import batch
 from gatewatch.streaming import logs as live
+from tests.builders import log, logs_frame
 from tests.conftest import rows_of
 
 
@@ -98,3 +99,40 @@ def test_replayed_batches_write_once(spark, sf001):
     usage = credentials.merge_usage(credentials.usage_parts(kept_rows, "window_ts"))
     want = credentials.shared_credentials(usage)
     assert rows_of(pipeline.output(creds).select(*want.columns)) == rows_of(want)
+
+
+def test_partitions_read_at_different_speeds_lose_nothing(spark):
+    """Partition 1 is far behind at first, then idle too long, and catches up at the end."""
+    rows = [log(i, f"ip{i % 3}", 1_000_000 + 4_000 * i, partition=i % 2, status=500 if i % 3 else 200) for i in range(60)]
+    order = [rows[0:40:2], rows[1:9:2], rows[40::2], rows[9:31:2], rows[31::2]]
+    board, errors = live.ArrivalLeaderboard("board", 2), live.ArrivalLeaderboard("errors", 2, errors_only=True)
+    root = tempfile.mkdtemp(prefix="gatewatch-speeds-test-")
+    pipeline = live.GatewayLogStream(spark, root, [board, errors], idle_ms=100_000)
+    windows = []
+    for batch_id, part in enumerate(order):
+        pipeline.process(logs_frame(spark, part), batch_id)
+        windows.append({r.window_ts for r in pipeline.output(board).collect()})
+    # The second partition held its windows open, until it counted as idle.
+    assert len(windows[1]) < len(windows[2])
+    pipeline.process(logs_frame(spark, order[-1]), len(order) - 1)
+    pipeline.drain()
+    valid = logs.valid_access_logs(logs_frame(spark, rows))
+    want = traffic.top_traffic(valid, 2, clock=traffic.ARRIVAL_CLOCK)
+    assert rows_of(pipeline.output(board).select(*want.columns)) == rows_of(want)
+    assert rows_of(pipeline.output(errors).select(*want.columns)) == rows_of(traffic.top_errors(valid, 2))
+
+
+def test_state_stays_level(spark):
+    """A batch reads the state that the one before it left, and older state is gone."""
+    handlers = [live.EventLeaderboard(2), live.ErrorRateAlerts(), live.IngestCounter()]
+    root = tempfile.mkdtemp(prefix="gatewatch-state-test-")
+    pipeline = live.GatewayLogStream(spark, root, handlers)
+    sizes = []
+    for i in range(8):
+        pipeline.process(logs_frame(spark, [log(i, f"ip{i}", 1_000_000 + 20_000 * i, arrival_ms=1_000_000 + 20_000 * i)]), i)
+        sizes.append(pipeline.tables.state("event_board_counts", live.COUNTS_SCHEMA, i + 1).count())
+    assert max(sizes) <= 2
+    for name in ("event_board_counts", "error_rate_alerts_counts", "ingest_counter_counts", "marks", "clocks"):
+        assert pipeline.tables.committed_batches(name) == [6, 7]
+    pipeline.drain()
+    assert pipeline.output(handlers[2]).agg({"ingested": "sum", "ingested_total": "max"}).first() == (8, 8)
