@@ -15,10 +15,10 @@ from __future__ import annotations
 import csv
 import io
 import re
-from collections import Counter
+from collections import Counter, defaultdict
 from collections.abc import Iterator, Set
 from dataclasses import dataclass, field
-from html.parser import HTMLParser
+from html import unescape
 from importlib.resources import files
 
 import numpy as np
@@ -57,6 +57,14 @@ HINTS = re.compile(
     r"disclaimer|discussion|footer|gdpr|header|masthead|menu|modal|nav|navbar|navigation|newsletter|notices?|popup|"
     r"promos?|promoted|recommended|related|replies|respond|search|share|sharing|sidebar|signup|social|sponsor|"
     r"sponsored|subscribe|toolbar|(?P<vague>widget))(?:$|[_-])", re.IGNORECASE)
+# Where markup begins: a start tag, an end tag, a comment or a declaration.
+MARKUP = re.compile(r"<(?:([a-zA-Z][^\t\n\r\f />]*)|/([a-zA-Z][^\t\n\r\f />]*)|!--|[!?/])")
+ATTRIBUTE = re.compile(r"""[\t\n\r\f /]*([^\t\n\r\f />][^\t\n\r\f />=]*)"""
+                       r"""(?:[\t\n\r\f ]*=[\t\n\r\f ]*(?:"([^"]*)"|'([^']*)'|([^\t\n\r\f >]*)))?""")
+COMMENT_END = re.compile(r"--!?>")
+# Elements whose content is text up to their end tag.
+RAW = frozenset("iframe script style textarea title".split())
+LONG_NUMBER = re.compile(r"&#(?:[0-9]{8,}|[xX][0-9a-fA-F]{8,});?")  # no character has such a number
 FEATURES = ("words", "links", "words_before", "links_before", "words_after", "links_after", "around", "article",
             "paragraph")
 # A name is believed if more than this share of the page's text lies outside all elements that bear it.
@@ -95,16 +103,66 @@ class Block:
     linked: int = 0
 
 
-class _Reader(HTMLParser):
-    """Collects a page's blocks. End tags may be missing or out of order."""
+@dataclass(frozen=True)
+class Open:
+    """An element that is open, with what holds for text in it."""
+
+    tag: str
+    mark: int
+    article: bool
+    hidden: bool
+    link: bool
+    paragraph: int
+
+
+class _Reader:
+    """Collects a page's blocks. End tags may be missing or out of order.
+
+    Each tag takes the same time however many elements are open, and each
+    character is looked at a fixed number of times, so malformed pages take no
+    longer than others.
+    """
 
-    def __init__(self) -> None:
-        super().__init__(convert_charrefs=True)
-        self.open: list[tuple[str, int]] = []
+    def __init__(self, page: str) -> None:
+        self.open = [Open("", 0, False, False, False, 0)]
+        self.places: defaultdict[str, list[int]] = defaultdict(list)  # of each tag among the open elements
         self.marks = [Mark(0, frozenset(), frozenset(), False, True, False)]
         self.blocks = [Block(0, False, 0)]
-
-    def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
+        self._read(page)
+
+    def _read(self, page: str) -> None:
+        at, endless = 0, set()
+        while at < len(page):
+            start = MARKUP.search(page, at)
+            self._text(page[at:start.start() if start else len(page)])
+            if not start:
+                return
+            at = start.end()
+            if start[1]:
+                tag, attributes = start[1].lower(), []
+                while found := ATTRIBUTE.match(page, at):
+                    attributes.append((found[1].lower(), unescape(found[2] or found[3] or found[4] or "")))
+                    at = found.end()
+                at = page.find(">", at) + 1
+                if not at:
+                    return  # the page ends within a tag
+                self._start_tag(tag, attributes)
+                if tag in RAW and tag not in endless:
+                    if end := re.compile(f"</{tag}(?=[\\s/>])", re.IGNORECASE).search(page, at):
+                        at = end.start()
+                    elif tag in ("script", "style"):
+                        return
+                    else:
+                        endless.add(tag)
+            elif start[0] == "<!--":
+                end = COMMENT_END.search(page, at - 2)
+                at = end.end() if end else len(page)
+            else:
+                at = page.find(">", at) + 1 or len(page)
+                if start[2]:
+                    self._end_tag(start[2].lower())
+
+    def _start_tag(self, tag: str, attributes: list[tuple[str, str]]) -> None:
         if tag == "body" or tag not in IN_HEAD and self._in_head():
             self._end({"head"})
         if tag not in IN_PARAGRAPH:
@@ -116,14 +174,21 @@ class _Reader(HTMLParser):
         elif tag == "br":
             self.blocks[-1].parts.append(" ")
         if tag not in VOID:
-            self.open.append((tag, self._mark(tag, attrs)))
+            around = self.open[-1]
+            self.places[tag].append(len(self.open))
+            self.open.append(Open(
+                tag, self._mark(tag, attributes), around.article or tag in ("article", "main"),
+                around.hidden or tag in HIDDEN, around.link or tag == "a",
+                around.paragraph if tag in INLINE else PARAGRAPHS.get(tag, 0)))
             if tag not in INLINE:
                 self._new_block()
 
-    def _mark(self, tag: str, attrs: list[tuple[str, str | None]]) -> int:
+    def _mark(self, tag: str, attributes: list[tuple[str, str]]) -> int:
         """The place of the innermost mark in an element that begins now."""
-        above = self.open[-1][1] if self.open else 0
-        found = [m for k, v in attrs if k in ("class", "id", "role") and v for m in map(HINTS.match, v.split()) if m]
+        above = self.open[-1].mark
+        if not attributes and tag != "form" and tag not in AROUND:
+            return above
+        found = [m for k, v in attributes if k in ("class", "id", "role") for m in map(HINTS.match, v.split()) if m]
         names, plain = {m.string for m in found}, any(m.end() == len(m.string) and not m["vague"] for m in found)
         if tag == "form":
             names.add(tag)
@@ -136,38 +201,44 @@ class _Reader(HTMLParser):
         return len(self.marks) - 1
 
     def _in_head(self) -> bool:
-        return bool(self.open) and self.open[-1][0] == "head"
+        return self.open[-1].tag == "head"
+
+    def _innermost(self, tags: Set[str]) -> int:
+        """Place of the innermost open element of these tags, or 0."""
+        return max([self.places[tag][-1] for tag in tags if self.places.get(tag)], default=0)
+
+    def _close(self, place: int) -> None:
+        while len(self.open) > place:
+            self.places[self.open.pop().tag].pop()
 
     def _end(self, tags: set[str], within: Set[str] = frozenset()) -> None:
         """End open elements whose end tag was left out, with all that is open in them."""
-        for i in range(len(self.open) - 1, -1, -1):
-            if self.open[i][0] in tags:
-                del self.open[i:]
-                return
-            if self.open[i][0] in within or self.open[i][0] in CLOSED:
-                return
+        place = self._innermost(tags)
+        if place and place > self._innermost(within | CLOSED):
+            self._close(place)
 
-    def handle_endtag(self, tag: str) -> None:
-        for i in range(len(self.open) - 1, -1, -1):
-            if self.open[i][0] == tag:
-                del self.open[i:]
-                break
+    def _end_tag(self, tag: str) -> None:
+        if place := self._innermost({tag}):
+            self._close(place)
         if tag not in INLINE:
             self._new_block()
 
     def _new_block(self) -> None:
-        article = any(tag in ("article", "main") for tag, _ in self.open)
-        nearest = next((tag for tag, _ in reversed(self.open) if tag not in INLINE), "")
-        self.blocks.append(Block(self.open[-1][1] if self.open else 0, article, PARAGRAPHS.get(nearest, 0)))
-
-    def handle_data(self, data: str) -> None:
+        around = self.open[-1]
+        if not self.blocks[-1].parts:
+            self.blocks.pop()
+        self.blocks.append(Block(around.mark, around.article, around.paragraph))
+
+    def _text(self, data: str) -> None:
+        if not data:
+            return
+        data = unescape(LONG_NUMBER.sub("\ufffd", data))
         if self._in_head() and data.strip():
             self._end({"head"})
             self._new_block()
-        tags = {tag for tag, _ in self.open}
-        if not tags & HIDDEN:
+        if not self.open[-1].hidden:
             self.blocks[-1].parts.append(data)
-            if "a" in tags:
+            if self.open[-1].link:
                 self.blocks[-1].linked += len(data.split())
 
 
@@ -202,9 +273,7 @@ def believed(marks: list[Mark], words: np.ndarray, articles: np.ndarray) -> np.n
 
 def read_blocks(page: str | None) -> tuple[list[str], np.ndarray]:
     """The texts of a page's blocks in order, and a row of ``FEATURES`` for each."""
-    reader = _Reader()
-    reader.feed(page or "")
-    reader.close()
+    reader = _Reader(page or "")
     found = [(text, b) for b in reader.blocks if (text := " ".join("".join(b.parts).split()))]
     sizes = np.array([len(text.split()) for text, _ in found], float)
     links = np.array([min(b.linked, n) / n for (_, b), n in zip(found, sizes)])
