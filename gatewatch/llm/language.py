@@ -18,18 +18,38 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from gatewatch.llm.batches import keep_batches_small
-from gatewatch.llm.lattice import SPACE, Edges, Pieces, all_paths, edges, load_pieces, mirrored
+from gatewatch.llm.lattice import SPACE, Edges, Pieces, all_paths, edges, load_pieces, log_all_paths, mirrored
 
-# Runs of letters; longer ones are cut, so that scaled products of probabilities stay within a float's range.
-LETTERS = re.compile(r"[^\W\d_]{1,32}")
+LETTERS = re.compile(r"[^\W\d_]+")
+# Up to so many letters, products of scaled probabilities stay within a float's range. Longer words take logarithms.
+SCALED = 32
+TOGETHER = 50_000  # letters of longer words that are looked at together
 REMEMBERED = 300_000
 AT_ONCE = 20_000
 UNDETERMINED = "und"
 
 
 def letter_runs(text: str | None) -> list[str]:
-    """The words of a text in lower case."""
-    return LETTERS.findall((text or "").lower())
+    """The words of a text in lower case. Signs like ² and ½ are no letters."""
+    runs = LETTERS.findall((text or "").lower())
+    if all(map(str.isalpha, runs)):
+        return runs
+    return "".join(c if c.isalpha() else " " for c in " ".join(runs)).split()
+
+
+def portions(words: list[str]) -> Iterator[list[str]]:
+    """The words in portions that take about the same memory, those over ``SCALED`` letters apart."""
+    short = [w for w in words if len(w) <= SCALED]
+    yield from (short[i:i + AT_ONCE] for i in range(0, len(short), AT_ONCE))
+    some, letters = [], 0
+    for word in sorted((w for w in words if len(w) > SCALED), key=len):
+        if some and letters + len(word) > TOGETHER:
+            yield some
+            some, letters = [], 0
+        some.append(word)
+        letters += len(word)
+    if some:
+        yield some
 
 
 @dataclass(frozen=True)
@@ -56,13 +76,16 @@ def expected_pieces(words: list[str], counts: np.ndarray, pieces: Pieces) -> np.
     and a column per language; so has the result, with a row per piece.
     """
     found = _lattice(words, pieces)
-    even = np.full((len(found.piece), 1), 1 / len(pieces.texts))
-    before = all_paths(found, even)[:, 0]
-    back, order = mirrored(found)
-    after = all_paths(back, even)[:, 0]
+    even = np.full((len(found.piece), 1), -np.log(len(pieces.texts)))
+    if max(map(len, words), default=0) > SCALED:
+        paths = lambda some: log_all_paths(some, even)[:, 0]
+    else:
+        paths = lambda some: np.log(all_paths(some, np.exp(even))[:, 0])
+    before, (back, _) = paths(found), mirrored(found)
+    after = paths(back)
     word = np.searchsorted(found.first, found.start, "right") - 1
     rest = after[(found.first + found.last)[word] - found.end]
-    share = before[found.start] * even[:, 0] * rest / before[found.last][word]
+    share = np.exp(before[found.start] + even[:, 0] + rest - before[found.last][word])
     row = np.where(found.piece >= 0, found.piece, len(pieces.texts))
     return np.stack([np.bincount(row, share * own[word], len(pieces.texts) + 1) for own in counts.T], axis=1)
 
@@ -94,8 +117,7 @@ def learn_languages(docs: DataFrame, text: str = "text", language: str = "lang",
         languages = list(words)
         every = list(set().union(*words.values()))
         total = np.zeros((len(table.value.texts) + 1, len(languages)))
-        for i in range(0, len(every), AT_ONCE):
-            part = every[i:i + AT_ONCE]
+        for part in portions(every):
             counts = np.array([[words[lang][w] for lang in languages] for w in part], float)
             total += expected_pieces(part, counts, table.value)
         piece, lang = np.nonzero(total)
@@ -128,13 +150,15 @@ class Scorer:
         if len(self.known) + len(new) > REMEMBERED:
             self.known, self.logs = {}, self.logs[:0]
             new = list({w for ws in words for w in ws})
-        for i in range(0, len(new), AT_ONCE):
-            part = new[i:i + AT_ONCE]
+        for part in portions(new):
             found = _lattice(part, self.model.pieces)
             length, size = found.end - found.start, found.last - found.first
-            factors = self.factor ** np.arange(size.max() + 1)[:, None]
-            chances = self.model.chances[found.piece.clip(-1)] * factors[length]
-            logs = np.log(all_paths(found, chances)[found.last]) - size[:, None] * np.log(self.factor)
+            chances = self.model.chances[found.piece.clip(-1)]
+            if max(map(len, part)) > SCALED:
+                logs = log_all_paths(found, np.log(chances))[found.last]
+            else:
+                factors = self.factor ** np.arange(size.max() + 1)[:, None]
+                logs = np.log(all_paths(found, chances * factors[length])[found.last]) - size[:, None] * np.log(self.factor)
             self.known.update(zip(part, range(len(self.logs), len(self.logs) + len(part))))
             self.logs = np.concatenate([self.logs, logs])
         known, langs, scores = self.known, [], np.zeros(len(texts))

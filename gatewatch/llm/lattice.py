@@ -232,6 +232,15 @@ def all_paths(found: Edges, weights: np.ndarray) -> np.ndarray:
     return total
 
 
+def log_all_paths(found: Edges, logs: np.ndarray) -> np.ndarray:
+    """``all_paths`` in logarithms, for words so long that products would vanish."""
+    total = np.full((found.last[-1] + 1 if len(found.last) else 0, logs.shape[1]), -np.inf)
+    total[found.first] = 0
+    for a, b, heads in _steps(found.depth, found.end):
+        total[found.end[a:b][heads]] = np.logaddexp.reduceat(total[found.start[a:b]] + logs[a:b], heads, axis=0)
+    return total
+
+
 def mirrored(found: Edges) -> tuple[Edges, np.ndarray]:
     """The same edges read from the words' ends, and their former order."""
     word = np.searchsorted(found.first, found.start, "right") - 1

@@ -180,3 +180,19 @@ def test_top_k_equals_all_scores(spark, monkeypatch):
     assert sorted(map(tuple, got)) == sorted(want)
     assert search.top_k(vectors.limit(0), F.col("vec_id") % 20 == 0).count() == 0
     assert search.top_k(vectors.where("vec_id = 20"), F.lit(True)).count() == 0
+
+
+def test_long_words_are_scored_whole():
+    table = lattice.load_pieces()
+    rng = np.random.default_rng(3)
+    chances = rng.random((len(table.texts) + 1, 2))
+    model = language.LanguageModel(["a", "b"], np.zeros(2), chances / chances.sum(axis=0), table)
+    word = "internationalisation"  # found in one go and in logarithms alike
+    found = lattice.edges(["▁" + word], table)
+    weights = model.chances[found.piece.clip(-1)]
+    assert np.allclose(np.exp(lattice.log_all_paths(found, np.log(weights))), lattice.all_paths(found, weights))
+    assert language.letter_runs("x" * 5000 + "½ ² ①") == ["x" * 5000] and language.letter_runs("a²b") == ["a", "b"]
+    langs, scores = language.Scorer(model).score(["x" * 5000, "² ½ ①", word * 40 + " " + word])
+    assert langs[1] == "und" and scores[1] == 0 and np.isfinite(scores).all() and min(scores[0], scores[2]) >= 0.5
+    share = language.expected_pieces([word * 40], np.array([[1.0]]), table)
+    assert sum(len(table.texts[i]) * share[i, 0] for i in np.flatnonzero(share[:, 0])) == pytest.approx(40 * len(word) + 1)
