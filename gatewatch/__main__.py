@@ -1,8 +1,11 @@
-"""Command line: list the batch queries, run one over a folder of tables, or
-start the live jobs.
+"""Command line: list the batch queries, run one over a folder of tables, run
+a job that keeps tables up to date, or start the live jobs.
 
     python -m gatewatch list
     python -m gatewatch run top_traffic_event_time --tables /data/gateway --out /data/out/q1
+    python -m gatewatch ingest --tables /data/gateway --landed /data/logs --quarantine /data/rejects
+    python -m gatewatch backfill --tables /data/gateway --changelog /data/answers --dimension /data/geo
+    python -m gatewatch follow --files /data/incoming --state-root ... --checkpoint-root ...
     python -m gatewatch start --state-root ... --checkpoint-root ... --brokers host:9092
 """
 
@@ -12,6 +15,7 @@ import argparse
 import sys
 
 from gatewatch.plans import batch
+from gatewatch.sources.tables import GATEWAY_LINES, GEO_FEED, GEO_PROVIDER, read_table
 
 # Batch queries that can be run by name: each takes (spark, folder of tables).
 BATCH_QUERIES = (
@@ -25,7 +29,7 @@ BATCH_QUERIES = (
     "credential_ip_history", "linked_credential_groups", "ip_activity_profiles",
     "error_rate_alerts", "failure_spike_alerts", "parse_geo_answers", "rejected_geo_answers",
     "geo_latest", "geo_dimension_refresh", "geo_enrich", "geo_backfill",
-    "geo_backfill_changelog", "geo_owner_changes", "segment_labels", "ingest_counter",
+    "geo_backfill_changelog", "geo_backfill_refresh", "late_corrections", "geo_owner_changes", "segment_labels", "ingest_counter",
     "output_counter", "latest_leaderboard", "running_totals", "gauge_samples",
     "publish_results_json", "approx_distinct_ips_per_window", "approx_credential_spread",
     "approx_top_talkers", "arrival_delay_quantiles", "address_findings",
@@ -42,6 +46,14 @@ def _parser() -> argparse.ArgumentParser:
     run.add_argument("--tables", required=True, help="folder holding <table>.parquet")
     run.add_argument("--out", required=True, help="output folder")
     run.add_argument("--format", choices=["parquet", "json"], default="parquet")
+    ingest = sub.add_parser("ingest", help="land raw gateway messages that haven't landed yet")
+    fill = sub.add_parser("backfill", help="look up addresses without a geo answer and refresh the dimension")
+    for job, tables in ((ingest, ("landed", "quarantine")), (fill, ("changelog", "dimension"))):
+        for name in ("tables", *tables):
+            job.add_argument(f"--{name}", required=True)
+    follow = sub.add_parser("follow", help="follow a folder of JSON-lines log files")
+    for name in ("files", "state-root", "checkpoint-root"):
+        follow.add_argument(f"--{name}", required=True)
     start = sub.add_parser("start", help="start the live jobs")
     start.add_argument("--state-root", required=True)
     start.add_argument("--checkpoint-root", required=True)
@@ -71,6 +83,22 @@ def main(argv: list[str] | None = None) -> int:
         rows = getattr(batch, args.query)(spark, args.tables)
         rows.write.mode("overwrite").format(args.format).save(args.out)
         return 0
+    if args.command == "ingest":
+        from gatewatch.plans.jobs import land_lines
+        land_lines(spark, read_table(spark, args.tables, GATEWAY_LINES), args.landed, args.quarantine)
+        return 0
+    if args.command == "backfill":
+        from gatewatch.plans import backfill
+        feed = read_table(spark, args.tables, GEO_FEED)
+        backfill.append_missing_answers(batch.load_valid_logs(spark, args.tables), feed,
+                                        read_table(spark, args.tables, GEO_PROVIDER), args.changelog)
+        backfill.refresh_dimension(feed, args.changelog, args.dimension)
+        return 0
+    if args.command == "follow":
+        from gatewatch.streaming.files import LogFileStream, follow_log_files
+        LogFileStream(spark, args.state_root).start(follow_log_files(spark, args.files),
+                                                    args.checkpoint_root).awaitTermination()
+        return 0
     from gatewatch.operators.segments import load_rules
     from gatewatch.plans.jobs import JobConfig, start_all_jobs
     config = JobConfig(

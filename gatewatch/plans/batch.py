@@ -149,8 +149,10 @@ def geo_enrich(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def geo_backfill(spark: SparkSession, folder: str) -> DataFrame:
-    """Log addresses without a geo answer, looked up in the provider table; what is found
-    goes to a changelog table in the checkpoint folder."""
+    """Log addresses without a geo answer, looked up in the provider table.
+
+    What is found goes to a changelog table in the checkpoint folder.
+    """
     return backfill.append_missing_answers(*_backfill_inputs(spark, folder), new_folder(spark, "geo_changelog"))
 
 
