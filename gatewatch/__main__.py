@@ -29,7 +29,7 @@ BATCH_QUERIES = (
     "credential_ip_history", "linked_credential_groups", "ip_activity_profiles",
     "error_rate_alerts", "failure_spike_alerts", "parse_geo_answers", "rejected_geo_answers",
     "geo_latest", "geo_dimension_refresh", "geo_enrich", "geo_backfill",
-    "geo_backfill_changelog", "geo_backfill_refresh", "late_corrections", "geo_owner_changes", "segment_labels", "ingest_counter",
+    "geo_backfill_changelog", "geo_backfill_refresh", "late_corrections", "geo_owner_changes", "segment_labels", "rule_coverage", "ingest_counter",
     "output_counter", "latest_leaderboard", "running_totals", "gauge_samples",
     "publish_results_json", "approx_distinct_ips_per_window", "approx_credential_spread",
     "approx_top_talkers", "arrival_delay_quantiles", "address_findings",

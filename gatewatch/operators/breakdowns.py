@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from gatewatch.functions.status import is_failure
 from gatewatch.operators.geo import GEO_CTES, add_geo, geo_columns_sql
 from gatewatch.operators.logs import VALID_CTE
-from gatewatch.operators.segments import SEGMENT_MATCHES_CTE, Rule, apply_segments
+from gatewatch.operators.segments import SEGMENT_MATCHES_CTE, RuleSet, apply_segments
 from gatewatch.operators.traffic import (ARRIVAL_CLOCK, WINDOW_ARRIVAL_SQL, WINDOW_EVENT_SQL,
                                         with_window)
 
@@ -30,7 +30,7 @@ def traffic_by_country(valid: DataFrame, dimension: DataFrame) -> DataFrame:
                  F.count("client_ip").alias("distinct_ips")))
 
 
-def traffic_by_phase(valid: DataFrame, rules: list[Rule]) -> DataFrame:
+def traffic_by_phase(valid: DataFrame, rules: RuleSet) -> DataFrame:
     """Requests and errors per segment phase, segment address group and arrival window."""
     rows = apply_segments(with_window(valid, ARRIVAL_CLOCK)
                           .select("window_ts", "client_ip", "request_uri_host", "http_status"),

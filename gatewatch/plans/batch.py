@@ -13,8 +13,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gatewatch.operators import (alerts, approx, breakdowns, credentials, export, findings, gauges,
-                                 geo, investigation, lateness, lines, logs, losses, segments,
-                                 traffic)
+                                 geo, investigation, lateness, lines, logs, losses, rule_index,
+                                 segments, traffic)
 from gatewatch.plans import backfill, corrections
 from gatewatch.session import new_folder, stored
 from gatewatch.sources.tables import (ACCESS_LOGS, GATEWAY_LINES, GEO_FEED, GEO_PROVIDER,
@@ -50,8 +50,8 @@ def load_geo_dimension(spark: SparkSession, folder: str) -> DataFrame:
     return geo.geo_latest(read_table(spark, folder, GEO_FEED))
 
 
-def load_rules(spark: SparkSession, folder: str) -> list[segments.Rule]:
-    """The stored segment rule set, read once."""
+def load_rules(spark: SparkSession, folder: str) -> segments.RuleSet:
+    """The stored segment rule set."""
     return segments.load_rules(read_table(spark, folder, SEGMENT_RULES))
 
 
@@ -181,6 +181,11 @@ def segment_labels(spark: SparkSession, folder: str) -> DataFrame:
     return segments.segment_labels(load_valid_logs(spark, folder), load_rules(spark, folder))
 
 
+def rule_coverage(spark: SparkSession, folder: str) -> DataFrame:
+    """Per labelling rule: requests it matches, requests it labels, and the rule that hides it."""
+    return rule_index.rule_coverage(load_valid_logs(spark, folder), read_table(spark, folder, SEGMENT_RULES))
+
+
 # Lateness -----------------------------------------------------------------------
 
 def late_records(spark: SparkSession, folder: str) -> DataFrame:

@@ -151,7 +151,7 @@ class ArrivalLeaderboard(Handler):
     """
 
     def __init__(self, name: str, top_n: int, errors_only: bool = False,
-                 rules: list[segments.Rule] | None = None, publisher: Publisher | None = None):
+                 rules: segments.RuleSet | None = None, publisher: Publisher | None = None):
         self.name, self.top_n, self.errors_only, self.rules = name, top_n, errors_only, rules
         self.publisher = publisher
 
