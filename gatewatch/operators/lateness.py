@@ -11,17 +11,21 @@ cut into arrival-time blocks of roughly equal size and the maximum is scanned
 in two levels:
 
 1. block boundaries are approximate quantiles of the arrival time, so a busy
-   second is split across blocks like any other stretch of traffic;
+   second is split across blocks like any other stretch of traffic; a single
+   timestamp that fills more than a block is cut further, by partition and
+   stretch of offsets;
 2. each block computes its own running maximum (one task per block);
 3. the maximum of every earlier block comes from a prefix scan over one row
-   per block, broadcast back (its size is the block count, a parameter).
+   per block, joined back on the block.
 
-Blocks are a pure function of the arrival time, so recomputing a lost
-partition gives the same blocks.
+Blocks are a pure function of a message's place in the arrival order, so
+recomputing a lost partition gives the same blocks.
 """
 
 from __future__ import annotations
 
+from dataclasses import dataclass
+
 from pyspark.ml.feature import Bucketizer
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -30,6 +34,8 @@ from gatewatch.functions.time import TUMBLE_MS, window_last_ms
 from gatewatch.operators.logs import LOG_COLUMNS, VALID_CTE
 
 WATERMARK_DELAY_MS = 1000
+# The most rows a block should hold; larger inputs get more blocks.
+BLOCK_ROWS = 10_000_000
 ARRIVAL_ORDER = ["kafka_ts", "kafka_partition", "kafka_offset"]
 LATE_COLUMNS = [c for c in LOG_COLUMNS if c != "event_time"] + ["window_ts", "high_water_ms"]
 
@@ -39,25 +45,44 @@ def default_blocks(valid: DataFrame) -> int:
     return max(8, 4 * partitions)
 
 
-def block_splits(rows: DataFrame, blocks: int, relative_error: float | None = None,
-                 boundary_source: DataFrame | None = None) -> list[float]:
-    """Arrival-time boundaries cutting the rows into about equal blocks.
+@dataclass(frozen=True)
+class Blocks:
+    """Where the arrival order is cut."""
+
+    splits: list[float]  # arrival times in microseconds
+    crowded: list[float]  # arrival times that fill more than a block
+    offsets: int  # length of the stretches of offsets that those are cut into
+
+
+def find_blocks(rows: DataFrame, blocks: int | None = None, boundary_source: DataFrame | None = None) -> Blocks:
+    """Cut the arrival order into about equal blocks.
+
+    Cuts are approximate quantiles of ``kafka_ts`` in ``boundary_source``
+    (default: the rows themselves). They only decide how evenly work is
+    spread, never a result, so a cheaper source with the same arrival pattern,
+    such as the landed table before de-duplication, serves as well. The
+    quantile error is a quarter of a block's share of the rows. A time that is
+    a quantile more than once fills a block by itself.
 
-    Boundaries are approximate quantiles of ``kafka_ts`` in
-    ``boundary_source`` (default: the rows themselves). They only decide how
-    evenly work is spread, never a result, so a cheaper source with the same
-    arrival pattern, such as the landed table before de-duplication, serves
-    as well. The quantile error defaults to a quarter of a block's share of
-    the rows, so blocks stay balanced however many there are.
+    Without ``blocks`` there are some for every task, and more if they would
+    hold over ``BLOCK_ROWS`` rows.
     """
-    relative_error = relative_error or 0.25 / blocks
-    probs = [i / blocks for i in range(1, blocks)]
-    if not probs:
-        return [float("-inf"), float("inf")]
     source = boundary_source if boundary_source is not None else rows
-    cuts = source.agg(F.percentile_approx(_arrival_us(), probs, int(1 / relative_error))
-                      .alias("cuts")).first()["cuts"] or []
-    return [float("-inf"), *sorted(set(cuts)), float("inf")]
+
+    def quantiles(n: int) -> tuple[list[float], int]:
+        shares = [i / n for i in range(1, n)] or [0.5]
+        found = source.agg(F.percentile_approx(_arrival_us(), shares, 4 * n).alias("cuts"),
+                           F.count(F.lit(1)).alias("rows")).first()
+        return found["cuts"] or [], found["rows"]
+
+    count = blocks or default_blocks(rows)
+    cuts, size = quantiles(count)
+    if blocks is None and size > count * BLOCK_ROWS:
+        count = -(-size // BLOCK_ROWS)
+        cuts, size = quantiles(count)
+    crowded = sorted({a for a, b in zip(cuts, cuts[1:]) if a == b})
+    splits = sorted({*cuts, *(c + 1 for c in crowded)})
+    return Blocks([float("-inf"), *splits, float("inf")], crowded, max(1, size // count))
 
 
 def _arrival_us():
@@ -66,18 +91,19 @@ def _arrival_us():
     return F.unix_micros("kafka_ts").cast("double")
 
 
-def with_block(rows: DataFrame, splits: list[float]) -> DataFrame:
-    """Add ``_block``, the index of the arrival-time block holding each row.
-
-    Blocks are cut on microseconds, so rows sharing a broker timestamp stay
-    in one block (their order inside it is partition, then offset).
-    """
+def with_block(rows: DataFrame, blocks: Blocks) -> DataFrame:
+    """Add ``_block``, the block holding each row; blocks sort in arrival order."""
     with_us = rows.withColumn("_arrival_us", _arrival_us())
-    if len(splits) < 3:
-        return with_us.withColumn("_block", F.lit(0.0)).drop("_arrival_us")
-    bucketizer = Bucketizer(splits=splits, inputCol="_arrival_us", outputCol="_block",
-                            handleInvalid="keep")
-    return bucketizer.transform(with_us).drop("_arrival_us")
+    if len(blocks.splits) < 3:
+        dealt = with_us.withColumn("_stretch", F.lit(0.0))
+    else:
+        dealt = Bucketizer(splits=blocks.splits, inputCol="_arrival_us", outputCol="_stretch",
+                           handleInvalid="keep").transform(with_us)
+    crowded = F.col("_arrival_us").isin(blocks.crowded)
+    return dealt.withColumn("_block", F.struct(
+        "_stretch", F.when(crowded, F.col("kafka_partition")).otherwise(0).alias("partition"),
+        F.when(crowded, F.floor(F.col("kafka_offset") / blocks.offsets)).otherwise(0).alias("offsets"))
+    ).drop("_arrival_us", "_stretch")
 
 
 def with_high_water(valid: DataFrame, blocks: int | None = None,
@@ -91,10 +117,9 @@ def with_high_water(valid: DataFrame, blocks: int | None = None,
     ``logs.valid_copies``): block maxima are then taken from them, since a
     replayed copy cannot change a maximum, and the de-duplication runs once.
     """
-    blocks = blocks or default_blocks(valid)
-    splits = block_splits(valid, blocks, boundary_source=boundary_source)
-    blocked = with_block(valid, splits)
-    maxima_rows = with_block(copies, splits) if copies is not None else blocked
+    cuts = find_blocks(valid, blocks, boundary_source)
+    blocked = with_block(valid, cuts)
+    maxima_rows = with_block(copies, cuts) if copies is not None else blocked
     in_block = (Window.partitionBy("_block").orderBy(*ARRIVAL_ORDER)
                 .rowsBetween(Window.unboundedPreceding, -1))
     earlier_blocks = (maxima_rows.groupBy("_block").agg(F.max("event_ms").alias("_block_max"))
@@ -102,7 +127,7 @@ def with_high_water(valid: DataFrame, blocks: int | None = None,
                           Window.orderBy("_block").rowsBetween(Window.unboundedPreceding, -1)))
                       .select("_block", "_before"))
     return (blocked.withColumn("_in_block", F.max("event_ms").over(in_block))
-            .join(F.broadcast(earlier_blocks), "_block")
+            .join(earlier_blocks, "_block")
             .withColumn("high_water_ms", F.greatest(
                 "_in_block", "_before", F.lit(seed).cast("bigint")))
             .drop("_block", "_in_block", "_before"))

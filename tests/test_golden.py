@@ -96,6 +96,21 @@ def test_lateness_ignores_block_count(spark):
     assert one == many
 
 
+def test_lateness_shares_a_crowded_timestamp(spark):
+    # Half of all messages carry the same broker time, from three partitions.
+    rows = [log(i, f"ip{i % 7}", 1_000_000 + ((i * 7919) % 50_000), partition=i % 3,
+                arrival_ms=2_000_000 + (0 if 100 <= i < 300 else i - 200)) for i in range(400)]
+    valid = logs.valid_access_logs(logs_frame(spark, rows))
+    marks, top = {}, None
+    for r in sorted(valid.collect(), key=lambda r: (r.kafka_ts, r.kafka_partition, r.kafka_offset)):
+        marks[r.kafka_offset] = top
+        top = max(r.event_ms, top or 0)
+    assert {r.kafka_offset: r.high_water_ms for r in lateness.with_high_water(valid, blocks=20).collect()} == marks
+    cuts = lateness.find_blocks(valid, 20)
+    assert len(cuts.crowded) == 1
+    assert max(r["count"] for r in lateness.with_block(valid, cuts).groupBy("_block").count().collect()) <= 40
+
+
 def test_reset_when_address_set_grows(spark):
     base = 1_000_000_000
     rows = [log(0, "a", base, sub="s"), log(1, "b", base + 1, sub="s"),
