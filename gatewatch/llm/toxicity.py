@@ -9,7 +9,6 @@ train a linear classifier, which scores every text.
 from __future__ import annotations
 
 import re
-from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -17,16 +16,16 @@ import numpy as np
 import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, StringType
 
 from gatewatch.llm.batches import keep_batches_small
+from gatewatch.session import stored
 
 WORD = re.compile(r"\w+")
 MARKS = re.compile(r"[^\w\s]{2,}")
 STEMS = (4, 5)
-# Labelled texts of each kind to learn from and the most code points they may have,
-# voters, and the fewest toxic texts behind a voter.
+# Labelled texts of each kind to learn from, voters, and the fewest toxic texts behind a voter.
 SAMPLE = 4000
-LONGEST = 20_000
 VOTERS = 200
 SUPPORT = 3
 
@@ -52,20 +51,26 @@ def traits(text: str | None) -> set[str]:
     return words.union(loud, MARKS.findall(text), *({w[:n] + "*" for w in words if len(w) > n} for n in STEMS))
 
 
-def find_voters(toxic: pd.Series, clean: pd.Series) -> list[str]:
-    """Traits that are far more frequent in toxic than in clean texts, strongest first."""
-    seen: Counter[str] = Counter()
-    for body in toxic:
-        seen.update(traits(body))
-    often = pd.Series({t: n for t, n in seen.items() if n >= SUPPORT}, dtype=float)
-    known = set(often.index)
-    slips: Counter[str] = Counter()
-    for body in clean:
-        slips.update(known & traits(body))
-    other = pd.Series([slips[t] for t in often.index], often.index, dtype=float)
-    lift = np.log((often + 0.5) / (len(toxic) + 1)) - np.log((other + 0.5) / (len(clean) + 1))
-    sure = lift * np.sqrt(often)
-    return list(sure[lift > 2].sort_index().sort_values(ascending=False, kind="stable").index[:VOTERS])
+@F.pandas_udf(ArrayType(StringType()))
+def _traits(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
+    for texts in batches:
+        yield texts.map(lambda text: sorted(traits(text)))
+
+
+def find_voters(sample: DataFrame, toxic: int, clean: int) -> list[str]:
+    """Traits that are far more frequent in toxic than in clean texts, strongest first.
+
+    ``sample`` has ``toxic`` (1 or 0) and ``traits`` per text; ``toxic`` and
+    ``clean`` count the texts of each kind.
+    """
+    often, slips = F.col("often"), F.col("slips")
+    lift = F.log((often + 0.5) / (toxic + 1)) - F.log((slips + 0.5) / (clean + 1))
+    strongest = (sample.select("toxic", F.explode("traits").alias("trait"))
+                 .groupBy("trait").agg(F.count_if(F.col("toxic") == 1).alias("often"),
+                                       F.count_if(F.col("toxic") == 0).alias("slips"))
+                 .where((often >= SUPPORT) & (lift > 2))
+                 .orderBy(F.desc(lift * F.sqrt(often)), "trait").limit(VOTERS))
+    return [r["trait"] for r in strongest.collect()]
 
 
 def label_model(votes: np.ndarray, toxic: np.ndarray, rounds: int = 50) -> np.ndarray:
@@ -108,37 +113,38 @@ def linear_classifier(votes: np.ndarray, target: np.ndarray, weight: np.ndarray,
 
 
 def learn_toxicity(docs: DataFrame, labels: DataFrame, text: str = "text", toxic: str = "toxic", id: str = "doc_id",
-                   sample: int = SAMPLE, longest: int = LONGEST) -> ToxicityModel:
+                   sample: int = SAMPLE) -> ToxicityModel:
     """Train on at most ``sample`` toxic and ``sample`` clean texts, picked by a hash of their id.
 
     ``labels`` has an id and a label of 0 or 1 per row; others are left out.
     Labels choose the voters and start the label model; the classifier learns
-    from the label model's verdicts. Texts of over ``longest`` code points are
-    not used for training, which bounds what the driver holds; they are scored
-    whole like all others. Without labelled texts of both kinds every text
-    scores 0.
+    from the label model's verdicts. Without labelled texts of both kinds every
+    text scores 0.
 
     The ids are picked first. They are few, so they go to the documents, which
-    stay where they are.
+    stay where they are. Texts of any length train: the voters are found among
+    the texts' traits in Spark, and only each text's votes reach the driver.
     """
+    keep_batches_small()
     marks = labels.select(F.col(id).alias("id"), F.col(toxic).alias("toxic")).where("id IS NOT NULL")
     sizes = {r["toxic"]: r["count"] for r in marks.groupBy("toxic").count().collect()}
     chosen = [marks.where(F.col("toxic") == k).orderBy(F.xxhash64("id"), "id").limit(sample) for k in (1, 0)]
-    texts = docs.select(F.col(id).alias("id"), F.col(text).alias("text")).where(F.char_length("text") <= longest)
-    found = texts.join(F.broadcast(chosen[0].union(chosen[1])), "id").toPandas().sort_values(
-        ["id", "toxic", "text"], ignore_index=True)
-    picked = [found["text"][found["toxic"] == k] for k in (1, 0)]
-    if not all(map(len, picked)):
+    texts = docs.select(F.col(id).alias("id"), F.col(text).alias("text")).where(F.col("text").isNotNull())
+    found = stored(texts.join(F.broadcast(chosen[0].union(chosen[1])), "id")
+                   .select("id", "toxic", _traits("text").alias("traits")), "labelled_traits")
+    counts = {r["toxic"]: r["count"] for r in found.groupBy("toxic").count().collect()}
+    if len(counts) < 2:
         return ToxicityModel({}, -30.0)
-    voters = find_voters(*picked)
+    voters = find_voters(found, counts[1], counts[0])
     column = {v: i for i, v in enumerate(voters)}
-    texts = pd.concat(picked, ignore_index=True)
-    votes = np.zeros((len(texts), len(voters)))
-    for i, body in enumerate(texts):
-        votes[i, [column[t] for t in traits(body) if t in column]] = 1
-    verdicts = label_model(votes, np.repeat([1.0, 0.0], [len(own) for own in picked]))
-    base = np.repeat([sizes[k] / len(own) for k, own in zip((1, 0), picked)], [len(own) for own in picked])
-    weights, bias = linear_classifier(votes, verdicts, base)
+    seen = F.array_sort(F.array_intersect("traits", F.array(*map(F.lit, voters)).cast("array<string>")))
+    rows = found.select("id", "toxic", seen.alias("seen")).orderBy(F.desc("toxic"), "id", "seen").collect()
+    votes = np.zeros((len(rows), len(voters)))
+    for i, row in enumerate(rows):
+        votes[i, [column[t] for t in row["seen"]]] = 1
+    kinds = [int(r["toxic"]) for r in rows]
+    verdicts = label_model(votes, np.array(kinds, float))
+    weights, bias = linear_classifier(votes, verdicts, np.array([sizes[k] / counts[k] for k in kinds]))
     return ToxicityModel(dict(zip(voters, weights.tolist())), bias)
 
 

@@ -83,6 +83,13 @@ def test_toxic_texts_are_found_in_held_out_rows(spark):
     assert toxicity.learn_toxicity(docs, docs.limit(0)).weights == {}
 
 
+def test_long_texts_train_too(spark):
+    # Made-up texts of 50,000 code points; "grobzat" stands for an insult.
+    docs = spark.createDataFrame([(i, "ba ko ru mi " * 4200 + "grobzat" * (i % 2), i % 2) for i in range(60)],
+                                 "doc_id long, text string, toxic int")
+    assert "grobzat" in toxicity.learn_toxicity(docs, docs).weights
+
+
 def test_article_text_is_separated_from_its_surroundings(spark):
     # A made-up page with missing end tags and markup inside a script.
     page = """<html><head><title>T</title><script>var a = "</p><p>no";</script></head><body class="page">
