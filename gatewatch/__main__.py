@@ -34,6 +34,8 @@ BATCH_QUERIES = (
     "publish_results_json", "approx_distinct_ips_per_window", "approx_credential_spread",
     "approx_top_talkers", "arrival_delay_quantiles", "address_findings",
     "distributed_failure_alerts", "credential_country_switches", "lost_message_report",
+    "break_in_alerts", "gateway_block_list", "leaked_credential_exposure", "remove_retried_messages",
+    "recover_rejected_lines",
 )
 
 

@@ -6,9 +6,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from gatewatch.functions.status import is_failure
+from gatewatch.functions.status import is_failure, is_success
+from gatewatch.functions.time import SLIDE_WINDOW_MS, TUMBLE_MS, window_start_ms
 from gatewatch.operators.components import connected_components
-from gatewatch.operators.credentials import USAGE_CTE, credential_usage
+from gatewatch.operators.credentials import (CREDENTIAL, KEPT_CTE, USAGE_CTE, credential_rows, rank_shared,
+                                             window_counts)
 from gatewatch.operators.logs import VALID_CTE
 from gatewatch.session import stored
 
@@ -27,17 +29,56 @@ def ip_activity_profiles(valid: DataFrame) -> DataFrame:
 
 
 def credential_ip_history(valid: DataFrame) -> DataFrame:
-    """Per subject: requests, every address, active period and widest 5-minute spread."""
-    authed = valid.where(F.col("auth_sub").isNotNull())
-    totals = authed.groupBy("auth_sub").agg(
-        F.count(F.lit(1)).alias("requests"),
-        F.array_sort(F.collect_set("client_ip")).alias("ips"),
-        F.min("event_ms").alias("first_event_ms"), F.max("event_ms").alias("last_event_ms"))
-    widest = (credential_usage(authed).groupBy("auth_sub")
-              .agg(F.max("ip_count").alias("max_window_ips")))
+    """Per subject: requests, every address, active period and widest 5-minute spread.
+
+    Everything comes from stored counts per pane, subject and address, so the
+    logs are read once and no address set is built for a window.
+    """
+    seen = stored(credential_rows(valid).where("event_ms IS NOT NULL")
+                  .groupBy(window_start_ms("event_ms").alias("pane"), *CREDENTIAL, "client_ip")
+                  .agg(F.count(F.lit(1)).alias("n"), F.min("event_ms").alias("first"),
+                       F.max("event_ms").alias("last")), "credential_history")
+    totals = seen.groupBy("auth_sub").agg(
+        F.sum("n").alias("requests"), F.array_sort(F.collect_set("client_ip")).alias("ips"),
+        F.min("first").alias("first_event_ms"), F.max("last").alias("last_event_ms"))
+    widest = window_counts(seen).groupBy("auth_sub").agg(F.max("ip_count").cast("int").alias("max_window_ips"))
     return totals.join(widest, "auth_sub").select(
         "auth_sub", "requests", "ips", F.size("ips").alias("ip_count"), "first_event_ms",
-        "last_event_ms", F.col("max_window_ips").cast("int").alias("max_window_ips"))
+        "last_event_ms", "max_window_ips")
+
+
+def leaked_credential_exposure(valid: DataFrame, top_n: int = 50, size_ms: int = SLIDE_WINDOW_MS,
+                               slide_ms: int = TUMBLE_MS) -> DataFrame:
+    """What each shared credential reached while it was on the leaderboard.
+
+    One row per subject, namespace and host with the requests made in any
+    5-minute window in which the subject was among the ``top_n`` shared
+    credentials: how many, how many succeeded, from how many addresses, and
+    the first and last success. Places that were only tried are listed too.
+
+    Requests are counted per pane, subject, place and address first, so a busy
+    credential is spread over its panes before it meets the leaderboard.
+    """
+    success = is_success()
+    place = ["auth_sub", "namespace", "request_uri_host"]
+    seen = stored(credential_rows(valid).where("event_ms IS NOT NULL")
+                  .groupBy(window_start_ms("event_ms", slide_ms).alias("pane"), *place, "auth_type", "client_ip")
+                  .agg(F.count(F.lit(1)).alias("n"), F.count_if(success).alias("ok"),
+                       F.min(F.when(success, F.col("event_ms"))).alias("first"),
+                       F.max(F.when(success, F.col("event_ms"))).alias("last")), "credential_places")
+    per_address = seen.groupBy("pane", *CREDENTIAL, "client_ip").agg(F.sum("n").alias("n"))
+    panes = F.sequence(F.col("window_ts") - F.lit(size_ms), F.col("window_ts") - F.lit(slide_ms), F.lit(slide_ms))
+    flagged = (rank_shared(per_address, top_n, size_ms, slide_ms)
+               .select("auth_sub", F.explode(panes).alias("pane")).distinct())
+    known = F.col("client_ip").isNotNull()
+    return (seen.join(flagged, ["auth_sub", "pane"])
+            .groupBy(*place, "client_ip")
+            .agg(F.sum("n").alias("n"), F.sum("ok").alias("ok"), F.min("first").alias("first"),
+                 F.max("last").alias("last"))
+            .groupBy(*place)
+            .agg(F.sum("n").alias("requests"), F.sum("ok").alias("successes"),
+                 F.count("client_ip").alias("ip_count"), F.count_if(known & (F.col("ok") > 0)).alias("success_ip_count"),
+                 F.min("first").alias("first_success_ms"), F.max("last").alias("last_success_ms")))
 
 
 def linked_credential_groups(valid: DataFrame) -> DataFrame:
@@ -104,3 +145,15 @@ SELECT g.auth_sub, g.group_id, CAST(g.group_subjects AS BIGINT) AS group_subject
 FROM groups g JOIN reach r ON r.s = g.auth_sub JOIN edges e ON e.auth_sub = r.r
 GROUP BY g.auth_sub, g.group_id, g.group_subjects
 """
+
+LEAKED_CREDENTIAL_EXPOSURE_SQL = f"""
+WITH {VALID_CTE}, {USAGE_CTE}, {KEPT_CTE},
+reached AS (
+  SELECT *, http_status BETWEEN 200 AND 399 AS ok FROM valid v
+  WHERE EXISTS (SELECT 1 FROM kept k WHERE k.auth_sub = v.auth_sub
+                AND v.event_ms >= k.window_ts - 300000 AND v.event_ms < k.window_ts))
+SELECT auth_sub, namespace, request_uri_host, count(*) AS requests, count(*) FILTER (WHERE ok) AS successes,
+       count(DISTINCT client_ip) AS ip_count, count(DISTINCT client_ip) FILTER (WHERE ok) AS success_ip_count,
+       min(event_ms) FILTER (WHERE ok) AS first_success_ms, max(event_ms) FILTER (WHERE ok) AS last_success_ms
+FROM reached GROUP BY auth_sub, namespace, request_uri_host
+"""

@@ -12,10 +12,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gatewatch.operators import (alerts, approx, breakdowns, credentials, export, findings, gauges,
+from gatewatch.operators import (alerts, approx, break_ins, breakdowns, credentials, export, findings, gauges,
                                  geo, investigation, lateness, lines, logs, losses, rule_index,
                                  segments, traffic)
-from gatewatch.plans import backfill, corrections
+from gatewatch.plans import backfill, clean_up, corrections, response
 from gatewatch.session import new_folder, stored
 from gatewatch.sources.tables import (ACCESS_LOGS, GATEWAY_LINES, GEO_FEED, GEO_PROVIDER,
                                       SEGMENT_RULES, read_table)
@@ -246,6 +246,31 @@ def address_findings(spark: SparkSession, folder: str) -> DataFrame:
         load_geo_dimension(spark, folder))
 
 
+def break_in_alerts(spark: SparkSession, folder: str) -> DataFrame:
+    """Successful requests after a series of refused ones from the same address."""
+    return break_ins.break_in_alerts(load_valid_logs(spark, folder))
+
+
+def gateway_block_list(spark: SparkSession, folder: str) -> DataFrame:
+    """Timed blocks of attacking addresses, sent to the gateway and kept in a table."""
+    blocks = response.blocks_from_logs(load_valid_logs(spark, folder), load_rules(spark, folder))
+    table = new_folder(spark, "gateway_blocks")
+    response.publish_blocks(blocks, table, messages=new_folder(spark, "block_messages"))
+    return spark.read.schema(blocks.schema).parquet(table)
+
+
+# Clean-up -----------------------------------------------------------------------------
+
+def remove_retried_messages(spark: SparkSession, folder: str) -> DataFrame:
+    """Messages that repeat an earlier request under a new offset, taken out of the logs."""
+    return clean_up.remove_retries(load_valid_logs(spark, folder), new_folder(spark, "retried_messages"))
+
+
+def recover_rejected_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """Requests found in malformed messages: batched, single-quoted or both."""
+    return clean_up.land_recovered(rejected_log_lines(spark, folder), new_folder(spark, "recovered_lines"))
+
+
 # Whole leaderboard jobs -------------------------------------------------------------
 
 def load_on_time_logs(spark: SparkSession, folder: str) -> DataFrame:
@@ -425,6 +450,11 @@ def credential_ip_history(spark: SparkSession, folder: str) -> DataFrame:
     return investigation.credential_ip_history(load_valid_logs(spark, folder))
 
 
+def leaked_credential_exposure(spark: SparkSession, folder: str) -> DataFrame:
+    """Namespaces and hosts that shared credentials reached while they were on the leaderboard."""
+    return investigation.leaked_credential_exposure(load_valid_logs(spark, folder), CREDENTIAL_TOP_N)
+
+
 def linked_credential_groups(spark: SparkSession, folder: str) -> DataFrame:
     """Subjects grouped through shared client addresses."""
     return investigation.linked_credential_groups(load_valid_logs(spark, folder))

@@ -28,7 +28,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from gatewatch.functions.time import SLIDE_WINDOW_MS, TUMBLE_MS, epoch_ms, sliding_window_ends
+from gatewatch.functions.time import SLIDE_WINDOW_MS, TUMBLE_MS, epoch_ms, window_start_ms
 from gatewatch.operators import (alerts, credentials, export, gauges, geo, lateness, logs,
                                  segments, traffic)
 from gatewatch.sources.sinks import kafka_sink_options
@@ -258,7 +258,8 @@ class SharedCredentials(Handler):
 
     A message counts in a sliding window ending at E unless E - 1 is at or
     below its high-water mark minus the delay (the window had closed when it
-    arrived); it still counts in its other windows. The last leaderboard of
+    arrived); it still counts in its other windows. Messages are counted once
+    for all windows that they share, and only these counts are copied. The last leaderboard of
     earlier batches is read back from the batch tables, so resets are
     emitted once even across restarts.
     """
@@ -271,15 +272,17 @@ class SharedCredentials(Handler):
         self.publisher, self.include_oidc = publisher, include_oidc
 
     def process(self, ctx):
+        pane, slide = window_start_ms("event_ms", self.slide_ms), F.lit(self.slide_ms)
+        closed = window_start_ms(F.col("high_water_ms") - ctx.delay_ms + 1, self.slide_ms)
         rows = (credentials.credential_rows(ctx.marked, self.include_oidc)
-                .select("*", F.explode(sliding_window_ends("event_ms", self.size_ms, self.slide_ms))
-                        .alias("_end"))
-                .where(~F.coalesce(F.col("_end") - 1 <= F.col("high_water_ms") - ctx.delay_ms,
-                                   F.lit(False)))
-                .drop("window_ts").withColumnRenamed("_end", "window_ts"))
+                .withColumn("open", F.struct((F.greatest(pane, closed) + slide).alias("first"),
+                                             (pane + F.lit(self.size_ms)).alias("last")))
+                .where("open.first <= open.last"))
+        fresh = (credentials.usage_parts(rows, "open")
+                 .withColumn("window_ts", F.explode(F.sequence("open.first", "open.last", slide))))
         parts = (ctx.tables.state(f"{self.name}_parts", CRED_PARTS_SCHEMA, ctx.batch_id)
                  .where(F.col("window_ts") > ctx.event_closed_before + 1)
-                 .unionByName(credentials.usage_parts(rows, "window_ts").select(CRED_PARTS_SCHEMA.names)))
+                 .unionByName(fresh.select(CRED_PARTS_SCHEMA.names)))
         closing = (ctx.tables.leave(f"{self.name}_parts", parts, ctx.batch_id)
                    .where(_between("window_ts", ctx.event_closed_before + 1, ctx.event_closed + 1)))
         kept = credentials.top_shared_credentials(credentials.merge_usage(closing), self.top_n)
