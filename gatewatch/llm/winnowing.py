@@ -19,6 +19,8 @@ WINDOW = 4
 # Words, cut after every 32 code points so that text without blanks has some too.
 WORD = r"[^\x20\x09-\x0D]{1,32}"
 LAST = (1 << 31) - 1
+# Text that is sorted in one range of documents, on average.
+RANGE_BYTES = 32 << 20
 
 
 def _let(value: Column, body: Callable[[Column], Column]) -> Column:
@@ -73,12 +75,15 @@ def with_next(docs: DataFrame, id: str = "doc_id", text: str = "text", ranges: i
     Returns ``id``, ``text``, ``range`` and ``guest``. Each range of ids also
     gets, as a guest at its end, the document that begins the next one (the
     last range: the very first document), so that every document finds its
-    successor within its range. Null ids come last.
+    successor within its range. Null ids come last. Without ``ranges`` there
+    is one for every ``RANGE_BYTES`` of text, and each is a partition.
     """
     spark = docs.sparkSession
     rows = docs.select(F.col(id).alias("id"), F.col(text).alias("text"),
                        F.coalesce(F.col(id).cast("double"), F.lit(float("-inf"))).alias("at"))
-    ranges = ranges or 4 * int(spark.conf.get("spark.sql.shuffle.partitions"))
+    if not ranges:
+        size = docs.agg(F.sum(F.octet_length(F.col(text)))).first()[0] or 0
+        ranges = size // RANGE_BYTES + 1
     cuts = rows.where("id IS NOT NULL").agg(F.percentile_approx(
         "at", [i / ranges for i in range(1, ranges)] or [0.5], 10 * ranges)).first()[0] or []
     splits = [float("-inf"), *sorted(set(cuts) or {0.0}), float("inf")]
@@ -90,7 +95,8 @@ def with_next(docs: DataFrame, id: str = "doc_id", text: str = "text", ranges: i
               for host, guest in zip(firsts, firsts[1:] + firsts[:1])]
     visits = F.broadcast(spark.range(1).select(F.inline(F.array(*visits))))  # one row per range
     guests = dealt.drop("range").join(visits, F.col("id").eqNullSafe(F.col("visitor"))).drop("visitor")
-    return dealt.withColumn("guest", F.lit(False)).unionByName(guests.withColumn("guest", F.lit(True)))
+    return (dealt.withColumn("guest", F.lit(False)).unionByName(guests.withColumn("guest", F.lit(True)))
+            .repartition(len(firsts), "range"))
 
 
 def compare_with_edited(docs: DataFrame, id: str = "doc_id", text: str = "text", ranges: int | None = None,
