@@ -3,9 +3,12 @@
 Vectors are brought to length 1 and dealt into coarse lists, each around a
 centroid. What a vector differs from its centroid is cut into parts, and each
 part is coded as the nearest entry of a small codebook. A vector looks for
-partners in its own list and in every list that might hold one. There a table
-lookup per part gives its distance to each coded vector, and those that are
-near enough, allowing for what the coding lost, are compared exactly.
+partners in its own list and in every list that might hold one. There its
+distance to what each code stands for is taken, and those that are near enough,
+allowing for what the coding lost, are compared exactly.
+
+Vectors travel in large blocks, each holding a share of every list. So a vector
+is copied once per block of its label, however many lists it looks through.
 
 Both filters are bounds, so no link is lost. The centroids and codebooks are
 fitted on a sample and only decide how much there is to compare.
@@ -26,10 +29,13 @@ from gatewatch.session import stored
 
 PART = 8           # components per part
 CODES = 256        # codebook entries per part
-MOST_LISTS = 2048
+LIST = 4096        # vectors for which there is a list
+MOST_LISTS = 256
 SAMPLE = 32        # vectors per list to fit on, and at least 8 for each code
-BLOCK = 4096       # vectors on each side of a comparison
-CHUNK = 256
+BLOCK = 1 << 15    # most vectors on each side of a comparison
+LEAST_BLOCK = 1024
+BLOCK_BYTES = 1 << 24
+PRODUCTS = 1 << 20  # of rough comparisons at once
 PAIRS = 1 << 15
 ROUNDING = 1e-4
 
@@ -44,7 +50,7 @@ def _centroids(rows: np.ndarray, count: int, rounds: int = 8) -> np.ndarray:
     centroids = np.unique(rows, axis=0)
     centroids = centroids[np.random.default_rng(0).permutation(len(centroids))[:count]]
     for _ in range(rounds):
-        near = np.concatenate([_squares(rows[i:i + BLOCK], centroids).argmin(1) for i in range(0, len(rows), BLOCK)])
+        near = np.concatenate([_squares(rows[i:i + LIST], centroids).argmin(1) for i in range(0, len(rows), LIST)])
         order = np.argsort(near, kind="stable")
         used, starts = np.unique(near[order], return_index=True)
         centroids[used] = np.add.reduceat(rows[order], starts) / np.diff([*starts, len(rows)])[:, None]
@@ -75,8 +81,12 @@ class Quantiser:
     def _parts(rows: np.ndarray) -> list[np.ndarray]:
         return [rows[:, i:i + PART] for i in range(0, rows.shape[1], PART)]
 
-    def near_lists(self, units: np.ndarray, radius: float) -> tuple[np.ndarray, np.ndarray]:
-        """Each vector's own list, and whether each list might hold one within ``radius``.
+    def home(self, units: np.ndarray) -> np.ndarray:
+        """Each vector's own list."""
+        return _squares(units, self.lists).argmin(1)
+
+    def near_lists(self, units: np.ndarray, radius: float) -> np.ndarray:
+        """Whether each list might hold a vector within ``radius`` of each one given.
 
         A vector belongs to the list of its nearest centroid. Those of another
         list lie beyond the plane halfway between the two centroids, so the
@@ -85,7 +95,7 @@ class Quantiser:
         squares = _squares(units, self.lists)
         home = squares.argmin(1)
         apart = np.sqrt(_squares(self.lists[home], self.lists))
-        return home, squares - squares.min(1, keepdims=True) <= 2 * radius * apart + ROUNDING
+        return squares - squares.min(1, keepdims=True) <= 2 * radius * apart + ROUNDING
 
     def encode(self, units: np.ndarray, home: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """The codes of each vector, and its distance to what they stand for."""
@@ -93,12 +103,10 @@ class Quantiser:
         codes = np.stack([part.argmin(1) for part in parts], axis=1).astype(np.uint8)
         return codes, np.sqrt(sum(part.min(1) for part in parts))
 
-    def distances(self, units: np.ndarray, codes: np.ndarray, home: int) -> np.ndarray:
-        """Distance of each vector to each coded one of a list, by table lookup."""
-        total = np.zeros((len(units), len(codes)), np.float32)
-        for n, (part, book) in enumerate(zip(self._parts(units - self.lists[home]), self.books)):
-            total += _squares(part, book).astype(np.float32)[:, codes[:, n]]
-        return np.sqrt(total)
+    def decode(self, codes: np.ndarray, home: np.ndarray) -> np.ndarray:
+        """What the codes stand for."""
+        rest = np.concatenate([book[codes[:, n]] for n, book in enumerate(self.books)], axis=1)
+        return self.lists[home] + rest
 
 
 def merge_groups(root: np.ndarray, a: np.ndarray, b: np.ndarray) -> np.ndarray:
@@ -117,28 +125,41 @@ def _matrix(column: pd.Series, kind: type) -> np.ndarray:
     return np.frombuffer(b"".join(column), kind).reshape(len(column), -1)
 
 
-def links_of_block(asked: pd.DataFrame, held: pd.DataFrame, quantiser: Quantiser, cosine: float) -> pd.DataFrame:
-    """Links between the vectors ``asked`` and those ``held`` in a block of one list.
+def links_between(asked: pd.DataFrame, held: pd.DataFrame, quantiser: Quantiser, cosine: float,
+                  both_ways: bool) -> pd.DataFrame:
+    """Links between the vectors ``asked`` and those ``held``.
 
-    Returns a row per linked vector: how many the asked one is linked to,
-    copies included, and the smallest one that links of this block reach.
+    Returns a row per linked vector: how many it is linked to, copies included,
+    and the smallest one that these links reach. Held vectors have their links
+    counted too if they are compared ``both_ways``, and not if they are the
+    asked ones themselves.
     """
     radius = np.sqrt(2 - 2 * cosine)
+    held = held.sort_values("list", kind="stable")
     questions, units, codes = _matrix(asked["unit"], float), _matrix(held["unit"], float), _matrix(held["codes"], np.uint8)
-    reach = (radius + ROUNDING + held["lost"].to_numpy()).astype(np.float32)
+    near = np.concatenate([quantiser.near_lists(questions[i:i + LIST], radius) for i in range(0, len(questions), LIST)])
+    coded = quantiser.decode(codes, held["list"].to_numpy())
+    # Within reach of a vector of length 1 is what has at least this product with it.
+    reach = radius + ROUNDING + held["lost"].to_numpy()
+    least = ((1 + (coded * coded).sum(1) - reach * reach) / 2 - ROUNDING / 10).astype(np.float32)
+    rough, coded = questions.astype(np.float32), coded.astype(np.float32)
     nodes, places = np.unique(np.concatenate([asked["class"], held["class"]]), return_inverse=True)
     left, right = places[:len(asked)], places[len(asked):]
-    copies, root, links = held["copies"].to_numpy(), np.arange(len(nodes)), np.zeros(len(nodes), np.int64)
-    for start in range(0, len(asked), CHUNK):
-        found = quantiser.distances(questions[start:start + CHUNK], codes, held["list"].iloc[0]) <= reach
-        a, b = np.nonzero(found)
-        a += start
-        for some in (slice(i, i + PAIRS) for i in range(0, len(a), PAIRS)):
-            i, j = a[some], b[some]
-            linked = (np.einsum("ij,ij->i", questions[i], units[j]) >= cosine) & (left[i] != right[j])
-            i, j = i[linked], j[linked]
-            np.add.at(links, left[i], copies[j])
-            root = merge_groups(root, left[i], right[j])
+    asking, copies = asked["copies"].to_numpy(), held["copies"].to_numpy()
+    root, links = np.arange(len(nodes)), np.zeros(len(nodes), np.int64)
+    lists, starts = np.unique(held["list"], return_index=True)
+    for home, first, end in zip(lists, starts, [*starts[1:], len(held)]):
+        searching, step = np.flatnonzero(near[:, home]), max(1, PRODUCTS // (end - first))
+        for some in (searching[i:i + step] for i in range(0, len(searching), step)):
+            a, b = np.nonzero(rough[some] @ coded[first:end].T >= least[first:end])
+            for part in (slice(i, i + PAIRS) for i in range(0, len(a), PAIRS)):
+                i, j = some[a[part]], b[part] + first
+                linked = (np.einsum("ij,ij->i", questions[i], units[j]) >= cosine) & (left[i] != right[j])
+                i, j = i[linked], j[linked]
+                np.add.at(links, left[i], copies[j])
+                if both_ways:
+                    np.add.at(links, right[j], asking[i])
+                root = merge_groups(root, left[i], right[j])
     some = (links > 0) | (root != np.arange(len(nodes)))
     return pd.DataFrame({"class": nodes[some], "links": links[some], "root": nodes[root[some]]})
 
@@ -148,64 +169,62 @@ def _comparable(vector: Column) -> Column:
     return F.coalesce(fine & F.exists(vector, lambda x: x != 0), F.lit(False))
 
 
-def _placed(classes: DataFrame, cosine: float, lists: int | None) -> tuple[DataFrame, Quantiser]:
-    """Fit a quantiser and give each vector its list, codes and the lists to search."""
-    count, width = classes.agg(F.count("*"), F.max(F.size("vector"))).first()
-    lists = lists or min(MOST_LISTS, count // BLOCK + 1)
+def _placed(classes: DataFrame, count: int, width: int, lists: int | None) -> tuple[DataFrame, Quantiser]:
+    """Fit a quantiser and give each vector its list and codes."""
+    lists = lists or min(MOST_LISTS, count // LIST + 1)
     step = max(1, count // max(SAMPLE * lists, 8 * CODES))
     sample = classes.where(F.pmod("key", F.lit(step)) == 0).select("vector").toPandas()["vector"]
     quantiser = Quantiser.fit(_units(sample, width), lists) if len(sample) else Quantiser(
         np.zeros((1, width or 1)), [np.zeros((1, PART))] * -(-(width or 1) // PART))
-    radius = np.sqrt(2 - 2 * cosine)
 
     def place(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             for start in range(0, len(batch), 1000):
                 rows = batch[start:start + 1000]
                 units = _units(rows["vector"], width)
-                home, near = quantiser.near_lists(units, radius)
+                home = quantiser.home(units)
                 codes, lost = quantiser.encode(units, home)
                 yield rows.drop(columns="vector").assign(
-                    list=home, codes=[c.tobytes() for c in codes], lost=lost, unit=[u.tobytes() for u in units],
-                    searched=[np.flatnonzero(row).tolist() for row in near])
+                    list=home, codes=[c.tobytes() for c in codes], lost=lost, unit=[u.tobytes() for u in units])
 
     kept = classes.select("class", "label", "size", "copies", "vector")
     label = kept.schema["label"].dataType.simpleString()
     return stored(kept.mapInPandas(
-        place, f"class long, label {label}, size int, copies long, list int, codes binary, lost double, unit binary, "
-               "searched array<int>"), "placed"), quantiser
+        place, f"class long, label {label}, size int, copies long, list int, codes binary, lost double, unit binary"),
+                  "placed"), quantiser
 
 
 def linked_vectors(classes: DataFrame, cosine: float, lists: int | None = None) -> DataFrame:
     """Links between different vectors with the same ``label`` and ``size``.
 
-    Each list of a label is cut into blocks, and so are the vectors that search
-    it; every two blocks meet in a group of their own. So a group's memory is
-    bounded, also where a third of all vectors are nearly the same, and it
-    returns a row per vector, not one per link.
+    The vectors of each label are cut into blocks, and every two blocks meet in
+    a group of their own, once. So a group's memory is bounded, also where a
+    third of all vectors are nearly the same, and it returns a row per vector,
+    not one per link. Blocks grow with the table up to that bound, so until
+    then the number of copies of a vector doesn't.
     """
-    placed, quantiser = _placed(classes, cosine, lists)
-    cell = ["label", "size", "list"]
-    searching = placed.select("class", "unit", "label", "size", F.explode("searched").alias("list"))
-    blocks = lambda rows, name: rows.groupBy(cell).agg(F.ceil(F.count("*") / BLOCK).alias(name), F.count("*").alias(f"n_{name}"))
-    cells = stored(blocks(placed, "held").join(blocks(searching, "asked"), cell), "cells")
-    pairs = cells.agg(F.sum(F.col("n_held").cast("double") * F.col("n_asked"))).first()[0] or 0
-    every = lambda n: F.explode(F.sequence(F.lit(0).cast("long"), F.col(n) - 1))
-    own = lambda n: F.pmod(F.xxhash64("class"), F.col(n))
-    group = [*cell, "of_held", "of_asked"]
-    held = placed.drop("searched").join(cells, cell).withColumn("of_held", own("held")).withColumn("of_asked", every("asked"))
-    asked = searching.join(cells, cell).withColumn("of_asked", own("asked")).withColumn("of_held", every("held"))
+    count, width = classes.agg(F.count("*"), F.max(F.size("vector"))).first()
+    placed, quantiser = _placed(classes, count, width, lists)
+    most = min(BLOCK, max(LEAST_BLOCK, count // 16), max(1, BLOCK_BYTES // (8 * (width or 1))))
+    cell = ["label", "size"]
+    cells = stored(placed.groupBy(cell).agg(F.ceil(F.count("*") / most).alias("blocks")), "cells")
+    meetings = cells.agg(F.sum(F.col("blocks") * (F.col("blocks") + 1) / 2)).first()[0] or 0
+    group = [*cell, "one", "other"]
     # As many tasks as there is to compare, not as there are bytes.
-    tasks = 1 + int(pairs / (BLOCK * CHUNK))
-    held = held.select(*group, "class", "copies", "codes", "lost", "unit").repartition(tasks, *group)
-    asked = asked.select(*(F.col(c).alias(c) for c in (*group, "class", "unit"))).repartition(tasks, *group)
-
-    def meet(asked: pd.DataFrame, held: pd.DataFrame) -> pd.DataFrame:
+    dealt = (placed.join(cells, cell).withColumn("block", F.pmod(F.xxhash64("class"), F.col("blocks")))
+             .withColumn("with", F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1)))
+             .withColumn("one", F.least("block", "with")).withColumn("other", F.greatest("block", "with"))
+             .select(*group, "block", "class", "copies", "list", "codes", "lost", "unit")
+             .repartition(int(min(2 * meetings + 1, 4096)), *group))
+
+    def meet(rows: pd.DataFrame) -> pd.DataFrame:
+        one, other = rows["one"].iloc[0], rows["other"].iloc[0]
+        asked, held = rows[rows["block"] == one], rows[rows["block"] == other]
         if len(asked) and len(held):
-            return links_of_block(asked, held, quantiser, cosine)
+            return links_between(asked, held, quantiser, cosine, both_ways=one != other)
         return pd.DataFrame({c: pd.Series(dtype="int64") for c in ("class", "links", "root")})
 
-    return asked.groupBy(group).cogroup(held.groupBy(group)).applyInPandas(meet, "class long, links long, root long")
+    return dealt.groupBy(group).applyInPandas(meet, "class long, links long, root long")
 
 
 def near_duplicates(vectors: DataFrame, cosine: float = 0.93, id: str = "vec_id", vector: str = "embedding",
@@ -222,7 +241,7 @@ def near_duplicates(vectors: DataFrame, cosine: float = 0.93, id: str = "vec_id"
 
     Equal vectors are compared once and then counted. The number of coarse
     ``lists`` changes the speed, not the result; by default there is one for
-    every ``BLOCK`` vectors, up to ``MOST_LISTS``. More of them pay off where
+    every ``LIST`` vectors, up to ``MOST_LISTS``. More of them pay off where
     vectors lie in tight clusters.
     """
     body, group = F.col(vector), F.col(label)

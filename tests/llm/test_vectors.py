@@ -58,6 +58,18 @@ def test_links_survive_small_blocks(spark, monkeypatch):
     assert Counter(map(tuple, got.collect())) == plain_links(rows, 0.9)
 
 
+def test_vectors_are_not_copied_for_every_list(spark, monkeypatch):
+    monkeypatch.setattr(quantised, "LEAST_BLOCK", 64)
+    vectors = np.random.default_rng(3).normal(size=(600, 8))
+    classes = spark.createDataFrame([(i, i, 1, 8, 1, [float(x) for x in v]) for i, v in enumerate(vectors)],
+                                    "class long, key long, label int, size int, copies long, vector array<double>")
+    rows = []
+    meet = type(classes).repartition
+    monkeypatch.setattr(type(classes), "repartition", lambda df, *by: rows.append(df.count()) or meet(df, *by))
+    quantised.linked_vectors(classes, 0.5, lists=100).collect()
+    assert rows and max(rows) <= 20 * len(vectors)
+
+
 def test_every_vector_of_a_large_batch_is_compared(spark):
     vectors = np.random.default_rng(2).normal(size=(2500, 24))
     rows = [(i + 5000 * far, [float(x) for x in v * (1 + far)], 1, None, None) for i, v in enumerate(vectors) for far in (0, 1)]
