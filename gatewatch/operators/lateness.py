@@ -31,7 +31,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from gatewatch.functions.time import TUMBLE_MS, window_last_ms
-from gatewatch.operators.logs import LOG_COLUMNS, VALID_CTE
+from gatewatch.operators.logs import LOG_COLUMNS, MESSAGE_KEY, VALID_CTE
 
 WATERMARK_DELAY_MS = 1000
 # The most rows a block should hold; larger inputs get more blocks.
@@ -109,25 +109,29 @@ def with_block(rows: DataFrame, blocks: Blocks) -> DataFrame:
 def with_high_water(valid: DataFrame, blocks: int | None = None,
                     seed: int | None = None,
                     boundary_source: DataFrame | None = None,
-                    copies: DataFrame | None = None) -> DataFrame:
+                    replays: bool = False) -> DataFrame:
     """Add ``high_water_ms``: greatest event_ms of the messages that arrived earlier.
 
     ``seed`` is the mark left by earlier input (a previous micro-batch).
-    ``copies`` may give the same messages before de-duplication (see
-    ``logs.valid_copies``): block maxima are then taken from them, since a
-    replayed copy cannot change a maximum, and the de-duplication runs once.
+    With ``replays``, ``valid`` may hold copies of a message (see
+    ``logs.valid_copies``), and one of them is kept. Copies have the same place
+    in the arrival order and can't change a maximum, so the sort by arrival
+    finds them and rows are shuffled once.
     """
     cuts = find_blocks(valid, blocks, boundary_source)
     blocked = with_block(valid, cuts)
-    maxima_rows = with_block(copies, cuts) if copies is not None else blocked
-    in_block = (Window.partitionBy("_block").orderBy(*ARRIVAL_ORDER)
-                .rowsBetween(Window.unboundedPreceding, -1))
-    earlier_blocks = (maxima_rows.groupBy("_block").agg(F.max("event_ms").alias("_block_max"))
+    arrival = Window.partitionBy("_block").orderBy(*ARRIVAL_ORDER)
+    in_block = arrival.rowsBetween(Window.unboundedPreceding, -1)
+    earlier_blocks = (blocked.groupBy("_block").agg(F.max("event_ms").alias("_block_max"))
                       .withColumn("_before", F.max("_block_max").over(
                           Window.orderBy("_block").rowsBetween(Window.unboundedPreceding, -1)))
                       .select("_block", "_before"))
-    return (blocked.withColumn("_in_block", F.max("event_ms").over(in_block))
-            .join(earlier_blocks, "_block")
+    marked = blocked.withColumn("_in_block", F.max("event_ms").over(in_block))
+    if replays:
+        message = F.struct(*MESSAGE_KEY)
+        marked = (marked.withColumn("_copy", F.lag(message).over(arrival).eqNullSafe(message))
+                  .where("NOT _copy").drop("_copy"))
+    return (marked.join(earlier_blocks, "_block")
             .withColumn("high_water_ms", F.greatest(
                 "_in_block", "_before", F.lit(seed).cast("bigint")))
             .drop("_block", "_in_block", "_before"))
@@ -137,9 +141,9 @@ def with_lateness(valid: DataFrame, delay_ms: int = WATERMARK_DELAY_MS,
                   size_ms: int = TUMBLE_MS, blocks: int | None = None,
                   seed: int | None = None,
                   boundary_source: DataFrame | None = None,
-                  copies: DataFrame | None = None) -> DataFrame:
+                  replays: bool = False) -> DataFrame:
     """Add ``window_ts``, ``high_water_ms`` and ``is_late`` to validated rows."""
-    marked = with_high_water(valid, blocks, seed, boundary_source, copies).withColumn(
+    marked = with_high_water(valid, blocks, seed, boundary_source, replays).withColumn(
         "window_ts", window_last_ms("event_ms", size_ms))
     late = F.coalesce(F.col("window_ts") <= F.col("high_water_ms") - F.lit(delay_ms), F.lit(False))
     return marked.withColumn("is_late", late)
@@ -148,29 +152,29 @@ def with_lateness(valid: DataFrame, delay_ms: int = WATERMARK_DELAY_MS,
 def late_records(valid: DataFrame, delay_ms: int = WATERMARK_DELAY_MS,
                  blocks: int | None = None,
                  boundary_source: DataFrame | None = None,
-                 copies: DataFrame | None = None) -> DataFrame:
+                 replays: bool = False) -> DataFrame:
     """Whole validated records of the late messages, with their window and mark."""
     return (with_lateness(valid, delay_ms, blocks=blocks, boundary_source=boundary_source,
-                          copies=copies)
+                          replays=replays)
             .where("is_late").select(*LATE_COLUMNS))
 
 
 def on_time(valid: DataFrame, delay_ms: int = WATERMARK_DELAY_MS,
             blocks: int | None = None,
             boundary_source: DataFrame | None = None,
-            copies: DataFrame | None = None) -> DataFrame:
+            replays: bool = False) -> DataFrame:
     return (with_lateness(valid, delay_ms, blocks=blocks, boundary_source=boundary_source,
-                          copies=copies)
+                          replays=replays)
             .where(~F.col("is_late")))
 
 
 def late_share_by_datacenter(valid: DataFrame, delay_ms: int = WATERMARK_DELAY_MS,
                              blocks: int | None = None,
                              boundary_source: DataFrame | None = None,
-                             copies: DataFrame | None = None) -> DataFrame:
+                             replays: bool = False) -> DataFrame:
     """Messages and late messages per datacenter (null is its own group)."""
     return (with_lateness(valid, delay_ms, blocks=blocks, boundary_source=boundary_source,
-                          copies=copies)
+                          replays=replays)
             .groupBy("datacenter")
             .agg(F.count(F.lit(1)).alias("messages"), F.count_if("is_late").alias("late_messages"))
             .withColumn("late_share", F.col("late_messages") / F.col("messages")))

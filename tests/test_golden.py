@@ -7,7 +7,9 @@ import json
 from pyspark.sql import functions as F
 
 from gatewatch.operators import credentials, export, geo, lateness, logs, segments, traffic
+from gatewatch.plans import batch
 from tests.builders import log, logs_frame
+from tests.conftest import rows_of
 
 T0 = 1717799300110
 
@@ -217,3 +219,13 @@ def test_oidc_identities_are_optional(spark):
     both = {(r.auth_sub, r.auth_type, tuple(r.ips)) for r in
             credentials.credential_usage(valid, include_oidc=True).collect()}
     assert both == {("s", "jwt", ("a",)), ("e", "oidc", ("b", "c"))}
+
+
+def test_late_records_move_whole_rows_once(spark, sf001):
+    """Replayed copies are found in the sort by arrival, without a shuffle of their own."""
+    landed = spark.read.parquet(f"{sf001}/access_logs.parquet")
+    late = lateness.late_records(logs.valid_copies(landed), replays=True)
+    assert rows_of(late) == rows_of(lateness.late_records(logs.valid_access_logs(landed)))
+    plan = batch.late_records(spark, sf001)._jdf.queryExecution().optimizedPlan().toString()
+    assert "Window" in plan and "Aggregate [kafka_partition" not in plan
+
