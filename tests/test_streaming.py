@@ -136,3 +136,14 @@ def test_state_stays_level(spark):
         assert pipeline.tables.committed_batches(name) == [6, 7]
     pipeline.drain()
     assert pipeline.output(handlers[2]).agg({"ingested": "sum", "ingested_total": "max"}).first() == (8, 8)
+
+
+def test_replayed_messages_count_once_within_and_across_batches(spark):
+    rows = [log(i, f"ip{i % 3}", 1_000_000 + 4_000 * i) for i in range(20)]
+    board, counter = live.EventLeaderboard(5), live.IngestCounter()
+    pipeline = live.GatewayLogStream(spark, tempfile.mkdtemp(prefix="gatewatch-copies-test-"), [board, counter])
+    pipeline.process(logs_frame(spark, rows[:12] + rows[3:9]), 0)
+    pipeline.process(logs_frame(spark, rows[5:] + rows[15:]), 1)
+    pipeline.drain()
+    assert pipeline.output(counter).agg({"ingested": "sum"}).first()[0] == 20
+    assert pipeline.output(board).agg({"request_count": "sum"}).first()[0] == 20
