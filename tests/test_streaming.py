@@ -147,3 +147,26 @@ def test_replayed_messages_count_once_within_and_across_batches(spark):
     pipeline.drain()
     assert pipeline.output(counter).agg({"ingested": "sum"}).first()[0] == 20
     assert pipeline.output(board).agg({"request_count": "sum"}).first()[0] == 20
+
+
+def test_locations_are_joined_without_address_sets(spark, monkeypatch):
+    """A set repeated on each of its addresses grows with the square of its size."""
+    from gatewatch.operators import credentials, geo
+
+    joined, add_geo = [], geo.add_geo
+
+    def watched(rows, *args, **kwargs):
+        joined.append(rows.columns)
+        return add_geo(rows, *args, **kwargs)
+
+    monkeypatch.setattr(geo, "add_geo", watched)
+    monkeypatch.setattr(credentials, "add_geo", watched)
+    # Made-up credential used from four addresses.
+    rows = [log(i, f"ip{i % 4}", 1_000_000 + 1_000 * i, sub="made-up-subject") for i in range(8)]
+    answers = spark.createDataFrame([], "ip string, success boolean, country string, region string, city string, org string, isp string")
+    creds = live.SharedCredentials(5)
+    pipeline = live.GatewayLogStream(spark, tempfile.mkdtemp(prefix="gatewatch-sets-test-"), [creds], geo_dimension=lambda: answers)
+    pipeline.process(logs_frame(spark, rows), 0)
+    pipeline.drain()
+    assert {len(r.ips) for r in pipeline.output(creds).collect()} >= {4}
+    assert joined and all("ips" not in columns for columns in joined)
