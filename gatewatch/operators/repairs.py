@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from gatewatch.functions.json import JSON_OPTIONS
 from gatewatch.operators.credentials import arrival_key
 from gatewatch.operators.lines import LINE_KEY, REASON_MALFORMED, classify_lines, typed_rows
-from gatewatch.operators.logs import LOG_COLUMNS, VALID_CTE
+from gatewatch.operators.logs import LOG_COLUMNS, MESSAGE_KEY, VALID_CTE
 from gatewatch.session import stored
 
 # Where and when a message arrived; all other columns describe the request.
@@ -24,6 +24,10 @@ def retried_messages(valid: DataFrame) -> DataFrame:
 
     Requests are compared by a 256-bit hash. The first arrival of each is found
     before the shuffle too, so a request sent very often doesn't fill a task.
+
+    ``valid`` may hold replayed copies of a message (see ``logs.valid_copies``).
+    They have the same request and arrival, so only those among the repeats are
+    dropped, and whole rows are never shuffled.
     """
     # Empty text and null differ in JSON: null fields are left out.
     request = F.unhex(F.sha2(F.to_json(F.struct(*[c for c in LOG_COLUMNS if c not in DELIVERY])), 256))
@@ -33,7 +37,8 @@ def retried_messages(valid: DataFrame) -> DataFrame:
     micros = F.unix_micros("arrival.kafka_ts") - F.unix_micros("first.kafka_ts")
     return sent.join(first, "request").where("arrival > first").select(
         "arrival.kafka_partition", "arrival.kafka_offset", F.col("first.kafka_partition").alias("first_partition"),
-        F.col("first.kafka_offset").alias("first_offset"), F.floor(micros / 1000).alias("delay_ms"))
+        F.col("first.kafka_offset").alias("first_offset"), F.floor(micros / 1000).alias("delay_ms")
+    ).dropDuplicates(MESSAGE_KEY)
 
 
 def recovered_lines(rejected: DataFrame) -> DataFrame:

@@ -27,9 +27,11 @@ def remove_retries(valid: DataFrame, removed: str) -> DataFrame:
 
     Repeats are added to the table at ``removed``, whole, unless they are
     there. ``without(valid, removed, MESSAGE_KEY)`` then gives the clean logs.
+    ``valid`` may hold replayed copies of a message.
     """
     repeats = stored(retried_messages(valid), "repeats")
-    fresh = stored(without(valid.join(repeats, MESSAGE_KEY, "left_semi"), removed, MESSAGE_KEY), "removed")
+    whole = valid.join(repeats, MESSAGE_KEY, "left_semi").dropDuplicates(MESSAGE_KEY)
+    fresh = stored(without(whole, removed, MESSAGE_KEY), "removed")
     if not fresh.isEmpty():
         fresh.write.mode("append").parquet(removed)
     return repeats

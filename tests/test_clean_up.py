@@ -5,7 +5,7 @@ from __future__ import annotations
 from datetime import datetime
 
 from gatewatch.operators.lines import LINE_KEY, rejected_log_lines
-from gatewatch.operators.logs import MESSAGE_KEY, valid_access_logs
+from gatewatch.operators.logs import MESSAGE_KEY, valid_access_logs, valid_copies
 from gatewatch.plans.clean_up import land_recovered, remove_retries, without
 from gatewatch.session import new_folder
 from tests.builders import log, logs_frame
@@ -43,3 +43,11 @@ def test_requests_in_malformed_messages_land(spark):
     assert {r.event_ms for r in got.collect()} == {1005}
     left = without(rejected, landed, LINE_KEY)
     assert {r.kafka_offset for r in left.collect()} == set(values) - {0, 1, 2, 12}
+
+
+def test_replayed_copies_are_no_repeats(spark):
+    """Copies of a message may stay in the input, so that whole rows needn't be shuffled to drop them."""
+    rows = [log(1, "a", 1000, arrival_ms=2000), log(2, "a", 1000, arrival_ms=3000), log(3, "b", 1000)]
+    copies, removed = valid_copies(logs_frame(spark, rows + rows)), new_folder(spark, "removed")
+    assert rows_of(remove_retries(copies, removed)) == [(0, 2, 0, 1, 1000)]
+    assert spark.read.parquet(removed).count() == 1
