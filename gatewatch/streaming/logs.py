@@ -36,12 +36,15 @@ from gatewatch.streaming.state import BATCH, BatchTables
 
 BIG = 2 ** 62
 IDLE_MS = 60_000
+# What the clocks of a stream are read from; every handler gets these columns.
+CLOCK_COLUMNS = ["topic", "kafka_partition", "kafka_ts", "event_ms"]
+TRAFFIC_COLUMNS = ["namespace", "request_uri_host", "client_ip", "http_status"]
 
 
 @dataclass
 class BatchContext:
     batch_id: int
-    marked: DataFrame          # validated rows + window_ts, high_water_ms, is_late
+    marked: DataFrame          # validated rows + window_ts, high_water_ms, is_late; see Handler.columns
     event_closed_before: int   # event windows with window_ts <= this closed earlier
     event_closed: int          # ... and now
     arrival_closed_before: int
@@ -82,8 +85,11 @@ class Publisher:
 
 
 class Handler:
+    """One result of the live job. ``columns`` are those of the marked rows that it reads;
+    each micro-batch moves and writes only what one of its handlers needs."""
     name = "handler"
     publisher: Publisher | None = None
+    columns: list[str] = []
 
     def process(self, ctx: BatchContext) -> None:
         raise NotImplementedError
@@ -95,6 +101,7 @@ class Handler:
 class LateRecords(Handler):
     """Writes the whole validated record of every late message."""
     name = "late"
+    columns = [*lateness.LATE_COLUMNS, "is_late"]
 
     def __init__(self, publisher: Publisher | None = None):
         self.publisher = publisher
@@ -114,6 +121,7 @@ class LateRecords(Handler):
 class EventLeaderboard(Handler):
     """Top N traffic keys per event-time window over on-time messages, geolocated."""
     name = "event_board"
+    columns = [*TRAFFIC_COLUMNS, "is_late"]
 
     def __init__(self, top_n: int = 10, publisher: Publisher | None = None):
         self.top_n, self.publisher = top_n, publisher
@@ -145,6 +153,7 @@ class ArrivalLeaderboard(Handler):
     Messages that come after their window was emitted correct it: the window is
     emitted again with all its messages, and ``output`` has its newest version.
     """
+    columns = TRAFFIC_COLUMNS
 
     def __init__(self, name: str, top_n: int, errors_only: bool = False,
                  rules: segments.RuleSet | None = None, publisher: Publisher | None = None):
@@ -219,6 +228,7 @@ class IngestCounter(Handler):
 
 class ErrorRateAlerts(Handler):
     name = "error_rate_alerts"
+    columns = ["client_ip", "http_status", "is_late"]
 
     def __init__(self, min_requests: int = 2, min_failure_rate: float = 0.5):
         self.min_requests, self.min_failure_rate = min_requests, min_failure_rate
@@ -236,6 +246,7 @@ class FailureSpikeAlerts(Handler):
     """Keeps per-address window counts as state; a closing window reads the
     address's prior minute from it."""
     name = "failure_spike_alerts"
+    columns = ["client_ip", "http_status", "is_late"]
 
     def __init__(self, prior_ms: int = 60_000, **thresholds):
         self.prior_ms, self.thresholds = prior_ms, thresholds
@@ -261,6 +272,8 @@ class SharedCredentials(Handler):
     emitted once even across restarts.
     """
     name = "shared_credentials"
+    columns = ["kafka_offset", "client_ip", "auth_sub", "entity_id", "request_uri_host", "consumer_username",
+               "consumer_tags", "high_water_ms"]
 
     def __init__(self, top_n: int = 50, size_ms: int = SLIDE_WINDOW_MS,
                  slide_ms: int = TUMBLE_MS, publisher: Publisher | None = None,
@@ -361,18 +374,20 @@ class GatewayLogStream:
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
         """``foreachBatch`` function for landed log rows (the ``access_logs`` columns)."""
-        fresh = self.tables.not_seen_before(logs.valid_copies(batch), logs.MESSAGE_KEY, batch_id)
+        newest = self.tables.state("clocks", CLOCKS_SCHEMA, batch_id).agg(F.max("arrival_ms")).first()[0]
+        fresh = self.tables.not_seen_before(logs.valid_copies(batch), logs.MESSAGE_KEY, batch_id, newest)
         self.process_valid(fresh, batch_id, replays=True)
 
     def process_valid(self, valid: DataFrame, batch_id: int, replays: bool = False) -> None:
         """Run every handler on a micro-batch of validated log rows.
 
         With ``replays`` they may hold copies of a message, which count once.
-        The marked rows are written once, and each handler reads the columns it needs.
+        The marked rows are written once, with the columns that the handlers read.
         """
         prior_event, prior_arrival = self._marks(batch_id)
-        marked = self.tables.leave("marked", lateness.with_lateness(
-            valid, self.delay_ms, seed=prior_event, replays=replays), batch_id)
+        marked = lateness.with_lateness(valid, self.delay_ms, seed=prior_event, replays=replays)
+        needed = {*CLOCK_COLUMNS, *(c for handler in self.handlers for c in handler.columns)}
+        marked = self.tables.leave("marked", marked.select(*[c for c in marked.columns if c in needed]), batch_id)
         top = marked.agg(F.max("event_ms")).first()[0], self._slowest_clock(marked, batch_id)
         event_hw = max([v for v in (prior_event, top[0]) if v is not None], default=None)
         arrival_hw = max([v for v in (prior_arrival, top[1]) if v is not None], default=None)

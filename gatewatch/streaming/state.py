@@ -64,18 +64,23 @@ class BatchTables:
         new = self.read_parts("seen", schema, HOUR, hours).where(F.col(BATCH) == batch_id)
         return batch.dropDuplicates(key).join(new, key, "left_semi")
 
-    def not_seen_before(self, batch: DataFrame, key: list[str], batch_id: int) -> DataFrame:
+    def not_seen_before(self, batch: DataFrame, key: list[str], batch_id: int, newest: int | None) -> DataFrame:
         """Rows of ``batch`` whose message no earlier batch has had; copies within it stay.
 
-        Like ``unseen``, but only keys are shuffled: those that came again are few,
-        and the rows are compared with them alone.
+        ``newest`` is the greatest broker time of earlier batches in epoch ms. Copies
+        carry the original time, so only messages up to it are compared with earlier
+        keys. Those that came again are few, and the rows are compared with them alone.
         """
-        hours = [r[0] for r in batch.select(_hour()).distinct().collect()]
-        schema = T.StructType([batch.schema[k] for k in key])
-        self.write_parts("seen", batch.select(*key, _hour()).distinct(), HOUR, batch_id)
-        seen = self.read_parts("seen", schema, HOUR, hours)
-        again = (seen.where(F.col(BATCH) == batch_id)
-                 .join(seen.where(F.col(BATCH) < batch_id), [*key, HOUR], "left_semi").select(*key))
+        self.write_parts("seen", batch.select(*key, _hour()), HOUR, batch_id)
+        if newest is None:
+            return batch
+        known = F.col("kafka_ts").isNull() | (F.col("kafka_ts") < F.timestamp_millis(F.lit(newest + 1)))
+        old = batch.where(known).select(*key, _hour())
+        hours = [r[0] for r in old.select(HOUR).distinct().collect()]
+        if not hours:
+            return batch
+        seen = self.read_parts("seen", T.StructType([batch.schema[k] for k in key]), HOUR, hours)
+        again = old.join(seen.where(F.col(BATCH) < batch_id), [*key, HOUR], "left_semi").select(*key)
         return batch.join(self.leave("seen_again", again, batch_id), key, "left_anti")
 
     def write_parts(self, name: str, df: DataFrame, part: str, batch_id: int) -> None:

@@ -17,6 +17,15 @@ from tests.conftest import rows_of
 ROWS = [log(i, f"ip{i % 4}", 1_000_000 + 4_000 * i - 30_000 * (i % 7 == 6), arrival_ms=1_000_000 + 4_000 * i) for i in range(30)]
 
 
+def test_live_batches_store_what_their_handlers_read(spark):
+    counter, errors = live.IngestCounter(), live.FailureSpikeAlerts()
+    for handlers, more in ([counter], set()), ([counter, errors], {"client_ip", "http_status", "is_late"}):
+        pipeline = live.GatewayLogStream(spark, tempfile.mkdtemp(prefix="gatewatch-columns-test-"), handlers)
+        pipeline.process(logs_frame(spark, ROWS), 0)
+        marked = spark.read.parquet(f"{pipeline.tables.path('marked')}/batch_id=0")
+        assert set(marked.columns) == {"kafka_partition", "kafka_ts", "event_ms"} | more
+
+
 def test_counted_keys_are_ranked_without_counting_them_again(spark):
     valid = batch.logs.valid_access_logs(logs_frame(spark, ROWS))
     board = traffic.rank_with_other(traffic.traffic_counts(valid), 2)
