@@ -46,7 +46,7 @@ def correct_leaderboard(marked: DataFrame, dimension: DataFrame, path: str, top_
                                        F.count_if("is_late").alias("late_count"),
                                        F.count("*").alias("request_count")), "counts")
     affected = counts.where("late_count > 0").select("window_ts").distinct()
-    counts = stored(counts.join(affected, "window_ts", "left_semi"), "affected")
+    counts = counts.join(affected, "window_ts", "left_semi")
     board = traffic.rank_with_other(counts.select(*key, "request_count"), top_n)
     publish_windows(geo.add_geo(board, dimension, no_address=traffic.is_other_row(top_n=top_n)), path)
     before = [F.desc("published_count"), *traffic.leaderboard_order()[1:]]

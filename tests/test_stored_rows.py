@@ -17,6 +17,21 @@ from tests.conftest import rows_of
 ROWS = [log(i, f"ip{i % 4}", 1_000_000 + 4_000 * i - 30_000 * (i % 7 == 6), arrival_ms=1_000_000 + 4_000 * i) for i in range(30)]
 
 
+@pytest.mark.parametrize("query, name", [("late_corrections", "marked")])
+def test_unused_columns_are_not_stored(spark, monkeypatch, query, name):
+    folder, written, stored = tempfile.mkdtemp(prefix="gatewatch-stored-test-"), {}, batch.stored
+    logs_frame(spark, ROWS).write.parquet(f"{folder}/access_logs.parquet")
+    spark.createDataFrame([], GEO_FEED_SCHEMA_DDL).write.parquet(f"{folder}/geo_feed.parquet")
+
+    def watched(df, to):
+        written[to] = set(df.columns)
+        return stored(df, to)
+
+    monkeypatch.setattr(batch, "stored", watched)
+    assert getattr(batch, query)(spark, folder).count() > 0
+    assert written[name] and not written[name] & {"header_host", "auth_jti", "entity_id", "datacenter", "started_at"}
+
+
 def test_live_batches_store_what_their_handlers_read(spark):
     counter, errors = live.IngestCounter(), live.FailureSpikeAlerts()
     for handlers, more in ([counter], set()), ([counter, errors], {"client_ip", "http_status", "is_late"}):
