@@ -17,7 +17,8 @@ from tests.conftest import rows_of
 ROWS = [log(i, f"ip{i % 4}", 1_000_000 + 4_000 * i - 30_000 * (i % 7 == 6), arrival_ms=1_000_000 + 4_000 * i) for i in range(30)]
 
 
-@pytest.mark.parametrize("query, name", [("late_corrections", "marked"), ("gauge_samples", "counts")])
+@pytest.mark.parametrize("query, name", [("late_corrections", "marked"), ("address_findings", "valid_logs"),
+                                         ("gauge_samples", "counts")])
 def test_unused_columns_are_not_stored(spark, monkeypatch, query, name):
     folder, written, stored = tempfile.mkdtemp(prefix="gatewatch-stored-test-"), {}, batch.stored
     logs_frame(spark, ROWS).write.parquet(f"{folder}/access_logs.parquet")
