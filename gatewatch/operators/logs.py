@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from gatewatch.functions.time import to_timestamp
+from gatewatch.session import spread
 
 MESSAGE_KEY = ["kafka_partition", "kafka_offset"]
 
@@ -60,7 +61,7 @@ def flatten_payload(df: DataFrame) -> DataFrame:
     )
 
 
-def valid_access_logs(access_logs: DataFrame) -> DataFrame:
+def valid_access_logs(access_logs: DataFrame, rows: int = 0) -> DataFrame:
     """One typed row per distinct delivered message that carries the required fields.
 
     Replayed copies repeat the whole row, so the filter runs before the
@@ -68,8 +69,11 @@ def valid_access_logs(access_logs: DataFrame) -> DataFrame:
     de-duplication is keyed on (partition, offset) with a map-side partial
     step, so a message replayed many times collapses before the shuffle, and
     Catalyst prunes every column a caller does not use down to the scan.
+
+    ``rows`` is about how many rows there are. Large tables are dealt to more
+    tasks (see ``session.spread``), and copies then meet after the shuffle.
     """
-    return flatten_payload(access_logs.where(required_present())).dropDuplicates(MESSAGE_KEY)
+    return spread(flatten_payload(access_logs.where(required_present())), rows, *MESSAGE_KEY).dropDuplicates(MESSAGE_KEY)
 
 
 def valid_copies(access_logs: DataFrame) -> DataFrame:

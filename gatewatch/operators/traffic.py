@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from gatewatch.functions.status import is_failure, status_class
 from gatewatch.functions.time import TUMBLE_MS, epoch_ms, window_last_ms
 from gatewatch.operators.logs import VALID_CTE
+from gatewatch.session import spread
 
 TRAFFIC_KEY = ["namespace", "request_uri_host", "client_ip", "success"]
 COUNT_COLUMNS = ["window_ts", *TRAFFIC_KEY, "request_count"]
@@ -53,9 +54,12 @@ def traffic_rows(valid: DataFrame, clock: str = EVENT_CLOCK, size_ms: int = TUMB
         status_class("http_status").alias("success"))
 
 
-def traffic_counts(valid: DataFrame, clock: str = EVENT_CLOCK, size_ms: int = TUMBLE_MS) -> DataFrame:
-    """Messages per traffic key and window (a partial count runs before the shuffle)."""
-    return (traffic_rows(valid, clock, size_ms)
+def traffic_counts(valid: DataFrame, clock: str = EVENT_CLOCK, size_ms: int = TUMBLE_MS,
+                   rows: int = 0) -> DataFrame:
+    """Messages per traffic key and window (a partial count runs before the shuffle).
+
+    ``rows`` is about how many messages there are; many are dealt to more tasks."""
+    return (spread(traffic_rows(valid, clock, size_ms), rows, "window_ts", *TRAFFIC_KEY)
             .groupBy("window_ts", *TRAFFIC_KEY)
             .agg(F.count(F.lit(1)).alias("request_count")))
 
