@@ -14,6 +14,7 @@ from gatewatch.operators.alerts import FAILURE_SPIKE_ALERTS_SQL
 from gatewatch.operators.credentials import arrival_key
 from gatewatch.operators.logs import VALID_CTE
 from gatewatch.operators.segments import SEGMENT_LABELS_SQL
+from gatewatch.session import spread
 
 REFUSED = [401, 403]
 PERIOD_MS = 300_000
@@ -22,7 +23,8 @@ ALERT_COLUMNS = ["kafka_partition", "kafka_offset", "client_ip", "auth_sub", "re
                  "refusals", "first_refusal_ms"]
 
 
-def break_in_alerts(valid: DataFrame, period_ms: int = PERIOD_MS, min_refusals: int = 3) -> DataFrame:
+def break_in_alerts(valid: DataFrame, period_ms: int = PERIOD_MS, min_refusals: int = 3,
+                    rows: int = 0) -> DataFrame:
     """Successes that follow ``min_refusals`` or more refusals of the same address.
 
     Refusals count if they come after the address's previous success and at
@@ -30,31 +32,33 @@ def break_in_alerts(valid: DataFrame, period_ms: int = PERIOD_MS, min_refusals:
 
     Requests are first ordered within each millisecond of an address. What a
     later success needs to know of a millisecond is one row, so an address that
-    sends a third of all requests still gives small groups.
+    sends a third of all requests still gives small groups. ``rows`` is about how
+    many requests there are; many are dealt to more tasks.
     """
     success = is_success()
     moment = Window.partitionBy("client_ip", "event_ms").orderBy(arrival_key())
     earlier = moment.rowsBetween(Window.unboundedPreceding, -1)
-    rows = (valid.where(F.col("client_ip").isNotNull() & F.col("event_ms").isNotNull()
-                        & (success | F.col("http_status").isin(REFUSED)))
-            .select("kafka_partition", "kafka_offset", "kafka_ts", "client_ip", "auth_sub", "request_uri_host",
-                    "event_ms", success.alias("ok"))
-            .withColumn("refused", F.count_if(~F.col("ok")).over(moment.rowsBetween(Window.unboundedPreceding, 0)))
-            .withColumn("spent", F.max(F.when(F.col("ok"), F.col("refused"))).over(earlier)))
-    moments = rows.groupBy("client_ip", "event_ms").agg(
+    answered = (valid.where(F.col("client_ip").isNotNull() & F.col("event_ms").isNotNull()
+                            & (success | F.col("http_status").isin(REFUSED)))
+                .select("kafka_partition", "kafka_offset", "kafka_ts", "client_ip", "auth_sub", "request_uri_host",
+                        "event_ms", success.alias("ok")))
+    ordered = (spread(answered, rows, "client_ip", "event_ms")
+               .withColumn("refused", F.count_if(~F.col("ok")).over(moment.rowsBetween(Window.unboundedPreceding, 0)))
+               .withColumn("spent", F.max(F.when(F.col("ok"), F.col("refused"))).over(earlier)))
+    moments = ordered.groupBy("client_ip", "event_ms").agg(
         F.bool_or("ok").alias("ok"),
         (F.max("refused") - F.coalesce(F.max(F.when(F.col("ok"), F.col("refused"))), F.lit(0))).alias("left"))
     # Only the first success of a millisecond can follow refusals from before it.
     before = F.when(F.col("spent").isNull(), F.col("carried"))
     own = F.col("refused") - F.coalesce("spent", F.lit(0))
     first = F.coalesce(F.when(before > 0, F.col("since")), F.col("event_ms"))
-    return (rows.where("ok").join(_carried(moments, period_ms), ["client_ip", "event_ms"], "left")
+    return (ordered.where("ok").join(_carried(moments, period_ms, rows), ["client_ip", "event_ms"], "left")
             .withColumn("refusals", own + F.coalesce(before, F.lit(0)))
             .withColumn("first_refusal_ms", first)
             .where(F.col("refusals") >= min_refusals).select(*ALERT_COLUMNS))
 
 
-def _carried(moments: DataFrame, period_ms: int) -> DataFrame:
+def _carried(moments: DataFrame, period_ms: int, rows: int) -> DataFrame:
     """Refusals that a success in each millisecond inherits from earlier ones
     (``carried``), and the time of the first of them (``since``).
 
@@ -65,8 +69,8 @@ def _carried(moments: DataFrame, period_ms: int) -> DataFrame:
     looks back.
     """
     stretch = F.floor(F.col("event_ms") / F.lit(period_ms))
-    dealt = moments.where("ok OR left > 0").select(
-        "*", stretch.alias("home"), F.explode(F.array(stretch, stretch + 1)).alias("stretch"))
+    dealt = spread(moments.where("ok OR left > 0").select(
+        "*", stretch.alias("home"), F.explode(F.array(stretch, stretch + 1)).alias("stretch")), 2 * rows, "client_ip", "stretch")
     whole = Window.partitionBy("client_ip", "stretch")
     before = whole.orderBy("event_ms").rowsBetween(Window.unboundedPreceding, -1)
     expired = whole.orderBy("event_ms").rangeBetween(Window.unboundedPreceding, -period_ms - 1)

@@ -17,7 +17,7 @@ def blocks_from_logs(valid: DataFrame, rules: segments.RuleSet, block_ms: int =
     """
     valid = stored(valid.select("kafka_partition", "kafka_offset", "kafka_ts", "client_ip", "auth_sub",
                                 "request_uri_host", "event_ms", "http_status"), "alert_input")
-    return stored(break_ins.block_list(alerts.failure_spike_alerts(valid), break_ins.break_in_alerts(valid),
+    return stored(break_ins.block_list(alerts.failure_spike_alerts(valid), break_ins.break_in_alerts(valid, rows=valid.count()),
                                        segments.segment_labels(valid, rules), block_ms), "blocks")
 
 

@@ -1,7 +1,7 @@
 """Large inputs get more partitions than the session's shuffles have, so a task's share stays the same."""
 
 from gatewatch import session
-from gatewatch.operators import traffic
+from gatewatch.operators import break_ins, traffic
 from gatewatch.operators.logs import valid_access_logs
 from tests.builders import log, logs_frame
 
@@ -24,3 +24,7 @@ def test_merged_counts(spark, monkeypatch):
         return traffic.merge_counts(*[traffic.traffic_counts(valid.where(f"kafka_partition = {p}"), rows=rows) for p in (0, 1)])
 
     same_rows_in_more_tasks(spark, monkeypatch, merged)
+
+
+def test_break_in_alerts(spark, monkeypatch):
+    same_rows_in_more_tasks(spark, monkeypatch, lambda valid, rows: break_ins.break_in_alerts(valid, rows=rows))
