@@ -1,7 +1,7 @@
 """Large inputs get more partitions than the session's shuffles have, so a task's share stays the same."""
 
 from gatewatch import session
-from gatewatch.operators import break_ins, traffic
+from gatewatch.operators import break_ins, credentials, traffic
 from gatewatch.operators.logs import valid_access_logs
 from tests.builders import log, logs_frame
 
@@ -28,3 +28,7 @@ def test_merged_counts(spark, monkeypatch):
 
 def test_break_in_alerts(spark, monkeypatch):
     same_rows_in_more_tasks(spark, monkeypatch, lambda valid, rows: break_ins.break_in_alerts(valid, rows=rows))
+
+
+def test_credential_usage(spark, monkeypatch):
+    same_rows_in_more_tasks(spark, monkeypatch, lambda valid, rows: credentials.credential_usage(valid, rows=rows))
